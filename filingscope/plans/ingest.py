@@ -207,3 +207,40 @@ def report_index(files: DataFrame, companies: DataFrame, universe: DataFrame) ->
     filings = read_filings(files)
     candidates = validate_reports(filings, cik_lookup(companies, universe))
     return winning_files(candidates).select(*REPORT_KEY, "path")
+
+
+# ---------------------------------------------------------------- keyed store
+
+
+class KeyedStore:
+    """A Parquet table with a unique key, appended only through insert-if-absent batches.
+
+    ``append`` first checkpoints the new rows (cutting the lineage that reads the
+    table) and then appends them, so a batch never reads files it is writing.
+    Rejected rows go to a sibling ``rejects`` folder.
+    """
+
+    def __init__(self, spark, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.table_path = f"{self.root}/table"
+        self.rejects_path = f"{self.root}/rejects"
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+
+    def current(self, schema) -> DataFrame:
+        """The stored rows (empty with ``schema`` before the first append)."""
+        if self._exists(self.table_path):
+            return self.spark.read.schema(schema).parquet(self.table_path)
+        return self.spark.createDataFrame([], schema)
+
+    def append(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
+        staged = rows.checkpoint(eager=True)
+        staged.write.mode("append").parquet(self.table_path)
+        if rejects is not None:
+            rejects.write.mode("append").parquet(self.rejects_path)
