@@ -21,6 +21,13 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 NON_WHITESPACE_CLASS = "[^" + WHITESPACE_CLASS[1:]
+# The same characters as a plain string, for trimming without a regex scan.
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 # Line boundaries used when splitting a file into lines: line feed, vertical
 # tab, form feed, the file/group/record separators, next line, line separator
@@ -52,7 +59,7 @@ def normalize_newlines(col: Column) -> Column:
 
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (inner runs are kept)."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def flatten_lines(col: Column) -> Column:

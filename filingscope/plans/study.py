@@ -26,6 +26,19 @@ from filingscope.tables import LandedTables
 MODEL_FORMS = ["10-Q", "10-K"]
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan that arrives in fewer partitions than the cluster has cores.
+
+    Text work is CPU-bound per file; a landed table with a handful of large row
+    groups would otherwise run it in a handful of tasks.  A scan that already
+    has enough partitions is left alone, so large inputs are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 class Study:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -47,7 +60,7 @@ class Study:
 
     @cached_property
     def filings(self) -> DataFrame:
-        return read_filings(self.tables.filing_files())
+        return spread(read_filings(self.tables.filing_files()), "path")
 
     @cached_property
     def cik_lookup(self) -> DataFrame:
