@@ -111,22 +111,22 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, max_calibrated: i
     m1 = normal_quantile(F.lit(0.625) / (nn + 0.25))
     m2 = normal_quantile(F.lit(1.625) / (nn + 0.25))
     ssumm2 = F.sqrt(F.col("summ2"))
-    a1 = _poly(_SW_C1, rsn) - m1 / ssumm2
-    a2 = _poly(_SW_C2, rsn) - m2 / ssumm2
-    fac_big = F.sqrt((F.col("summ2") - 2 * m1 * m1 - 2 * m2 * m2) / (1 - 2 * a1 * a1 - 2 * a2 * a2))
-    fac_small = F.sqrt((F.col("summ2") - 2 * m1 * m1) / (1 - 2 * a1 * a1))
+    a1 = _poly(_SW_C1, rsn) - F.try_divide(m1, ssumm2)
+    a2 = _poly(_SW_C2, rsn) - F.try_divide(m2, ssumm2)
+    fac_big = F.sqrt(F.try_divide(F.col("summ2") - 2 * m1 * m1 - 2 * m2 * m2, 1 - 2 * a1 * a1 - 2 * a2 * a2))
+    fac_small = F.sqrt(F.try_divide(F.col("summ2") - 2 * m1 * m1, 1 - 2 * a1 * a1))
     # Weighted sum sum(a_i x_(i)); weights are antisymmetric, lower half negative.
-    mid_big = F.col("s_mid") / fac_big
+    mid_big = F.try_divide(F.col("s_mid"), fac_big)
     num_big = a1 * (F.col("xn") - F.col("x1")) + a2 * (F.col("xn1") - F.col("x2")) + mid_big
-    num_small = a1 * (F.col("xn") - F.col("x1")) + (F.col("s_mid") + F.col("s_second")) / fac_small
+    num_small = a1 * (F.col("xn") - F.col("x1")) + F.try_divide(F.col("s_mid") + F.col("s_second"), fac_small)
     num3 = F.sqrt(F.lit(0.5)) * (F.col("xn") - F.col("x1"))
     numerator = F.when(F.col("n") == 3, num3).when(F.col("n") <= 5, num_small).otherwise(num_big)
-    ssq = F.col("s_xx") - F.col("s_x") * F.col("s_x") / nn
+    ssq = F.col("s_xx") - F.try_divide(F.col("s_x") * F.col("s_x"), nn)
     with_w = sums.select(
         *by, "n", numerator.alias("_num"), ssq.alias("_ssq"),
         (F.col("xn") == F.col("x1")).alias("_constant"),
     )
-    w_raw = F.least(F.lit(1.0), F.col("_num") * F.col("_num") / F.col("_ssq"))
+    w_raw = F.least(F.lit(1.0), F.try_divide(F.col("_num") * F.col("_num"), F.col("_ssq")))
     w = F.when(F.col("n") < 3, F.lit(None).cast("double")).when(F.col("_constant"), F.lit(1.0)).otherwise(w_raw)
     out = with_w.withColumn("w", w)
     # p-value: normalising transform of ln(1 - W).
@@ -136,7 +136,7 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, max_calibrated: i
     small_y = -F.log(gamma - y)
     m_small, s_small = _poly(_SW_C3, nn), F.exp(_poly(_SW_C4, nn))
     m_large, s_large = _poly(_SW_C5, lnn), F.exp(_poly(_SW_C6, lnn))
-    z = F.when(F.col("n") <= 11, (small_y - m_small) / s_small).otherwise((y - m_large) / s_large)
+    z = F.when(F.col("n") <= 11, F.try_divide(small_y - m_small, s_small)).otherwise(F.try_divide(y - m_large, s_large))
     out = out.withColumn("_z", F.when((F.col("n") > 3) & (F.col("w") < 1.0), z))
     out = out.withColumn("_tail", normal_upper_tail(F.col("_z")))
     p3 = F.greatest(F.lit(0.0), F.lit(6.0 / math.pi) * (F.asin(F.sqrt(F.col("w"))) - F.lit(math.pi / 3.0)))
@@ -174,9 +174,9 @@ def mann_whitney(df: DataFrame, by: Sequence[str], value: str, klass: str) -> Da
     n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
     n = n0 + n1
     u = F.col("r0") - n0 * (n0 + 1) / 2.0
-    var = n0 * n1 / 12.0 * ((n + 1) - F.col("ties") / (n * (n - 1)))
+    var = n0 * n1 / 12.0 * ((n + 1) - F.try_divide(F.col("ties"), n * (n - 1)))
     sd = F.sqrt(var)
-    z = F.when(sd > 0, (F.abs(u - n0 * n1 / 2.0) - 0.5) / sd)
+    z = F.when(sd > 0, F.try_divide(F.abs(u - n0 * n1 / 2.0) - 0.5, sd))
     both = (F.col("n0") > 0) & (F.col("n1") > 0)
     out = agg.select(
         *by,
