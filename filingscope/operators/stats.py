@@ -92,7 +92,10 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, max_calibrated: i
     ranged = counts.select(*by, "_v", "_t", F.sum("_t").over(w_val).alias("_end"), F.sum("_t").over(Window.partitionBy(*by)).alias("n"))
     ranks = ranged.select(*by, "_v", "n", F.explode(F.sequence(F.col("_end") - F.col("_t") + 1, F.col("_end"))).alias("i"))
     n = F.col("n").cast("double")
-    m = normal_quantile((F.col("i").cast("double") - 0.375) / (n + 0.25))
+    # Normal scores once per rank, in their own projection, so the aggregate
+    # below refers to a plain column instead of repeating the approximation.
+    ranks = ranks.withColumn("_m", normal_quantile((F.col("i").cast("double") - 0.375) / (n + 0.25)))
+    m = F.col("_m")
     extreme = (F.col("i") <= 2) | (F.col("i") >= F.col("n") - 1)
     sums = ranks.groupBy(*by).agg(
         F.first("n").alias("n"),
@@ -106,37 +109,41 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, max_calibrated: i
         F.max(F.when(F.col("i") == F.col("n") - 1, F.col("_v"))).alias("xn1"),
         F.max(F.when(F.col("i") == F.col("n"), F.col("_v"))).alias("xn"),
     )
+    # Each step is its own projection so that every intermediate (normal scores,
+    # weights, W) is computed once and referenced by name afterwards.
     nn = F.col("n").cast("double")
-    rsn = 1.0 / F.sqrt(nn)
-    m1 = normal_quantile(F.lit(0.625) / (nn + 0.25))
-    m2 = normal_quantile(F.lit(1.625) / (nn + 0.25))
-    ssumm2 = F.sqrt(F.col("summ2"))
-    a1 = _poly(_SW_C1, rsn) - F.try_divide(m1, ssumm2)
-    a2 = _poly(_SW_C2, rsn) - F.try_divide(m2, ssumm2)
-    fac_big = F.sqrt(F.try_divide(F.col("summ2") - 2 * m1 * m1 - 2 * m2 * m2, 1 - 2 * a1 * a1 - 2 * a2 * a2))
-    fac_small = F.sqrt(F.try_divide(F.col("summ2") - 2 * m1 * m1, 1 - 2 * a1 * a1))
+    step = sums.withColumns({
+        "_rsn": 1.0 / F.sqrt(nn),
+        "_m1": normal_quantile(F.lit(0.625) / (nn + 0.25)),
+        "_m2": normal_quantile(F.lit(1.625) / (nn + 0.25)),
+        "_ssumm2": F.sqrt(F.col("summ2")),
+        "_ssq": F.col("s_xx") - F.try_divide(F.col("s_x") * F.col("s_x"), nn),
+    })
+    step = step.withColumns({
+        "_a1": _poly(_SW_C1, F.col("_rsn")) - F.try_divide(F.col("_m1"), F.col("_ssumm2")),
+        "_a2": _poly(_SW_C2, F.col("_rsn")) - F.try_divide(F.col("_m2"), F.col("_ssumm2")),
+    })
+    m1, m2, a1, a2 = F.col("_m1"), F.col("_m2"), F.col("_a1"), F.col("_a2")
+    step = step.withColumns({
+        "_fac_big": F.sqrt(F.try_divide(F.col("summ2") - 2 * m1 * m1 - 2 * m2 * m2, 1 - 2 * a1 * a1 - 2 * a2 * a2)),
+        "_fac_small": F.sqrt(F.try_divide(F.col("summ2") - 2 * m1 * m1, 1 - 2 * a1 * a1)),
+    })
     # Weighted sum sum(a_i x_(i)); weights are antisymmetric, lower half negative.
-    mid_big = F.try_divide(F.col("s_mid"), fac_big)
-    num_big = a1 * (F.col("xn") - F.col("x1")) + a2 * (F.col("xn1") - F.col("x2")) + mid_big
-    num_small = a1 * (F.col("xn") - F.col("x1")) + F.try_divide(F.col("s_mid") + F.col("s_second"), fac_small)
-    num3 = F.sqrt(F.lit(0.5)) * (F.col("xn") - F.col("x1"))
-    numerator = F.when(F.col("n") == 3, num3).when(F.col("n") <= 5, num_small).otherwise(num_big)
-    ssq = F.col("s_xx") - F.try_divide(F.col("s_x") * F.col("s_x"), nn)
-    with_w = sums.select(
-        *by, "n", numerator.alias("_num"), ssq.alias("_ssq"),
-        (F.col("xn") == F.col("x1")).alias("_constant"),
-    )
+    spread_x = F.col("xn") - F.col("x1")
+    num_big = a1 * spread_x + a2 * (F.col("xn1") - F.col("x2")) + F.try_divide(F.col("s_mid"), F.col("_fac_big"))
+    num_small = a1 * spread_x + F.try_divide(F.col("s_mid") + F.col("s_second"), F.col("_fac_small"))
+    num3 = F.sqrt(F.lit(0.5)) * spread_x
+    step = step.withColumn("_num", F.when(F.col("n") == 3, num3).when(F.col("n") <= 5, num_small).otherwise(num_big))
     w_raw = F.least(F.lit(1.0), F.try_divide(F.col("_num") * F.col("_num"), F.col("_ssq")))
-    w = F.when(F.col("n") < 3, F.lit(None).cast("double")).when(F.col("_constant"), F.lit(1.0)).otherwise(w_raw)
-    out = with_w.withColumn("w", w)
+    w = F.when(F.col("n") < 3, F.lit(None).cast("double")).when(F.col("xn") == F.col("x1"), F.lit(1.0)).otherwise(w_raw)
+    out = step.select(*by, "n", w.alias("w"))
     # p-value: normalising transform of ln(1 - W).
-    y = F.log(1 - F.col("w"))
-    lnn = F.log(F.col("n").cast("double"))
-    gamma = _poly(_SW_G, nn)
-    small_y = -F.log(gamma - y)
-    m_small, s_small = _poly(_SW_C3, nn), F.exp(_poly(_SW_C4, nn))
-    m_large, s_large = _poly(_SW_C5, lnn), F.exp(_poly(_SW_C6, lnn))
-    z = F.when(F.col("n") <= 11, F.try_divide(small_y - m_small, s_small)).otherwise(F.try_divide(y - m_large, s_large))
+    out = out.withColumns({"_y": F.log(1 - F.col("w")), "_lnn": F.log(F.col("n").cast("double")), "_nd": F.col("n").cast("double")})
+    y, lnn, nd = F.col("_y"), F.col("_lnn"), F.col("_nd")
+    out = out.withColumn("_gamma", _poly(_SW_G, nd))
+    small_z = F.try_divide(-F.log(F.col("_gamma") - y) - _poly(_SW_C3, nd), F.exp(_poly(_SW_C4, nd)))
+    large_z = F.try_divide(y - _poly(_SW_C5, lnn), F.exp(_poly(_SW_C6, lnn)))
+    z = F.when(F.col("n") <= 11, small_z).otherwise(large_z)
     out = out.withColumn("_z", F.when((F.col("n") > 3) & (F.col("w") < 1.0), z))
     out = out.withColumn("_tail", normal_upper_tail(F.col("_z")))
     p3 = F.greatest(F.lit(0.0), F.lit(6.0 / math.pi) * (F.asin(F.sqrt(F.col("w"))) - F.lit(math.pi / 3.0)))
@@ -144,7 +151,7 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, max_calibrated: i
         F.when(F.col("n") < 3, F.lit(None).cast("double"))
         .when(F.col("w") >= 1.0, F.lit(1.0))
         .when(F.col("n") == 3, p3)
-        .when((F.col("n") <= 11) & (y >= gamma), F.lit(0.0))
+        .when((F.col("n") <= 11) & (y >= F.col("_gamma")), F.lit(0.0))
         .otherwise(F.col("_tail"))
     )
     return out.select(

@@ -56,6 +56,8 @@ HISTOGRAM_BINS = {"10-Q": 35, "10-K": 20}
 TOP_TERMS_K = {"10-Q": 500, "10-K": 400}
 # Probabilities of the one-pass length quantiles.
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
+# Word-count columns of the three extracted sections.
+SECTION_WORD_COLUMNS = [("mda", "mda_words"), ("market_risk", "market_risk_words"), ("risk_factors", "risk_factors_words")]
 # Ranges of n-gram sizes produced for the model text slices.
 NGRAM_RANGES = [(1, 1), (2, 2), (3, 3), (1, 2), (1, 3)]
 
@@ -345,9 +347,12 @@ def flatten_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _section(spark: SparkSession, source: str, section: str, name: str) -> DataFrame:
-    r = Study(spark, source).reports
-    text, n = extract_section(flatten(F.col("full_content")), section)
-    return r.select(*REPORT_KEY, text.alias(name), n.alias("n_spans"))
+    def spans(c):
+        text, n = extract_section(flatten(c), section)
+        return F.struct(text.alias("t"), n.alias("n"))
+
+    r = Study(spark, source).report_columns({"_s": spans})
+    return r.select(*REPORT_KEY, F.col("_s.t").alias(name), F.col("_s.n").alias("n_spans"))
 
 
 def extract_mda(spark: SparkSession, source: str) -> DataFrame:
@@ -367,38 +372,38 @@ def extract_risk_factors(spark: SparkSession, source: str) -> DataFrame:
 
 def section_word_counts(spark: SparkSession, source: str) -> DataFrame:
     """Word counts of the three extracted sections of each report."""
-    r = Study(spark, source).reports
-    flat = r.select(*REPORT_KEY, flatten(F.col("full_content")).alias("_flat"))
-    cols = []
-    for section, name in [("mda", "mda_words"), ("market_risk", "market_risk_words"), ("risk_factors", "risk_factors_words")]:
-        text, _ = extract_section(F.col("_flat"), section)
-        cols.append(word_count(text).alias(name))
-    return flat.select(*REPORT_KEY, *cols)
+    def counts(c):
+        flat = flatten(c)
+        return F.struct(*[word_count(extract_section(flat, section)[0]).alias(name) for section, name in SECTION_WORD_COLUMNS])
+
+    r = Study(spark, source).report_columns({"_c": counts})
+    return r.select(*REPORT_KEY, *[F.col(f"_c.{name}").alias(name) for _, name in SECTION_WORD_COLUMNS])
 
 
 def normalize_text(spark: SparkSession, source: str) -> DataFrame:
     """Each report lower-cased with runs outside a-z, 0-9 and hyphen turned into one space."""
-    r = Study(spark, source).reports
-    return r.select(*REPORT_KEY, normalize(F.col("full_content")).alias("normalized"))
+    return Study(spark, source).report_columns({"normalized": normalize})
 
 
 def tokenize_reports(spark: SparkSession, source: str) -> DataFrame:
     """Each report's normalised text split at white space."""
-    r = Study(spark, source).reports
-    return r.select(*REPORT_KEY, split_whitespace(normalize(F.col("full_content"))).alias("tokens"))
+    return Study(spark, source).report_columns({"tokens": lambda c: split_whitespace(normalize(c))})
 
 
 def remove_stop_words(spark: SparkSession, source: str) -> DataFrame:
     """Each report's normalised tokens without stop words."""
     s = Study(spark, source)
-    return s.reports.select(*REPORT_KEY, stop_free_tokens(F.col("full_content"), s.stop_words_only).alias("tokens"))
+    words = s.stop_words_only
+    return s.report_columns({"tokens": lambda c: stop_free_tokens(c, words)})
 
 
 def lemmatize_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Noun lemma of every distinct stop-word-free token of the corpus."""
     s = Study(spark, source)
-    tokens = s.reports.select(F.explode(stop_free_tokens(F.col("full_content"), s.stop_words_only)).alias("token")).distinct()
-    return tokens.select("token", lemma_of(F.col("token"), s.words).alias("lemma"))
+    words = s.stop_words_only
+    tokens = s.report_columns({"_t": lambda c: stop_free_tokens(c, words)})
+    distinct = tokens.select(F.explode("_t").alias("token")).distinct()
+    return distinct.select("token", lemma_of(F.col("token"), s.words).alias("lemma"))
 
 
 def token_counts(spark: SparkSession, source: str) -> DataFrame:

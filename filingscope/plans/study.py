@@ -10,9 +10,10 @@ the end by a single join on ``path``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingscope.functions.labels import CLOSE_NAMES, LABEL_NAMES, REPORT_KEY
@@ -21,6 +22,7 @@ from filingscope.operators.words import WordTables, clean_tokens
 from filingscope.plans import ingest, panel
 from filingscope.sources.filings import read_filings
 from filingscope.sources.payloads import parse_quotes
+from filingscope.session import checkpoint_root
 from filingscope.tables import LandedTables
 
 MODEL_FORMS = ["10-Q", "10-K"]
@@ -40,15 +42,30 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 
 class Study:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = True):
         self.spark = spark
         self.tables = LandedTables(spark, folder)
+        self.materialize = materialize
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Materialise a shared stage in the checkpoint folder and cut its lineage.
+
+        Used for the narrow stages every job builds on (companies, quotes, the
+        report index and the closes): later plans read them instead of
+        re-deriving them once per use, which keeps plans small and avoids
+        recomputing the ingest steps.  The files live in the shared checkpoint
+        folder, so a lost executor does not lose them.
+        """
+        if not self.materialize:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     # ------------------------------------------------------------ ingest
     @cached_property
     def companies(self) -> DataFrame:
         rows, _ = ingest.ingest_companies(self.tables.company_payloads())
-        return rows
+        return self._stage(rows)
 
     @cached_property
     def payload_quotes(self) -> DataFrame:
@@ -56,7 +73,7 @@ class Study:
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return ingest.merge_quotes(self.tables.quote_bars(), self.payload_quotes)
+        return self._stage(ingest.merge_quotes(self.tables.quote_bars(), self.payload_quotes))
 
     @cached_property
     def filings(self) -> DataFrame:
@@ -73,12 +90,28 @@ class Study:
     @cached_property
     def report_index(self) -> DataFrame:
         """Report key and the path of the file that won it (narrow)."""
-        return ingest.winning_files(self.candidates).select(*REPORT_KEY, "path")
+        return self._stage(ingest.winning_files(self.candidates).select(*REPORT_KEY, "path"))
+
+    def file_columns(self, narrow: DataFrame, columns: dict[str, Callable[[Column], Column]]) -> DataFrame:
+        """Columns computed from each file's text, joined to rows that carry ``path``.
+
+        The files are first narrowed to the paths in ``narrow`` and the text work
+        runs on the file side, in the file scan's partitions; only the results
+        join the narrow rows.  (Computing after the join would put all the text
+        work into however few partitions the small narrow side has.)
+        """
+        paths = narrow.select("path").distinct()
+        files = self.filings.join(paths, on="path", how="left_semi")
+        derived = files.select("path", *[fn(F.col("content")).alias(name) for name, fn in columns.items()])
+        return narrow.join(derived, on="path", how="inner").drop("path")
 
     def with_text(self, narrow: DataFrame, name: str = "full_content") -> DataFrame:
-        """Attach each report's file text to rows that carry ``path``."""
-        texts = self.filings.select("path", F.col("content").alias(name))
-        return narrow.join(texts, on="path", how="inner").drop("path")
+        """Attach each file's newline-normalised text to rows that carry ``path``."""
+        return self.file_columns(narrow, {name: lambda c: c})
+
+    def report_columns(self, columns: dict[str, Callable[[Column], Column]]) -> DataFrame:
+        """Report key plus columns computed from each report's text."""
+        return self.file_columns(self.report_index, columns)
 
     @cached_property
     def reports(self) -> DataFrame:
@@ -89,7 +122,7 @@ class Study:
     @cached_property
     def closes(self) -> DataFrame:
         """Every report's key with its five closes (no text)."""
-        return panel.panel_closes(self.report_index, self.quotes)
+        return self._stage(panel.panel_closes(self.report_index, self.quotes))
 
     @cached_property
     def price_panel(self) -> DataFrame:
@@ -107,14 +140,13 @@ class Study:
     # ------------------------------------------------------------ datasets
     @cached_property
     def full_text_dataset(self) -> DataFrame:
-        rows = self.with_text(self.labelled_with_path(MODEL_FORMS), "_text")
-        return rows.select(*REPORT_KEY, flatten_lines(F.col("_text")).alias("full_content"), *CLOSE_NAMES, *LABEL_NAMES)
+        rows = self.file_columns(self.labelled_with_path(MODEL_FORMS), {"full_content": flatten_lines})
+        return rows.select(*REPORT_KEY, "full_content", *CLOSE_NAMES, *LABEL_NAMES)
 
     @cached_property
     def mda_dataset(self) -> DataFrame:
-        rows = self.with_text(self.labelled_with_path(MODEL_FORMS), "_text")
-        mda, _ = extract_section(flatten_lines(F.col("_text")), "mda")
-        return rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, mda.alias("MDA"))
+        rows = self.file_columns(self.labelled_with_path(MODEL_FORMS), {"MDA": lambda c: extract_section(flatten_lines(c), "mda")[0]})
+        return rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, "MDA")
 
     @cached_property
     def words(self) -> WordTables:
@@ -127,8 +159,8 @@ class Study:
 
     @cached_property
     def token_dataset(self) -> DataFrame:
-        rows = self.with_text(self.labelled_with_path(), "_text")
-        tokens = clean_tokens(F.col("_text"), self.words)
-        return rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, tokens.alias("tokens")).withColumn(
+        words = self.words
+        rows = self.file_columns(self.labelled_with_path(), {"tokens": lambda c: clean_tokens(c, words)})
+        return rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, "tokens").withColumn(
             "full_content_length", F.size("tokens").cast("int")
         )
