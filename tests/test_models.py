@@ -1,5 +1,6 @@
 import numpy as np
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from filingscope.operators.features import document_term_counts, fit_vocabulary, tfidf_weights
@@ -20,7 +21,8 @@ def test_l2_logistic_is_the_penalised_minimiser(spark):
     rng = np.random.default_rng(0)
     X = rng.poisson(1.5, size=(60, 4)).astype(float)
     y = (X[:, 0] - X[:, 1] + rng.normal(0, 1, 60) > 0).astype(float)
-    df = spark.createDataFrame([(Vectors.dense(x), float(t)) for x, t in zip(X, y)], "features vector, label double")
+    schema = T.StructType([T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType())])
+    df = spark.createDataFrame([(Vectors.dense(x), float(t)) for x, t in zip(X, y)], schema)
     model = fit_logistic(df, "features", "label", C=1.0, max_iter=1000)
     w, b = model.coefficients.toArray(), model.intercept
     s = 2 * y - 1
