@@ -59,12 +59,22 @@ def hash_split(
     return ranked.withColumn("split", split).drop("_id", "_h", "_b", "_before", "_n_test", "_pos")
 
 
-def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: Column | int, rank_name: str = "rank") -> DataFrame:
+def top_k(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], k: Column | int, rank_name: str = "rank", max_k: int | None = None
+) -> DataFrame:
     """First ``k`` rows per group of ``by`` in ``order``, numbered from 1 without gaps.
 
-    ``k`` may be a column so that each group has its own limit.
+    The filter on a literal bound lets Spark insert a group limit before the
+    shuffle, so each task forwards at most that many rows per group instead of
+    the whole frequency table.  ``k`` may also be a column (a limit per group);
+    then ``max_k`` gives the literal bound applied first.
     """
     w = Window.partitionBy(*by).orderBy(*order)
-    ranked = df.withColumn(rank_name, F.row_number().over(w).cast("int"))
-    limit = k if isinstance(k, Column) else F.lit(k)
-    return ranked.where(F.col(rank_name) <= limit)
+    ranked = df.withColumn(rank_name, F.row_number().over(w))
+    if isinstance(k, Column):
+        if max_k is not None:
+            ranked = ranked.where(F.col(rank_name) <= F.lit(max_k))
+        ranked = ranked.where(F.col(rank_name) <= k)
+    else:
+        ranked = ranked.where(F.col(rank_name) <= F.lit(k))
+    return ranked.withColumn(rank_name, F.col(rank_name).cast("int"))

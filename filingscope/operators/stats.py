@@ -90,6 +90,9 @@ def shapiro_wilk(df: DataFrame, by: Sequence[str], value: str, max_calibrated: i
     counts = _value_counts(df, by, value)
     w_val = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = counts.select(*by, "_v", "_t", F.sum("_t").over(w_val).alias("_end"), F.sum("_t").over(Window.partitionBy(*by)).alias("n"))
+    # Spread the distinct values over all tasks before expanding them into one
+    # row per rank, so a large group's ranks are not generated by one task.
+    ranged = ranged.repartition(ranged.sparkSession.sparkContext.defaultParallelism)
     ranks = ranged.select(*by, "_v", "n", F.explode(F.sequence(F.col("_end") - F.col("_t") + 1, F.col("_end"))).alias("i"))
     n = F.col("n").cast("double")
     # Normal scores once per rank, in their own projection, so the aggregate

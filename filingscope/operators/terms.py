@@ -57,9 +57,9 @@ def top_terms(freqs: DataFrame, by: Sequence[str], k: Mapping[str, int] | int, f
     """The ``k`` most frequent terms per class (count descending, then term), ranked from 1."""
     if isinstance(k, Mapping):
         limit = F.element_at(F.create_map(*[x for f, n in k.items() for x in (F.lit(f), F.lit(n))]), F.col(form))
+        ranked = top_k(freqs, by, [F.col("n").desc(), F.col(term).asc()], limit, max_k=max(k.values()))
     else:
-        limit = F.lit(k)
-    ranked = top_k(freqs, by, [F.col("n").desc(), F.col(term).asc()], limit)
+        ranked = top_k(freqs, by, [F.col("n").desc(), F.col(term).asc()], k)
     return ranked.select(*by, "rank", term, "n")
 
 
