@@ -87,54 +87,49 @@ def _today() -> dt.date:
 
 def parse_companies(spark: SparkSession, source: str) -> DataFrame:
     """Company overview payloads decoded into the twelve kept fields (no validation)."""
-    return decode_companies(Study(spark, source).tables.company_payloads())
+    return decode_companies(Study.open(spark, source).tables.company_payloads())
 
 
 def pad_cik(spark: SparkSession, source: str) -> DataFrame:
     """Raw and zero-padded CIK of every decoded company payload."""
-    return company_ciks(Study(spark, source).tables.company_payloads())
+    return company_ciks(Study.open(spark, source).tables.company_payloads())
 
 
 def ingest_companies(spark: SparkSession, source: str) -> DataFrame:
     """The companies table loaded from overview payloads, with its rejects written aside."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     store = ing.KeyedStore(spark, work_folder(spark, "companies"), ["ticker"])
     rows, rejects = ing.ingest_companies(s.tables.company_payloads(), store.current(COMPANY_SCHEMA))
     store.append(rows, rejects)
-    # Loading the same payloads again adds nothing: the store already holds every ticker.
-    again, _ = ing.ingest_companies(s.tables.company_payloads(), store.current(COMPANY_SCHEMA))
-    store.append(again)
     return store.current(COMPANY_SCHEMA)
 
 
 def parse_quotes(spark: SparkSession, source: str) -> DataFrame:
     """Daily-price payloads unnested to one row per ticker and day."""
-    return decode_quotes(Study(spark, source).tables.quote_payloads())
+    return decode_quotes(Study.open(spark, source).tables.quote_payloads())
 
 
 def ingest_quotes(spark: SparkSession, source: str) -> DataFrame:
     """The quotes table: landed bars merged with payload quotes, unique on ticker and date."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     store = ing.KeyedStore(spark, work_folder(spark, "quotes"), ing.QUOTE_KEY)
     from filingscope.sources.payloads import rejected_quote_payloads
 
     rows = ing.ingest_quotes(s.tables.quote_bars(), s.tables.quote_payloads(), store.current(QUOTE_SCHEMA))
     store.append(rows, rejected_quote_payloads(s.tables.quote_payloads()))
-    again = ing.ingest_quotes(s.tables.quote_bars(), s.tables.quote_payloads(), store.current(QUOTE_SCHEMA))
-    store.append(again)
     return store.current(QUOTE_SCHEMA)
 
 
 def quote_insert_if_absent(spark: SparkSession, source: str) -> DataFrame:
     """Payload quotes to append to the stored bars: new keys only, first fetch wins."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     stored = ing.stored_quotes(s.tables.quote_bars())
     return ing.quotes_to_append(stored, s.payload_quotes)
 
 
 def union_batches(spark: SparkSession, source: str) -> DataFrame:
     """Landed bars and parsed payload quotes stacked by column name."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     bars = s.tables.quote_bars()
     parsed = s.payload_quotes
     stacked = bars.unionByName(parsed, allowMissingColumns=True)
@@ -143,58 +138,56 @@ def union_batches(spark: SparkSession, source: str) -> DataFrame:
 
 def filter_universe(spark: SparkSession, source: str) -> DataFrame:
     """Quotes of the study universe's tickers only."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     listed = s.tables.study_universe().select("ticker").distinct()
     return s.quotes.join(listed, on="ticker", how="left_semi")
 
 
 def read_filings(spark: SparkSession, source: str) -> DataFrame:
     """Text files of the filings tree with their names and newline-normalised text."""
-    return Study(spark, source).filings.select("path", "file_name", "content")
+    return Study.open(spark, source).filings.select("path", "file_name", "content")
 
 
 def cik_lookup(spark: SparkSession, source: str) -> DataFrame:
     """One ticker per CIK of the universe's companies."""
-    return Study(spark, source).cik_lookup
+    return Study.open(spark, source).cik_lookup
 
 
 def match_filings(spark: SparkSession, source: str) -> DataFrame:
     """Filing files attached to every universe company whose padded CIK is in the name."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     return ing.match_filings(s.filings.select("path", "file_name"), s.cik_lookup)
 
 
 def parse_filing_header(spark: SparkSession, source: str) -> DataFrame:
     """Form type, filing date text and period text of every filing file."""
-    return ing.parse_filing_header(Study(spark, source).filings).select("path", "report_type", "filed_text", "period_text")
+    return ing.parse_filing_header(Study.open(spark, source).filings).select("path", "report_type", "filed_text", "period_text")
 
 
 def parse_header_dates(spark: SparkSession, source: str) -> DataFrame:
     """Publication and period dates from the header texts, malformed values NULL."""
-    headers = ing.parse_filing_header(Study(spark, source).filings)
+    headers = ing.parse_filing_header(Study.open(spark, source).filings)
     return ing.parse_header_dates(headers).select("path", "publication_date", "report_date")
 
 
 def validate_reports(spark: SparkSession, source: str) -> DataFrame:
     """Every (file, company) candidate with its header values and failed rules."""
-    c = Study(spark, source).candidates
+    c = Study.open(spark, source).candidates
     return c.select("path", "ticker", "report_type", "publication_date", "report_date", "reasons", "valid")
 
 
 def ingest_filings(spark: SparkSession, source: str) -> DataFrame:
     """The reports table loaded from filing files of universe companies."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     store = ing.KeyedStore(spark, work_folder(spark, "reports"), REPORT_KEY)
     rows, rejects = ing.ingest_filings(s.tables.filing_files(), s.companies, s.tables.study_universe(), store.current(REPORT_SCHEMA))
     store.append(rows, rejects)
-    again, _ = ing.ingest_filings(s.tables.filing_files(), s.companies, s.tables.study_universe(), store.current(REPORT_SCHEMA))
-    store.append(again)
     return store.current(REPORT_SCHEMA)
 
 
 def filing_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Filing files ingested as a stream, one landed file per micro-batch, then a restart."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     work = work_folder(spark, "filing-stream")
     folder, pattern = file_source(spark, s.tables.path("filing_files"))
     for _ in range(2):
@@ -206,7 +199,7 @@ def filing_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
 
 def quote_stream_merge(spark: SparkSession, source: str) -> DataFrame:
     """Daily-price payloads merged into the quotes table as a stream."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     work = work_folder(spark, "quote-stream")
     folder, pattern = file_source(spark, s.tables.path("quote_payloads"))
     for _ in range(2):
@@ -221,46 +214,46 @@ def quote_stream_merge(spark: SparkSession, source: str) -> DataFrame:
 
 def price_panel(spark: SparkSession, source: str) -> DataFrame:
     """Every report with its text and the closes before and after publication."""
-    return Study(spark, source).price_panel
+    return Study.open(spark, source).price_panel
 
 
 def close_before_publication(spark: SparkSession, source: str) -> DataFrame:
     """Per report, the latest quote strictly before publication."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     return pnl.close_before_publication(s.report_index, s.quotes)
 
 
 def close_after_publication(spark: SparkSession, source: str) -> DataFrame:
     """Per report and horizon offset, the earliest quote strictly after publication plus the offset."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     return pnl.close_after_publication(s.report_index, s.quotes)
 
 
 def direction_labels(spark: SparkSession, source: str) -> DataFrame:
     """Up/not-up labels per horizon for every report."""
-    c = Study(spark, source).closes
+    c = Study.open(spark, source).closes
     return c.select(*REPORT_KEY, *[direction_label(F.col(f"close_day_after_{h}"), F.col("close_day_before")).alias(f"target_{h}") for h in HORIZONS])
 
 
 def deadband_labels(spark: SparkSession, source: str) -> DataFrame:
     """Up/flat/down labels per horizon with a half-percent dead band, for every report."""
-    c = Study(spark, source).closes
+    c = Study.open(spark, source).closes
     return c.select(*REPORT_KEY, *[deadband_label(F.col(f"close_day_after_{h}"), F.col("close_day_before")).alias(f"target_{h}_p") for h in HORIZONS])
 
 
 def labelled_panel(spark: SparkSession, source: str) -> DataFrame:
     """Priced reports with five closes and eight labels."""
-    return Study(spark, source).labelled_panel
+    return Study.open(spark, source).labelled_panel
 
 
 def drop_unpriced(spark: SparkSession, source: str) -> DataFrame:
     """Reports that have a close before publication."""
-    return pnl.drop_unpriced(Study(spark, source).closes).select(*REPORT_KEY, *CLOSE_NAMES)
+    return pnl.drop_unpriced(Study.open(spark, source).closes).select(*REPORT_KEY, *CLOSE_NAMES)
 
 
 def order_by_publication(spark: SparkSession, source: str) -> DataFrame:
     """Priced reports with their 0-based position in publication order."""
-    return pnl.order_by_publication(pnl.drop_unpriced(Study(spark, source).closes))
+    return pnl.order_by_publication(pnl.drop_unpriced(Study.open(spark, source).closes))
 
 
 # ====================================================================== datasets
@@ -274,21 +267,21 @@ def _write_by_form(df: DataFrame, folder: str) -> DataFrame:
 
 def full_text_dataset(spark: SparkSession, source: str) -> DataFrame:
     """Labelled flattened full text of priced 10-Q and 10-K reports, written per form."""
-    d = Study(spark, source).full_text_dataset
+    d = Study.open(spark, source).full_text_dataset
     back = _write_by_form(d, work_folder(spark, "full-text-dataset"))
     return back.select(*d.columns)
 
 
 def mda_dataset(spark: SparkSession, source: str) -> DataFrame:
     """Labelled management discussion sections of priced 10-Q and 10-K reports, written per form."""
-    d = Study(spark, source).mda_dataset
+    d = Study.open(spark, source).mda_dataset
     back = _write_by_form(d, work_folder(spark, "mda-dataset"))
     return back.select(*d.columns)
 
 
 def token_dataset(spark: SparkSession, source: str) -> DataFrame:
     """Labelled cleaned token lists of every priced report, written with tokens as a list."""
-    d = Study(spark, source).token_dataset
+    d = Study.open(spark, source).token_dataset
     folder = work_folder(spark, "token-dataset")
     d.write.parquet(folder)
     return spark.read.parquet(folder).select(*d.columns)
@@ -297,7 +290,7 @@ def token_dataset(spark: SparkSession, source: str) -> DataFrame:
 def write_by_form(spark: SparkSession, source: str) -> DataFrame:
     """Write the labelled panel as one output per model form and count what each holds."""
     folder = work_folder(spark, "panel-by-form")
-    back = _write_by_form(Study(spark, source).labelled_panel, folder)
+    back = _write_by_form(Study.open(spark, source).labelled_panel, folder)
     counts = back.groupBy("report_type").agg(F.count("*").alias("n_rows"))
     forms = spark.createDataFrame([(f,) for f in MODEL_FORMS], "report_type string")
     return forms.join(counts, on="report_type", how="left").select("report_type", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
@@ -305,25 +298,25 @@ def write_by_form(spark: SparkSession, source: str) -> DataFrame:
 
 def write_snapshot_csv(spark: SparkSession, source: str) -> DataFrame:
     """Companies exported as a dated CSV snapshot and read back."""
-    path = csvio.write_snapshot_csv(Study(spark, source).companies, work_folder(spark, "snapshots"), "companies", _today())
+    path = csvio.write_snapshot_csv(Study.open(spark, source).companies, work_folder(spark, "snapshots"), "companies", _today())
     return csvio.read_snapshot_csv(spark, path, COMPANY_SCHEMA)
 
 
 def quotes_snapshot_csv(spark: SparkSession, source: str) -> DataFrame:
     """Quotes exported as a dated CSV snapshot and read back."""
-    path = csvio.write_snapshot_csv(Study(spark, source).quotes, work_folder(spark, "snapshots"), "candles", _today())
+    path = csvio.write_snapshot_csv(Study.open(spark, source).quotes, work_folder(spark, "snapshots"), "candles", _today())
     return csvio.read_snapshot_csv(spark, path, QUOTE_SCHEMA)
 
 
 def reports_snapshot_csv(spark: SparkSession, source: str) -> DataFrame:
     """Reports, whole text included, exported as a dated CSV snapshot and read back."""
-    path = csvio.write_snapshot_csv(Study(spark, source).reports, work_folder(spark, "snapshots"), "reports", _today())
+    path = csvio.write_snapshot_csv(Study.open(spark, source).reports, work_folder(spark, "snapshots"), "reports", _today())
     return csvio.read_snapshot_csv(spark, path, REPORT_SCHEMA)
 
 
 def read_dataset_csv(spark: SparkSession, source: str) -> DataFrame:
     """The MDA dataset written as an indexed CSV (publication-order position) and read back."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     positions = pnl.order_by_publication(pnl.drop_unpriced(s.closes)).select(*REPORT_KEY, "row_index")
     rows = s.mda_dataset.join(positions, on=REPORT_KEY, how="inner")
     path = csvio.write_indexed_csv(rows.select("row_index", *s.mda_dataset.columns), work_folder(spark, "dataset-csv"), "row_index")
@@ -333,7 +326,7 @@ def read_dataset_csv(spark: SparkSession, source: str) -> DataFrame:
 
 def token_list_roundtrip(spark: SparkSession, source: str) -> DataFrame:
     """Token lists encoded as JSON text and decoded back."""
-    t = Study(spark, source).token_dataset
+    t = Study.open(spark, source).token_dataset
     enc = t.select(*REPORT_KEY, F.to_json("tokens").alias("tokens_text"))
     return enc.withColumn("tokens", F.from_json("tokens_text", "array<string>"))
 
@@ -343,7 +336,7 @@ def token_list_roundtrip(spark: SparkSession, source: str) -> DataFrame:
 
 def flatten_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each filing file's text as a single line."""
-    return Study(spark, source).filings.select("path", flatten(F.col("content")).alias("flat"))
+    return Study.open(spark, source).filings.select("path", flatten(F.col("content")).alias("flat"))
 
 
 def _section(spark: SparkSession, source: str, section: str, name: str) -> DataFrame:
@@ -351,7 +344,7 @@ def _section(spark: SparkSession, source: str, section: str, name: str) -> DataF
         text, n = extract_section(flatten(c), section)
         return F.struct(text.alias("t"), n.alias("n"))
 
-    r = Study(spark, source).report_columns({"_s": spans})
+    r = Study.open(spark, source).report_columns({"_s": spans})
     return r.select(*REPORT_KEY, F.col("_s.t").alias(name), F.col("_s.n").alias("n_spans"))
 
 
@@ -376,30 +369,30 @@ def section_word_counts(spark: SparkSession, source: str) -> DataFrame:
         flat = flatten(c)
         return F.struct(*[word_count(extract_section(flat, section)[0]).alias(name) for section, name in SECTION_WORD_COLUMNS])
 
-    r = Study(spark, source).report_columns({"_c": counts})
+    r = Study.open(spark, source).report_columns({"_c": counts})
     return r.select(*REPORT_KEY, *[F.col(f"_c.{name}").alias(name) for _, name in SECTION_WORD_COLUMNS])
 
 
 def normalize_text(spark: SparkSession, source: str) -> DataFrame:
     """Each report lower-cased with runs outside a-z, 0-9 and hyphen turned into one space."""
-    return Study(spark, source).report_columns({"normalized": normalize})
+    return Study.open(spark, source).report_columns({"normalized": normalize})
 
 
 def tokenize_reports(spark: SparkSession, source: str) -> DataFrame:
     """Each report's normalised text split at white space."""
-    return Study(spark, source).report_columns({"tokens": lambda c: split_whitespace(normalize(c))})
+    return Study.open(spark, source).report_columns({"tokens": lambda c: split_whitespace(normalize(c))})
 
 
 def remove_stop_words(spark: SparkSession, source: str) -> DataFrame:
     """Each report's normalised tokens without stop words."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     words = s.stop_words_only
     return s.report_columns({"tokens": lambda c: stop_free_tokens(c, words)})
 
 
 def lemmatize_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Noun lemma of every distinct stop-word-free token of the corpus."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     words = s.stop_words_only
     tokens = s.report_columns({"_t": lambda c: stop_free_tokens(c, words)})
     distinct = tokens.select(F.explode("_t").alias("token")).distinct()
@@ -408,18 +401,18 @@ def lemmatize_tokens(spark: SparkSession, source: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Number of cleaned tokens per priced report."""
-    return Study(spark, source).token_dataset.select(*REPORT_KEY, "full_content_length")
+    return Study.open(spark, source).token_dataset.select(*REPORT_KEY, "full_content_length")
 
 
 def alphabetic_tokens(spark: SparkSession, source: str) -> DataFrame:
     """Each report's all-letter tokens."""
-    t = Study(spark, source).token_dataset
+    t = Study.open(spark, source).token_dataset
     return t.select(*REPORT_KEY, alphabetic_only(F.col("tokens")).alias("tokens"))
 
 
 def slice_text(spark: SparkSession, source: str) -> DataFrame:
     """The experiments' character windows of each 10-K management discussion."""
-    m = Study(spark, source).mda_dataset.where(F.col("report_type") == "10-K")
+    m = Study.open(spark, source).mda_dataset.where(F.col("report_type") == "10-K")
     windows = F.array(*[F.struct(F.lit(a).alias("window_start"), F.lit(b).alias("window_stop")) for a, b in exps.MODEL_WINDOWS])
     rows = m.select(*REPORT_KEY, "MDA", F.explode(F.array_distinct(windows)).alias("_w"))
     out = rows.select(*REPORT_KEY, F.col("_w.window_start").alias("window_start"), F.col("_w.window_stop").alias("window_stop"), "MDA")
@@ -435,7 +428,7 @@ def nonempty_slices(spark: SparkSession, source: str) -> DataFrame:
 
 def ngram_terms(spark: SparkSession, source: str) -> DataFrame:
     """Word n-grams of the first model window's slices for each n-gram range."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     start, stop = exps.EXPERIMENTS["count_unigram"].window
     slices = nonempty_slices(spark, source).where((F.col("window_start") == start) & (F.col("window_stop") == stop))
     ranges = F.array(*[F.struct(F.lit(a).alias("n_lo"), F.lit(b).alias("n_hi")) for a, b in NGRAM_RANGES])
@@ -463,13 +456,13 @@ def long_documents_of(tokens: DataFrame) -> DataFrame:
 
 def long_documents(spark: SparkSession, source: str) -> DataFrame:
     """Unusually long reports: over 50,000 cleaned tokens (10-Q) or 110,000 (10-K)."""
-    t = Study(spark, source).token_dataset
+    t = Study.open(spark, source).token_dataset
     return long_documents_of(t).select(*REPORT_KEY, "full_content_length", *LABEL_NAMES)
 
 
 def rise_counts_by_form(spark: SparkSession, source: str) -> DataFrame:
     """Per form and three-day direction: how many priced filings, and how long they are."""
-    t = Study(spark, source).token_dataset
+    t = Study.open(spark, source).token_dataset
     return t.groupBy("report_type", "target_3").agg(
         F.count("*").alias("n_reports"),
         F.avg("full_content_length").alias("mean_length"),
@@ -480,33 +473,33 @@ def rise_counts_by_form(spark: SparkSession, source: str) -> DataFrame:
 
 def describe_lengths(spark: SparkSession, source: str) -> DataFrame:
     """Length statistics per form and per form and three-day direction."""
-    t = _model_form_tokens(Study(spark, source))
+    t = _model_form_tokens(Study.open(spark, source))
     g = profile.form_and_class_groups(t, "report_type", "target_3", "full_content_length")
     return profile.describe_numeric(g, ["report_type", "target_3"], "full_content_length")
 
 
 def describe_long_report_dates(spark: SparkSession, source: str) -> DataFrame:
     """Count, mean, extremes and quartiles of the long reports' publication dates per form."""
-    longs = long_documents_of(Study(spark, source).token_dataset)
+    longs = long_documents_of(Study.open(spark, source).token_dataset)
     return profile.describe_dates(longs, ["report_type"], "publication_date")
 
 
 def length_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Equal-width length histogram: 35 bins for 10-Q, 20 for 10-K."""
-    t = Study(spark, source).token_dataset
+    t = Study.open(spark, source).token_dataset
     return profile.histogram(t, "report_type", "full_content_length", HISTOGRAM_BINS)
 
 
 def length_box_stats(spark: SparkSession, source: str) -> DataFrame:
     """Box-plot figures of length per form and per form and direction."""
-    t = _model_form_tokens(Study(spark, source))
+    t = _model_form_tokens(Study.open(spark, source))
     g = profile.form_and_class_groups(t, "report_type", "target_3", "full_content_length")
     return profile.box_stats(g, ["report_type", "target_3"], "full_content_length")
 
 
 def long_report_share(spark: SparkSession, source: str) -> DataFrame:
     """Percentage of each form's reports that are long."""
-    t = _model_form_tokens(Study(spark, source))
+    t = _model_form_tokens(Study.open(spark, source))
     longs = long_documents_of(t).select(*REPORT_KEY, F.lit(1).alias("_long"))
     flagged = t.select(*REPORT_KEY).join(longs, on=REPORT_KEY, how="left")
     counts = flagged.groupBy("report_type").agg(F.count("*").alias("n_reports"), F.count("_long").alias("n_long"))
@@ -518,7 +511,7 @@ def long_report_share(spark: SparkSession, source: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Frequencies of each label value among each form's long reports."""
-    longs = long_documents_of(Study(spark, source).token_dataset)
+    longs = long_documents_of(Study.open(spark, source).token_dataset)
     return profile.unpivot_counts(longs.select("report_type", *LABEL_NAMES), ["report_type"], LABEL_NAMES).select(
         "report_type", "label", F.col("value").cast("int"), F.col("n").cast("bigint")
     )
@@ -526,7 +519,7 @@ def label_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 def top_long_report_values(spark: SparkSession, source: str) -> DataFrame:
     """Most frequent period dates (long 10-Ks) and tickers (long 10-Qs and 10-Ks)."""
-    longs = long_documents_of(Study(spark, source).token_dataset)
+    longs = long_documents_of(Study.open(spark, source).token_dataset)
     dates = longs.where(F.col("report_type") == "10-K").select(
         "report_type", F.lit("report_date").alias("field"), F.date_format("report_date", "yyyy-MM-dd").alias("value")
     )
@@ -537,19 +530,19 @@ def top_long_report_values(spark: SparkSession, source: str) -> DataFrame:
 
 def length_normality_test(spark: SparkSession, source: str) -> DataFrame:
     """Shapiro-Wilk test of length per form and three-day direction."""
-    t = _model_form_tokens(Study(spark, source))
+    t = _model_form_tokens(Study.open(spark, source))
     return stats.shapiro_wilk(t, ["report_type", "target_3"], "full_content_length")
 
 
 def length_rank_test(spark: SparkSession, source: str) -> DataFrame:
     """Mann-Whitney test of length between falling and rising reports, per form."""
-    t = _model_form_tokens(Study(spark, source))
+    t = _model_form_tokens(Study.open(spark, source))
     return stats.mann_whitney(t, ["report_type"], "full_content_length", "target_3")
 
 
 def approx_length_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """One-pass approximate length percentiles per form."""
-    t = _model_form_tokens(Study(spark, source))
+    t = _model_form_tokens(Study.open(spark, source))
     q = profile.approx_quantiles(t, "report_type", "full_content_length", QUANTILE_PROBABILITIES, accuracy=10000)
     return q.select("report_type", "p", "n", F.col("value").cast("int"))
 
@@ -565,7 +558,7 @@ def _class_tokens(s: Study, letters_only: bool) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, source: str) -> DataFrame:
     """Occurrences of each all-letter term per form and direction class."""
-    return terms.term_frequencies(_class_tokens(Study(spark, source), True), ["report_type", "target_3"])
+    return terms.term_frequencies(_class_tokens(Study.open(spark, source), True), ["report_type", "target_3"])
 
 
 def top_terms(spark: SparkSession, source: str) -> DataFrame:
@@ -581,12 +574,12 @@ def distinctive_terms(spark: SparkSession, source: str) -> DataFrame:
 
 def exact_bigram_frequencies(spark: SparkSession, source: str) -> DataFrame:
     """Exact occurrences of every bigram per form and direction class."""
-    return terms.bigram_frequencies(_class_tokens(Study(spark, source), False), ["report_type", "target_3"])
+    return terms.bigram_frequencies(_class_tokens(Study.open(spark, source), False), ["report_type", "target_3"])
 
 
 def hashed_bigram_frequencies(spark: SparkSession, source: str) -> DataFrame:
     """Bigram totals per hash bucket (2^20 buckets) and class."""
-    return terms.hashed_bigram_frequencies(_class_tokens(Study(spark, source), False), ["report_type", "target_3"])
+    return terms.hashed_bigram_frequencies(_class_tokens(Study.open(spark, source), False), ["report_type", "target_3"])
 
 
 def top_bigrams(spark: SparkSession, source: str) -> DataFrame:
@@ -598,12 +591,12 @@ def top_bigrams(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_distinct_bigrams(spark: SparkSession, source: str) -> DataFrame:
     """Pair counts and estimated distinct bigrams per form and direction class."""
-    return terms.approx_distinct_bigrams(_class_tokens(Study(spark, source), False), ["report_type", "target_3"])
+    return terms.approx_distinct_bigrams(_class_tokens(Study.open(spark, source), False), ["report_type", "target_3"])
 
 
 def filter_cohort(spark: SparkSession, source: str, form: str = "10-K", label: str = "target_3", value: int = 1) -> DataFrame:
     """Reports of one form and one label value (default: 10-Ks followed by a three-day rise)."""
-    t = Study(spark, source).token_dataset
+    t = Study.open(spark, source).token_dataset
     return t.where((F.col("report_type") == form) & (F.col(label) == value)).select(*REPORT_KEY, "full_content_length", "tokens")
 
 
@@ -616,12 +609,12 @@ def _complete_mda(s: Study) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, source: str) -> DataFrame:
     """MDA dataset rows without any missing value."""
-    return _complete_mda(Study(spark, source))
+    return _complete_mda(Study.open(spark, source))
 
 
 def train_test_split(spark: SparkSession, source: str) -> DataFrame:
     """Seeded quarter hold-out of the complete 10-K MDA rows."""
-    rows = _complete_mda(Study(spark, source)).where(F.col("report_type") == "10-K")
+    rows = _complete_mda(Study.open(spark, source)).where(F.col("report_type") == "10-K")
     return exps.split_rows(rows).select(*REPORT_KEY, "split")
 
 
@@ -641,13 +634,13 @@ def _long_counts(s: Study, experiment: str) -> tuple[DataFrame, DataFrame, DataF
 
 def count_vectorize(spark: SparkSession, source: str) -> DataFrame:
     """Document-term counts over the training vocabulary (terms in at least five training documents)."""
-    _, counts, vocab = _long_counts(Study(spark, source), "count_unigram")
+    _, counts, vocab = _long_counts(Study.open(spark, source), "count_unigram")
     return feat.count_vectorize(counts, vocab).select(*REPORT_KEY, "split", "term", "count")
 
 
 def tfidf_vectorize(spark: SparkSession, source: str) -> DataFrame:
     """Unit-length smoothed TF-IDF weights fitted on the training documents."""
-    rows, counts, vocab = _long_counts(Study(spark, source), "tfidf_unigram")
+    rows, counts, vocab = _long_counts(Study.open(spark, source), "tfidf_unigram")
     n_train = rows.where(F.col("split") == "train").count()
     kept = feat.count_vectorize(counts, vocab)
     return feat.tfidf_weights(kept, vocab, n_train, [*REPORT_KEY, "split"]).select(*REPORT_KEY, "split", "term", "weight")
@@ -664,7 +657,7 @@ def _l2_model(s: Study):
 
 def fit_logistic_l2(spark: SparkSession, source: str) -> DataFrame:
     """L2 logistic coefficients per vocabulary term, and the intercept, for the unigram counts."""
-    _, model, vocabulary = _l2_model(Study(spark, source))
+    _, model, vocabulary = _l2_model(Study.open(spark, source))
     coefs = model.coefficients.toArray().tolist()
     rows = [(t, float(c)) for t, c in zip(vocabulary, coefs)] + [(None, float(model.intercept))]
     return spark.createDataFrame(rows, "term string, coefficient double")
@@ -672,21 +665,21 @@ def fit_logistic_l2(spark: SparkSession, source: str) -> DataFrame:
 
 def predict_direction(spark: SparkSession, source: str) -> DataFrame:
     """Margin and predicted three-day direction of every base row from the L2 model."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     data, model, _ = _l2_model(s)
     return margins(model, data).select(*REPORT_KEY, "split", "margin", F.col("prediction").cast("int"))
 
 
 def classification_report(spark: SparkSession, source: str) -> DataFrame:
     """Precision, recall, F1 and support of the L2 model's predictions, per split."""
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     data, model, _ = _l2_model(s)
     return report_metrics(margins(model, data), label="target_3", prediction="prediction", split="split")
 
 
 def mean_pool(spark: SparkSession, source: str) -> DataFrame:
     """Mean of per-token letter-count vectors for each priced report."""
-    t = Study(spark, source).token_dataset
+    t = Study.open(spark, source).token_dataset
     return t.select(*REPORT_KEY, mean_pool_letters(F.col("tokens")).alias("embedding"))
 
 
@@ -694,7 +687,7 @@ def fit_logistic_l1(spark: SparkSession, source: str) -> DataFrame:
     """L1 logistic (C = 3, intercept penalised) on pooled letter vectors of 10-K reports."""
     from pyspark.ml.functions import array_to_vector
 
-    t = Study(spark, source).token_dataset.where(F.col("report_type") == "10-K")
+    t = Study.open(spark, source).token_dataset.where(F.col("report_type") == "10-K")
     pooled = t.select(*REPORT_KEY, "target_1", mean_pool_letters(F.col("tokens")).alias("embedding"))
     split = exps.split_rows(pooled).where((F.col("split") == "train") & F.col("embedding").isNotNull())
     train = split.select(array_to_vector(F.concat("embedding", F.array(F.lit(1.0)))).alias("features"), F.col("target_1").cast("double").alias("label"))
@@ -715,7 +708,7 @@ def embed_text_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _experiment(spark: SparkSession, source: str, name: str) -> DataFrame:
-    s = Study(spark, source)
+    s = Study.open(spark, source)
     return exps.run_experiment(_complete_mda(s), exps.EXPERIMENTS[name], s.stop_words_only.stop_words)
 
 

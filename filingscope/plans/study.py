@@ -22,11 +22,33 @@ from filingscope.operators.words import WordTables, clean_tokens
 from filingscope.plans import ingest, panel
 from filingscope.sources.filings import read_filings
 from filingscope.sources.payloads import parse_quotes
-from filingscope.session import checkpoint_root
-from filingscope.tables import LandedTables
+from filingscope.session import work_folder
+from filingscope.tables import LANDED_COLUMNS, LandedTables
 
 MODEL_FORMS = ["10-Q", "10-K"]
 
+_OPEN_STUDIES: dict[tuple, "Study"] = {}
+
+
+def _signature(spark: SparkSession, folder: str) -> tuple:
+    """Paths, sizes and modification times of the landed tables of ``folder``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = []
+    for name in sorted(LANDED_COLUMNS):
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().getName(), st.getLen(), st.getModificationTime()))
+        out.append((name, tuple(sorted(entries))))
+    return tuple(out)
+
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition a scan that arrives in fewer partitions than the cluster has cores.
@@ -47,19 +69,37 @@ class Study:
         self.tables = LandedTables(spark, folder)
         self.materialize = materialize
 
-    def _stage(self, df: DataFrame) -> DataFrame:
-        """Materialise a shared stage in the checkpoint folder and cut its lineage.
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Study":
+        """The study of ``folder`` shared by all jobs of this session.
 
-        Used for the narrow stages every job builds on (companies, quotes, the
-        report index and the closes): later plans read them instead of
-        re-deriving them once per use, which keeps plans small and avoids
-        recomputing the ingest steps.  The files live in the shared checkpoint
-        folder, so a lost executor does not lose them.
+        Like the ingested tables of a warehouse, the shared stages are built once
+        and then read by every analysis.  The study is keyed by the landed files'
+        sizes and modification times, so changed inputs get a fresh study.
+        """
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), _signature(spark, folder))
+        study = _OPEN_STUDIES.get(key)
+        if study is None:
+            study = cls(spark, folder)
+            _OPEN_STUDIES[key] = study
+        return study
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Write a shared stage as a Parquet table in the checkpoint folder and read it back.
+
+        Used for the stages every job builds on (companies, quotes, the report
+        index, the closes and the labelled datasets): later plans scan the table
+        instead of re-deriving the stage once per use, which keeps plans small
+        and avoids recomputing the ingest steps.  Parquet keeps column pruning
+        (a job reading report lengths never decodes the token lists), and the
+        files live in the shared checkpoint folder, so a lost executor does not
+        lose them.
         """
         if not self.materialize:
             return df
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        path = work_folder(self.spark, "stages")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # ------------------------------------------------------------ ingest
     @cached_property
@@ -146,7 +186,7 @@ class Study:
     @cached_property
     def mda_dataset(self) -> DataFrame:
         rows = self.file_columns(self.labelled_with_path(MODEL_FORMS), {"MDA": lambda c: extract_section(flatten_lines(c), "mda")[0]})
-        return rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, "MDA")
+        return self._stage(rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, "MDA"))
 
     @cached_property
     def words(self) -> WordTables:
@@ -161,6 +201,8 @@ class Study:
     def token_dataset(self) -> DataFrame:
         words = self.words
         rows = self.file_columns(self.labelled_with_path(), {"tokens": lambda c: clean_tokens(c, words)})
-        return rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, "tokens").withColumn(
-            "full_content_length", F.size("tokens").cast("int")
+        return self._stage(
+            rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, "tokens").withColumn(
+                "full_content_length", F.size("tokens").cast("int")
+            )
         )
