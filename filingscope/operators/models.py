@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def fit_logistic(
     train: DataFrame,
     features: str,
@@ -27,6 +32,11 @@ def fit_logistic(
     penalised (add a constant feature with ``fit_intercept=False`` to penalise it).
     """
     n = train.count()
+    # Size the partitions by rows: every iteration is a distributed pass, and a
+    # handful of rows spread over many tasks only adds scheduling per iteration.
+    parts = max(1, min(train.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_PARTITION)))
+    if parts < train.rdd.getNumPartitions():
+        train = train.coalesce(parts)
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
