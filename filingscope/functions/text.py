@@ -155,3 +155,13 @@ def letter_profile(tokens: Column, letters: str = "abcdefgh") -> Column:
         for ch in letters
     ]
     return F.when(n > 0, F.array(*counts))
+
+
+def encode_tokens(tokens: Column) -> Column:
+    """A token list as one text cell: a JSON array of strings."""
+    return F.to_json(tokens)
+
+
+def decode_tokens(text: Column) -> Column:
+    """The token list back from its JSON text (parsed as data, never evaluated)."""
+    return F.from_json(text, "array<string>")

@@ -60,3 +60,18 @@ def not_null_rule(column: str) -> tuple[str, Column]:
 
 def max_length_rule(column: str, limit: int) -> tuple[str, Column]:
     return (f"{column}_too_long", F.length(F.col(column)) > limit)
+
+
+def conform(df: DataFrame, mapping: dict[str, Column | str], drop: list[str] | None = None) -> DataFrame:
+    """Select and rename into a target shape: ``mapping`` maps output names to columns."""
+    cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()]
+    out = df.select(*cols)
+    return out.drop(*(drop or []))
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; a column one side lacks is NULL there."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

@@ -19,6 +19,8 @@ from filingscope.functions.filings import header_fields, parse_compact_date
 from filingscope.functions.labels import CLOSE_NAMES, LABEL_NAMES, REPORT_KEY, deadband_label, direction_label, HORIZONS
 from filingscope.functions.text import (
     alphabetic_tokens as alphabetic_only,
+    decode_tokens,
+    encode_tokens,
     extract_section,
     flatten_lines as flatten,
     normalize_text as normalize,
@@ -30,7 +32,7 @@ from filingscope.functions.text import (
 from filingscope.operators import features as feat
 from filingscope.operators import profile, stats, terms
 from filingscope.operators.embeddings import HashedTokenEncoder, embed_text, mean_pool_letters
-from filingscope.operators.keyed import first_per_key
+from filingscope.operators.keyed import union_batches as stack_batches
 from filingscope.operators.models import classification_report as report_metrics
 from filingscope.operators.models import fit_logistic, margins
 from filingscope.operators.ranking import hash_split, top_k
@@ -132,8 +134,7 @@ def union_batches(spark: SparkSession, source: str) -> DataFrame:
     s = Study.open(spark, source)
     bars = s.tables.quote_bars()
     parsed = s.payload_quotes
-    stacked = bars.unionByName(parsed, allowMissingColumns=True)
-    return stacked.select(*QUOTE_COLUMNS, "loaded_at", "fetched_at")
+    return stack_batches(bars, parsed).select(*QUOTE_COLUMNS, "loaded_at", "fetched_at")
 
 
 def filter_universe(spark: SparkSession, source: str) -> DataFrame:
@@ -261,8 +262,7 @@ def order_by_publication(spark: SparkSession, source: str) -> DataFrame:
 
 def _write_by_form(df: DataFrame, folder: str) -> DataFrame:
     """Write one output per model form (partition folders) and read both back."""
-    df.where(F.col("report_type").isin(MODEL_FORMS)).write.partitionBy("report_type").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return csvio.write_by_form(df, folder, MODEL_FORMS)
 
 
 def full_text_dataset(spark: SparkSession, source: str) -> DataFrame:
@@ -327,8 +327,8 @@ def read_dataset_csv(spark: SparkSession, source: str) -> DataFrame:
 def token_list_roundtrip(spark: SparkSession, source: str) -> DataFrame:
     """Token lists encoded as JSON text and decoded back."""
     t = Study.open(spark, source).token_dataset
-    enc = t.select(*REPORT_KEY, F.to_json("tokens").alias("tokens_text"))
-    return enc.withColumn("tokens", F.from_json("tokens_text", "array<string>"))
+    enc = t.select(*REPORT_KEY, encode_tokens(F.col("tokens")).alias("tokens_text"))
+    return enc.withColumn("tokens", decode_tokens(F.col("tokens_text")))
 
 
 # ====================================================================== text
@@ -698,13 +698,14 @@ def fit_logistic_l1(spark: SparkSession, source: str) -> DataFrame:
 
 
 def embed_text_job(spark: SparkSession, source: str) -> DataFrame:
-    """Pooled encoder vectors of each 10-K model text slice, in batches of 80."""
+    """Pooled encoder vectors of every non-empty 10-K model text slice, in batches of 80."""
     from functools import partial
 
     exp = exps.EXPERIMENTS["encoder_embedding"]
-    slices = nonempty_slices(spark, source).where(F.col("window_start") == exp.window[0])
+    slices = nonempty_slices(spark, source)
     factory = partial(HashedTokenEncoder, **exp.encoder)
-    return embed_text(slices, "slice", factory, batch_size=80, cache_key=tuple(sorted(exp.encoder.items()))).select(*REPORT_KEY, "embedding")
+    out = embed_text(slices, "slice", factory, batch_size=80, cache_key=tuple(sorted(exp.encoder.items())))
+    return out.select(*REPORT_KEY, "window_start", "window_stop", "embedding")
 
 
 def _experiment(spark: SparkSession, source: str, name: str) -> DataFrame:

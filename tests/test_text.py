@@ -116,3 +116,20 @@ def test_slice_code_points(spark):
     assert one(spark, "a😀bcd", slice_text(F.col("s"), 1, 3)) == "😀b"
     assert one(spark, "abc", slice_text(F.col("s"), 5, 9)) == ""
     assert one(spark, None, slice_text(F.col("s"), 0, 2)) is None
+
+
+def test_mean_pool_ignores_padding(spark):
+    from filingscope.functions.vectors import mean_pool
+
+    df = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0], [9.0, 9.0]], [1, 1, 0]), ([[1.0, 1.0]], [0])],
+                               "v array<array<double>>, m array<int>")
+    got = [r["p"] for r in df.select(mean_pool(F.col("v"), F.col("m")).alias("p")).collect()]
+    assert got == [[2.0, 3.0], None]
+
+
+def test_token_text_roundtrip(spark):
+    from filingscope.functions.text import decode_tokens, encode_tokens
+
+    # Made-up tokens with a quote and a hyphen for the round trip.
+    toks = ["a", 'q"t', "long-term", "-"]
+    assert one(spark, toks, decode_tokens(encode_tokens(F.col("s"))), "s array<string>") == toks
