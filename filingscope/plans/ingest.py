@@ -133,8 +133,21 @@ def match_filings(filings: DataFrame, lookup: DataFrame) -> DataFrame:
     side is small in practice; adaptive execution broadcasts it when its measured
     size allows and falls back to a sort-merge join otherwise.
     """
-    windows = filings.select("path", "file_name", F.explode(cik_windows(F.col("file_name"))).alias("_w"))
     keyed = lookup.where(F.length("cik") >= 10).withColumn("_w", F.substring("cik", 1, 10))
+    windows = filings.select("path", "file_name", F.explode(cik_windows(F.col("file_name"))).alias("_w"))
+    # Parts every file name shares ("edgar_data", "_10-Q_") would be join keys held
+    # by every file.  A window can only equal a CIK prefix if each of its
+    # characters occurs in some CIK, so windows with any other character are
+    # dropped before the shuffle.  The character set is tiny (bounded by the
+    # alphabet), so collecting it is safe.
+    chars = sorted(
+        r[0] for r in keyed.select(F.explode(F.split(F.col("_w"), "")).alias("c")).distinct().limit(10_000).collect()
+    )
+    if chars:
+        allowed = "".join("\\" + c if not c.isalnum() else c for c in chars)
+        windows = windows.where(F.col("_w").rlike(f"^[{allowed}]{{10}}$"))
+    else:
+        windows = windows.limit(0)
     matched = windows.join(keyed, on="_w", how="inner").where(F.instr(F.col("file_name"), F.col("cik")) > 0)
     return matched.select("path", "file_name", "cik", "ticker").dropDuplicates(["path", "cik"])
 

@@ -46,3 +46,18 @@ def test_merge_quotes_prefers_bars_then_earliest_fetch(spark):
     assert got[D(2024, 1, 3)]["close"] is None
     assert got[D(2024, 1, 4)]["close"] == 21.0
     assert got[D(2024, 1, 5)]["volume"] == 6
+
+
+def test_match_filings_with_unusual_ciks(spark):
+    lookup = spark.createDataFrame(
+        [("0009100001", "QB"), ("000000None", "NN"), ("00012-4567", "DASH"), ("12345678901", "LONG")], "cik string, ticker string"
+    )
+    files = spark.createDataFrame(
+        [("a/x_0009100001-08-1.txt", "x_0009100001-08-1.txt"), ("a/y_000000None.txt", "y_000000None.txt"),
+         ("a/z_00012-4567_0009100001.txt", "z_00012-4567_0009100001.txt"), ("a/w_9100001.txt", "w_9100001.txt"),
+         ("a/v_12345678901.txt", "v_12345678901.txt"), ("a/u_1234567890.txt", "u_1234567890.txt")],
+        "path string, file_name string",
+    )
+    got = sorted((r["path"], r["ticker"]) for r in ingest.match_filings(files, lookup).collect())
+    assert got == [("a/v_12345678901.txt", "LONG"), ("a/x_0009100001-08-1.txt", "QB"), ("a/y_000000None.txt", "NN"),
+                   ("a/z_00012-4567_0009100001.txt", "DASH"), ("a/z_00012-4567_0009100001.txt", "QB")]
