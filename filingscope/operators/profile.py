@@ -72,7 +72,10 @@ def histogram(df: DataFrame, by: str, value: str, bins: Mapping[str, int]) -> Da
     # One row per group: bounded by the number of groups, so broadcasting is safe.
     located = rows.join(F.broadcast(ranges), on=by)
     raw = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int")
-    edge = lambda i: F.col("_lo") + i.cast("double") * F.col("_w")
+
+    def edge(i: Column) -> Column:
+        return F.col("_lo") + i.cast("double") * F.col("_w")
+
     adj = F.when(F.col("_v") < edge(raw), raw - 1).when(F.col("_v") >= edge(raw + 1), raw + 1).otherwise(raw)
     idx = F.least(F.greatest(adj, F.lit(0)), F.col("_bins") - 1)
     counts = located.groupBy(by, idx.alias("bin")).agg(F.count("*").alias("n"))

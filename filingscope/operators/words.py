@@ -35,7 +35,7 @@ MAX_WORD_TABLE_ROWS = 1_000_000
 
 
 def small_table_rows(df: DataFrame, limit: int = MAX_WORD_TABLE_ROWS) -> list:
-    """Collect a table that is small by contract, refusing one over ``limit`` rows."""
+    """Collect a table that is small by nature (a word list), refusing one over ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"word table exceeds {limit} rows; it is meant to be a fixed-size word list")

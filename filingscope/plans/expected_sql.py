@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) over the landed tables, for checking the Spark jobs.
+"""Expected results as SQL (DuckDB dialect) over the landed tables, for checking the Spark jobs.
 
 Each constant is a complete query whose result must equal the Spark job of the
 same purpose.  They restate the rules in plain SQL -- JSON decoding, window

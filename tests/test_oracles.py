@@ -1,4 +1,4 @@
-"""Spark jobs against the reference SQL run in DuckDB over the same landed tables."""
+"""Spark jobs against their SQL restatements run in DuckDB over the same landed tables."""
 
 import datetime as dt
 import math
@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from filingscope.plans import reference_sql as R
+from filingscope.plans import expected_sql as R
 from filingscope.plans import runs
 
 TABLES = ["company_payloads", "quote_payloads", "quote_bars", "filing_files", "study_universe"]
@@ -53,7 +53,7 @@ def folders(data_dir):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, name, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, name, job, sql):
     for folder in folders(data_dir):
         con = duckdb.connect()
         con.sql("SET TimeZone = 'UTC'")

@@ -10,7 +10,7 @@ import pytest
 
 from filingscope.plans import runs
 from filingscope.plans.study import Study
-from test_stats import shapiro_reference
+from test_stats import shapiro_row_by_row
 
 FORMS = ["10-Q", "10-K"]
 
@@ -105,7 +105,7 @@ def test_rank_and_normality_tests(spark, folder, tokens):
     for (f, c), v in groups(tokens).items():
         if c is None or len(v) < 3:
             continue
-        w, p = shapiro_reference(list(v))
+        w, p = shapiro_row_by_row(list(v))
         assert close(sw[(f, c)]["w"], w, 1e-9) and close(sw[(f, c)]["p_value"], p, 1e-7)
 
 

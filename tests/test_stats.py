@@ -11,7 +11,7 @@ def _poly(c, x):
     return sum(ci * x**i for i, ci in enumerate(c))
 
 
-def shapiro_reference(values):
+def shapiro_row_by_row(values):
     """Row-by-row Shapiro-Wilk (Royston 1995) over a sorted sample, for comparison."""
     x = sorted(values)
     n = len(x)
@@ -55,7 +55,7 @@ def shapiro_reference(values):
     return w, 0.5 * math.erfc(((y - mu) / s) / math.sqrt(2))
 
 
-def test_normal_quantile_matches_reference(spark):
+def test_normal_quantile_matches_python(spark):
     ps = [1e-12, 1e-6, 0.001, 0.02425, 0.1, 0.3, 0.5, 0.7, 0.9, 0.97575, 0.999, 1 - 1e-9]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
     got = [r["q"] for r in df.select(stats.normal_quantile(F.col("p")).alias("q")).collect()]
@@ -81,7 +81,7 @@ def test_shapiro_wilk_against_row_by_row(spark):
         if g == "flat":
             assert (r["w"], r["p_value"]) == (1.0, 1.0)
             continue
-        w, p = shapiro_reference(vs)
+        w, p = shapiro_row_by_row(vs)
         assert abs(r["w"] - w) < 1e-9, g
         assert abs(r["p_value"] - p) < 1e-7, g
     assert got["tiny"]["w"] == 1.0
