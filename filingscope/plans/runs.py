@@ -101,8 +101,9 @@ def ingest_companies(spark: SparkSession, source: str) -> DataFrame:
     """The companies table loaded from overview payloads, with its rejects written aside."""
     s = Study.open(spark, source)
     store = ing.KeyedStore(spark, work_folder(spark, "companies"), ["ticker"])
-    rows, rejects = ing.ingest_companies(s.tables.company_payloads(), store.current(COMPANY_SCHEMA))
-    store.append(rows, rejects)
+    _, rejects = ing.ingest_companies(s.tables.company_payloads())
+    new = s.companies.join(store.current(COMPANY_SCHEMA).select("ticker"), on="ticker", how="left_anti")
+    store.append(new, rejects)
     return store.current(COMPANY_SCHEMA)
 
 
@@ -117,8 +118,8 @@ def ingest_quotes(spark: SparkSession, source: str) -> DataFrame:
     store = ing.KeyedStore(spark, work_folder(spark, "quotes"), ing.QUOTE_KEY)
     from filingscope.sources.payloads import rejected_quote_payloads
 
-    rows = ing.ingest_quotes(s.tables.quote_bars(), s.tables.quote_payloads(), store.current(QUOTE_SCHEMA))
-    store.append(rows, rejected_quote_payloads(s.tables.quote_payloads()))
+    new = s.quotes.join(store.current(QUOTE_SCHEMA).select(*ing.QUOTE_KEY), on=ing.QUOTE_KEY, how="left_anti")
+    store.append(new, rejected_quote_payloads(s.tables.quote_payloads()))
     return store.current(QUOTE_SCHEMA)
 
 
@@ -181,8 +182,9 @@ def ingest_filings(spark: SparkSession, source: str) -> DataFrame:
     """The reports table loaded from filing files of universe companies."""
     s = Study.open(spark, source)
     store = ing.KeyedStore(spark, work_folder(spark, "reports"), REPORT_KEY)
-    rows, rejects = ing.ingest_filings(s.tables.filing_files(), s.companies, s.tables.study_universe(), store.current(REPORT_SCHEMA))
-    store.append(rows, rejects)
+    rejects = s.candidates.where(~F.col("valid")).select("path", "ticker", *REPORT_KEY[1:], "reasons")
+    new = s.reports.join(store.current(REPORT_SCHEMA).select(*REPORT_KEY), on=REPORT_KEY, how="left_anti")
+    store.append(new, rejects)
     return store.current(REPORT_SCHEMA)
 
 
