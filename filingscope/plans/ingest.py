@@ -228,8 +228,9 @@ def report_index(files: DataFrame, companies: DataFrame, universe: DataFrame) ->
 class KeyedStore:
     """A Parquet table with a unique key, appended only through insert-if-absent batches.
 
-    ``append`` first checkpoints the new rows (cutting the lineage that reads the
-    table) and then appends them, so a batch never reads files it is writing.
+    ``append`` first checkpoints the new rows when the table exists (cutting the
+    lineage that reads it) and then appends them, so a batch never reads files
+    it is writing.
     Rejected rows go to a sibling ``rejects`` folder.
     """
 
@@ -253,7 +254,8 @@ class KeyedStore:
         return self.spark.createDataFrame([], schema)
 
     def append(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
-        staged = rows.checkpoint(eager=True)
+        # Only a table that already exists can be read by the batch's own lineage.
+        staged = rows.checkpoint(eager=True) if self._exists(self.table_path) else rows
         staged.write.mode("append").parquet(self.table_path)
         if rejects is not None:
             rejects.write.mode("append").parquet(self.rejects_path)
