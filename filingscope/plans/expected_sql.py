@@ -217,3 +217,11 @@ LABELLED_PANEL_SQL = (
     + ", ".join(f"{_band(f'close_day_after_{h}')} AS target_{h}_p" for h in _H)
     + f" FROM ({PRICE_PANEL_SQL}) WHERE close_day_before IS NOT NULL"
 )
+
+LABEL_AGREEMENT_SQL = (
+    "SELECT report_type, horizon, target, target_p, count(*) AS n FROM ("
+    + " UNION ALL ".join(
+        f"SELECT report_type, {h} AS horizon, target_{h} AS target, target_{h}_p AS target_p FROM ({LABELLED_PANEL_SQL})" for h in _H
+    )
+    + ") GROUP BY report_type, horizon, target, target_p"
+)

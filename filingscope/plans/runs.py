@@ -259,6 +259,23 @@ def order_by_publication(spark: SparkSession, source: str) -> DataFrame:
     return pnl.order_by_publication(pnl.drop_unpriced(Study.open(spark, source).closes))
 
 
+def label_agreement(spark: SparkSession, source: str) -> DataFrame:
+    """How the up/not-up and dead-band labels of each horizon cross-tabulate, per form.
+
+    One row per (report_type, horizon, target, target_p) that occurs among the
+    priced reports, with its count: shows how many "not up" reports the dead
+    band calls flat rather than down, and how many small rises it calls flat.
+    """
+    lp = Study.open(spark, source).labelled_panel
+    per_h = [
+        F.struct(F.lit(h).alias("horizon"), F.col(f"target_{h}").alias("target"), F.col(f"target_{h}_p").alias("target_p"))
+        for h in HORIZONS
+    ]
+    pairs = lp.select("report_type", F.explode(F.array(*per_h)).alias("_p"))
+    return pairs.groupBy("report_type", F.col("_p.horizon").alias("horizon"), F.col("_p.target").alias("target"),
+                         F.col("_p.target_p").alias("target_p")).agg(F.count("*").alias("n"))
+
+
 # ====================================================================== datasets
 
 

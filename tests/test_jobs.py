@@ -133,3 +133,15 @@ def test_lemmatize_tokens_consistent_with_token_dataset(spark, folder):
     assert lemmas.get("companies", "company") == "company"
     stop_free = runs.remove_stop_words(spark, folder).select(F.explode("tokens").alias("t")).distinct().count()
     assert stop_free == len(lemmas)
+
+
+def test_label_agreement_matches_counts(spark, folder):
+    from collections import Counter
+
+    rows = Study.open(spark, folder).labelled_panel.collect()
+    want = Counter()
+    for r in rows:
+        for h in (1, 3, 10, 30):
+            want[(r["report_type"], h, r[f"target_{h}"], r[f"target_{h}_p"])] += 1
+    got = {(r["report_type"], r["horizon"], r["target"], r["target_p"]): r["n"] for r in runs.label_agreement(spark, folder).collect()}
+    assert got == dict(want)

@@ -27,6 +27,7 @@ CASES = [
     ("drop_unpriced", runs.drop_unpriced, R.PRICED_REPORTS_SQL),
     ("direction_labels", runs.direction_labels, R.DIRECTION_LABELS_SQL),
     ("deadband_labels", runs.deadband_labels, R.DEADBAND_LABELS_SQL),
+    ("label_agreement", runs.label_agreement, R.LABEL_AGREEMENT_SQL),
 ]
 
 
