@@ -566,6 +566,40 @@ def approx_length_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return q.select("report_type", "p", "n", F.col("value").cast("int"))
 
 
+def section_lengths_by_label(spark: SparkSession, source: str) -> DataFrame:
+    """Cleaned length of each report section per form and three-day direction.
+
+    For priced 10-Q and 10-K reports, each of the three sections (management
+    discussion, market risk, risk factors) is cleaned like the corpus (lower
+    case, split, stop words removed) and its tokens counted.  Per form, class
+    and section: reports, reports that have the section, and the mean, minimum
+    and maximum token count among those -- to compare section length with the
+    later price move.
+    """
+    s = Study.open(spark, source)
+    words = s.stop_words_only
+
+    def counts(c):
+        flat = flatten(c)
+        return F.struct(*[
+            F.when(sec.isNotNull(), F.size(stop_free_tokens(sec, words))).alias(name)
+            for name, sec in [(n, extract_section(flat, n)[0]) for n in ("mda", "market_risk", "risk_factors")]
+        ])
+
+    rows = s.file_columns(s.labelled_with_path(MODEL_FORMS), {"_c": counts})
+    per = rows.select(
+        "report_type", "target_3",
+        F.explode(F.array(*[F.struct(F.lit(n).alias("section"), F.col(f"_c.{n}").alias("tokens")) for n in ("mda", "market_risk", "risk_factors")])).alias("_s"),
+    )
+    return per.groupBy("report_type", "target_3", F.col("_s.section").alias("section")).agg(
+        F.count("*").alias("n_reports"),
+        F.count("_s.tokens").alias("n_with_section"),
+        F.avg("_s.tokens").alias("mean_tokens"),
+        F.min("_s.tokens").cast("int").alias("min_tokens"),
+        F.max("_s.tokens").cast("int").alias("max_tokens"),
+    )
+
+
 # ====================================================================== terms
 
 

@@ -145,3 +145,30 @@ def test_label_agreement_matches_counts(spark, folder):
             want[(r["report_type"], h, r[f"target_{h}"], r[f"target_{h}_p"])] += 1
     got = {(r["report_type"], r["horizon"], r["target"], r["target_p"]): r["n"] for r in runs.label_agreement(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_section_lengths_by_label_matches_python(spark, folder):
+    from collections import defaultdict
+
+    s = Study.open(spark, folder)
+    stop = {r[0] for r in s.tables.stop_words().collect()}
+    texts = {key(r): r["full_content"] for r in s.reports.collect()}
+    acc = defaultdict(list)
+    for r in s.labelled_panel.where(F.col("report_type").isin("10-Q", "10-K")).collect():
+        flat = texts[key(r)].replace("\n", " ").strip()
+        for name, pattern in [("mda", SECTION_RE["MDA"]), ("market_risk", SECTION_RE["market_risk"]), ("risk_factors", SECTION_RE["risk_factors"])]:
+            spans = re.findall(pattern, flat, flags=re.IGNORECASE)
+            n = None
+            if spans:
+                words = [w for w in re.sub(r"[^a-z0-9-]+", " ", " ".join(spans).lower()).split(" ") if w]
+                n = len([w for w in words if w not in stop])
+            acc[(r["report_type"], r["target_3"], name)].append(n)
+    got = {(r["report_type"], r["target_3"], r["section"]): r for r in runs.section_lengths_by_label(spark, folder).collect()}
+    assert set(got) == set(acc)
+    for k, vals in acc.items():
+        present = [v for v in vals if v is not None]
+        r = got[k]
+        assert (r["n_reports"], r["n_with_section"]) == (len(vals), len(present))
+        if present:
+            assert abs(r["mean_tokens"] - sum(present) / len(present)) < 1e-9
+            assert (r["min_tokens"], r["max_tokens"]) == (min(present), max(present))
