@@ -29,11 +29,9 @@ def read_filing_tree(spark: SparkSession, root: str, suffix: str = ".txt") -> Da
     relative to ``root``.  Note that Spark's file sources skip names starting
     with ``_`` or ``.``.
     """
+    # The options go through text()'s keywords: it resets any option it has a keyword for.
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{suffix}")
-        .text(root)
+        spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
         .select(
             F.col("_metadata.file_path").alias("full_path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
