@@ -39,6 +39,7 @@ def read_filing_tree(spark: SparkSession, root: str, suffix: str = ".txt") -> Da
         )
     )
     prefix = root.rstrip("/") + "/"
-    rel = F.url_decode(F.regexp_replace("full_path", "^(file:)?/*", "/"))
+    # File paths come percent-encoded; a literal "+" must not decode to a space.
+    rel = F.url_decode(F.regexp_replace(F.regexp_replace("full_path", "^(file:)?/*", "/"), "[+]", "%2B"))
     rel = F.when(rel.startswith(prefix), F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)
     return raw.select(rel.alias("path"), "modified_at", "content")
