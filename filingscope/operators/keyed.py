@@ -28,19 +28,20 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str], o
     """Rows of ``batch`` to append to ``target`` so that no stored key is ever updated.
 
     Within the batch the first row per key by ``order`` wins.  Rows with a NULL key
-    column never conflict and pass through as they are.  Appending the result and
-    running again with the same batch yields nothing.
+    column never conflict and pass through as they are: each gets a group of
+    its own, and an equi-join never matches a NULL key, so one pass over the
+    batch handles both kinds.  Appending the result and running again with the
+    same batch yields nothing.
     """
     keys = list(keys)
     has_null_key = None
     for k in keys:
         cond = F.col(k).isNull()
         has_null_key = cond if has_null_key is None else (has_null_key | cond)
-    keyed = batch.where(~has_null_key)
-    unkeyed = batch.where(has_null_key)
-    candidates = first_per_key(keyed, keys, order)
-    new_rows = candidates.join(target.select(*keys).where(~has_null_key), on=keys, how="left_anti")
-    return new_rows.unionByName(unkeyed.select(*new_rows.columns))
+    solo = batch.withColumn("_solo", F.when(has_null_key, F.monotonically_increasing_id()))
+    candidates = first_per_key(solo, keys + ["_solo"], order)
+    new_rows = candidates.join(target.select(*keys), on=keys, how="left_anti")
+    return new_rows.select(*batch.columns)
 
 
 def validate_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
