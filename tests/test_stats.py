@@ -135,3 +135,24 @@ def test_approx_quantiles_rank_error(spark):
     for r in profile.approx_quantiles(df, "g", "v", [0.01, 0.5, 0.99]).collect():
         target = math.ceil(r["p"] * 1000)
         assert abs(r["value"] - target) <= 10 and r["n"] == 1000
+
+
+def test_describe_dates_midday_quartiles_and_rounding(spark):
+    import datetime as dt
+
+    days = [dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 4), dt.date(2020, 1, 5)]
+    df = spark.createDataFrame([("10-K", d) for d in days], "report_type string, publication_date date")
+    r = profile.describe_dates(df, ["report_type"], "publication_date").first()
+    utc = dt.timezone.utc
+
+    def as_utc(ts):
+        return ts.replace(tzinfo=utc) if ts.tzinfo is None else ts.astimezone(utc)
+
+    start = dt.datetime(2020, 1, 1, tzinfo=utc)
+    assert r["n"] == 4
+    assert as_utc(r["min"]) == start and as_utc(r["max"]) == start + dt.timedelta(days=4)
+    # Quartile positions 0.75, 1.5, 2.25 between the ordered days.
+    assert as_utc(r["q25"]) == start + dt.timedelta(hours=18)
+    assert as_utc(r["q50"]) == start + dt.timedelta(days=2)
+    assert as_utc(r["q75"]) == start + dt.timedelta(days=3, hours=6)
+    assert as_utc(r["mean"]) == start + dt.timedelta(days=2)
