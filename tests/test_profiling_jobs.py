@@ -140,3 +140,13 @@ def test_tfidf_long_form(spark, folder):
         by_doc.setdefault((r["ticker"], r["publication_date"], r["report_date"]), []).append(r["weight"])
     for weights in by_doc.values():
         assert abs(math.sqrt(sum(w * w for w in weights)) - 1.0) < 1e-9
+
+
+def test_approx_quantiles_rank_bound(spark, folder, tokens):
+    for r in runs.approx_length_quantiles(spark, folder).collect():
+        v = np.sort(tokens[tokens.report_type == r["report_type"]].full_content_length.to_numpy())
+        n = len(v)
+        assert r["n"] == n
+        target = math.ceil(r["p"] * n)
+        ranks = [i + 1 for i, x in enumerate(v) if x == r["value"]]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
