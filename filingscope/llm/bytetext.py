@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _powers: dict[str, np.ndarray] = {}
 
@@ -84,3 +84,23 @@ def map_slices(df: DataFrame, column: str, schema: str, function: Callable[[pa.R
                     yield out
 
     return df.mapInArrow(run, schema)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole groups from a stream sorted by ``key``, of about ``rows`` rows or one group each."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        changes = np.flatnonzero(np.diff(table.column(key).to_numpy())) + 1
+        if len(changes):
+            yield from _one(table.slice(0, changes[-1]))
+            held = table.slice(changes[-1]).to_batches()
+    if held:
+        yield from _one(pa.Table.from_batches(held))
+
+
+def _one(table: pa.Table) -> list[pa.RecordBatch]:
+    return table.combine_chunks().to_batches()

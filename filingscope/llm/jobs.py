@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingscope.llm import mixing, packing, quality_rules, repeated_passages, shingle_join
+from filingscope.llm import language_id, main_text, mixing, packing, quality_rules, quality_score, repeated_passages, shingle_join, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,31 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     stats = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *(f"stats.{c}" for c in stats), "base_failed", "kept")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from three quarters of those with a known one."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = language_id.identify_languages(documents, ~held_out, vocabulary)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labels of four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality_score.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    found = main_text.extract_main_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth embedding among all others."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)

@@ -83,7 +83,8 @@ def with_statistics(documents: DataFrame) -> DataFrame:
     return found.withColumn("stats", F.struct("stats.*", "n_symbols", "n_dup_lines")).select(*(documents[c] for c in documents.columns if c != "stats"), "stats")
 
 
-def _features() -> dict[str, Column]:
+def statistic_columns() -> dict[str, Column]:
+    """Rates and counts from ``stats`` under the names in ``FEATURES``."""
     words, chars = (F.greatest(F.col(f"stats.{c}"), F.lit(1)) for c in ("n_words", "word_chars"))
     columns = (F.col("stats.n_words"), chars / words, 100 * F.col("stats.n_symbols") / chars, F.col("stats.n_dup_lines"), 100 * F.col("stats.n_repeat_words") / words, 100 * F.col("stats.n_distinct") / words)
     return {name: column.cast("double") for name, column in zip(FEATURES, columns)}
@@ -171,7 +172,7 @@ def fitted_rules(documents: DataFrame, labels: DataFrame, most_labels: int = 20_
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     known = with_statistics(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(3)) == 0
-    return learn_rules(saved(known.where(~base_failed()).select("bad", held.alias("held"), *(c.alias(n) for n, c in _features().items())), "rule-sample"))
+    return learn_rules(saved(known.where(~base_failed()).select("bad", held.alias("held"), *(c.alias(n) for n, c in statistic_columns().items())), "rule-sample"))
 
 
 def verdict(rules: list[list[Test]]) -> Column:
@@ -190,7 +191,7 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     result names and of the features are replaced.
     """
     documents = documents.drop("stats", "base_failed", "kept", *FEATURES)
-    judged = with_statistics(documents).withColumns(_features())
+    judged = with_statistics(documents).withColumns(statistic_columns())
     return judged.select(*documents.columns, "stats", base_failed().alias("base_failed"), verdict(fitted_rules(documents, labels)).alias("kept"))
 
 

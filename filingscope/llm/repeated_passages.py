@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix
+from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix, whole_groups
 from filingscope.llm.components import saved
 
 #: Bytes at a suffix's start that decide whether it is sampled, and by which it is sorted.
-_HEAD = 40
+_HEAD = 32
 #: Surroundings of one suffix start compared together in a task; larger groups are compared by a shuffle.
-_GROUP = 8_192
+_GROUP = 4_096
 _PLACE = "text_id long, pos int, gram long, context long"
 
 
@@ -82,26 +82,23 @@ class SuffixLevels:
 
     def add(self, suffixes: DataFrame) -> None:
         """Index one batch, merging it with all levels that have become as large."""
-        batches, table = 1, suffixes.groupBy("gram").agg(F.count("*").alias("n"))
+        batches = 1
         while self.levels and self.levels[-1][0] == batches:
-            table = table.union(self.levels.pop()[1])
+            suffixes = suffixes.union(self.levels.pop()[1])
             batches *= 2
-        if batches > 1:
-            table = table.groupBy("gram").agg(F.sum("n").alias("n"))
-        self.levels.append((batches, saved(table.sortWithinPartitions("gram"), "suffix-level")))
+        self.levels.append((batches, saved(suffixes.repartition("gram").sortWithinPartitions("gram"), "suffix-level")))
 
-    def repeated(self) -> DataFrame:
-        """Suffix starts that occur more than once over all levels."""
-        tables = [table for _, table in self.levels]
-        if len(tables) > 1:
-            tables = [reduce(DataFrame.union, tables).groupBy("gram").agg(F.sum("n").alias("n"))]
-        return tables[0].where("n > 1").select("gram")
+    def scan(self, suffixes: DataFrame) -> DataFrame:
+        """Merge a new batch with all levels; the suffixes of either whose start occurs more than once."""
+        merged = reduce(DataFrame.union, (table for _, table in self.levels), suffixes)
+        return merged.repartition("gram").withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1").drop("n")
 
 
-def _surroundings(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
+def _surroundings(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The bytes around each place that a match over it can reach, and how many lie before it."""
     listed = places.groupBy("text_id").agg(F.collect_list(F.struct("pos", "gram", "copies", "rivals")).alias("places"))
-    joined = texts.join(listed, "text_id").dropDuplicates(["text_id"])
+    joined = documents.join(listed, "text_id")  # the columns and key of the last join, so that both share one shuffle
+    joined = joined.dropDuplicates(["text_id"])
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = flat_bytes(part.column("text"))
@@ -147,33 +144,12 @@ def _settled(around: DataFrame, length: int) -> DataFrame:
     """Covered ranges of places whose surroundings are unique as a whole."""
 
     def compare(batches):
-        held: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            grams = table.column("gram").to_numpy()
-            cuts = np.flatnonzero(np.diff(grams)) + 1  # a group is compared when its last row is here
-            if not len(cuts) or len(table) < _GROUP:
-                held = table
-                continue
-            yield from solve(table.slice(0, cuts[-1]))
-            held = table.slice(cuts[-1])
-        if held is not None and len(held):
-            yield from solve(held)
-
-    def solve(table: pa.Table):
-        grams = table.column("gram").to_numpy()
-        starts = [0, *(np.flatnonzero(np.diff(grams)) + 1), len(grams)]
-        begin = 0
-        for end, after in zip(starts[1:], [*starts[2:], None]):
-            if after is None or after - begin > _GROUP:
-                part = table.slice(begin, end - begin).combine_chunks().to_batches()[0]
-                keys = _string_hashes(part, length)
-                _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-                own = part.column("copies").to_numpy() == 1
-                copied = np.unique(keys[~own])
-                again = (counts[inverse].reshape(keys.shape) > 1) | np.isin(keys, copied)
-                yield _covered_runs(part, again & (keys > 0) & own[:, None], length)
-                begin = end
+        for part in whole_groups(batches, "gram", _GROUP):
+            keys = _string_hashes(part, length)
+            _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
+            own = part.column("copies").to_numpy() == 1
+            again = (counts[inverse].reshape(keys.shape) > 1) | np.isin(keys, np.unique(keys[~own]))
+            yield _covered_runs(part, again & (keys > 0) & own[:, None], length)
 
     small = around.where(F.col("rivals") <= _GROUP).repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "text_id long, lo int, hi int")
 
@@ -190,7 +166,7 @@ def _settled(around: DataFrame, length: int) -> DataFrame:
     return small.union(large)
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: int = 4, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: int = 2, whole_characters: bool = False) -> DataFrame:
     """The documents with ``n_bytes, n_removed, n_spans`` and ``kept``, the bytes that remain.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts at
@@ -204,21 +180,20 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: i
     """
     results = ["n_bytes", "n_removed", "n_spans", "kept"]
     documents = documents.drop(*results, "text_id", "lows", "highs").withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
-    texts = documents.select("text_id", "text")
-    suffixes = saved(_suffixes(texts, length), "suffixes")
     index = SuffixLevels()
-    for batch in range(batches):
-        index.add(suffixes.where(F.pmod("text_id", F.lit(batches)) == batch))
+    parts = [_suffixes(documents.select("text_id", "text").where(F.pmod("text_id", F.lit(batches)) == i), length) for i in range(batches)]
+    for part in parts[:-1]:
+        index.add(part)
 
     by_gram, same = Window.partitionBy("gram"), Window.partitionBy("gram", "context")
-    places = suffixes.join(index.repeated(), "gram", "left_semi").groupBy("gram", "context", "text_id", "pos").agg(F.count("*").alias("n"))
+    places = index.scan(parts[-1]).groupBy("gram", "context", "text_id", "pos").agg(F.count("*").alias("n"))
     places = places.withColumn("copies", F.sum("n").over(same)).withColumn("first", F.row_number().over(same.orderBy("text_id", "pos")) == 1)
     unsettled = F.min("copies").over(by_gram) == 1
     places = places.withColumn("rivals", F.when(unsettled, F.sum(F.col("first").cast("long")).over(by_gram)))
     places = saved(places.where("copies > 1 or rivals > 1").select("text_id", "pos", "gram", "copies", "rivals", "first"), "suffix-places")
 
     whole = places.where("copies > 1").select("text_id", (F.col("pos") - (length - _HEAD)).alias("lo"), (F.col("pos") + length).alias("hi"))
-    partly = _settled(_surroundings(texts, places.where("first and rivals > 1"), length), length)
+    partly = _settled(_surroundings(documents, places.where("first and rivals > 1"), length), length)
     ranges = whole.union(partly).groupBy("text_id").agg(F.collect_list(F.struct("lo", "hi")).alias("x"))
     ranges = ranges.select("text_id", F.col("x.lo").alias("lows"), F.col("x.hi").alias("highs"))
 

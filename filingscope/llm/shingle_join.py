@@ -7,12 +7,13 @@ overlap counted there bounds the whole one.  The remaining candidates have
 their overlap counted fragment by fragment, and the parts are summed per pair.
 
 Documents with equal shingle sets are one node, so copies never multiply pairs.
-Links are checked in two rounds.  First each node meets its best partner; then
-only pairs between different components remain to be checked.
+The candidate pairs tie nodes into clusters.  Each cluster's sets are sent once and
+compared within a task, in blocks where there are many, so pairs are never rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix, row_slices
+from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix, row_slices, whole_groups
 from filingscope.llm.components import connected_components, saved
 
 #: Shingles counted together in one task before the repeated ones are reported.
@@ -28,7 +29,9 @@ _BLOCK_SHINGLES = 4_000_000
 #: A shingle in more documents than this is common; so is one in more than a ten-thousandth of all.
 _COMMON_DOCS = 32
 #: Parts of the shingle order whose overlaps are counted separately.
-_FRAGMENTS = 8
+_FRAGMENTS = 4
+#: Documents of a cluster in one block.  A task compares two blocks.
+_BLOCK_DOCS = 500
 _WORD_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
 
@@ -133,26 +136,82 @@ def _postings(texts: DataFrame, common: np.ndarray, words: int, percent: int) ->
 
 
 def _fragments(texts: DataFrame, words: int) -> DataFrame:
-    """Shingle sets cut at fixed places of the hash order, one row per node and fragment."""
+    """Shingle sets cut at fixed places of the hash order, one row per node and fragment.
+
+    Within a fragment 32 further bits tell shingles apart: two documents of a
+    thousand words have one pair in 17,000 that does so by chance.
+    """
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         rows, hashes = shingle_sets(part.column("text"), words)
         _, ids = _set_ids(rows, hashes, part.num_rows)
-        piece = rows * _FRAGMENTS + (hashes >> np.uint64(61)).astype(np.int64)
+        piece = rows * _FRAGMENTS + (hashes >> np.uint64(62)).astype(np.int64)
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
-        lists = pa.ListArray.from_arrays(pa.array([*starts, len(piece)], pa.int32()), pa.array(hashes.view(np.int64)))
+        lists = pa.ListArray.from_arrays(pa.array([*starts, len(piece)], pa.int32()), pa.array((hashes >> np.uint64(30)).astype(np.uint32).view(np.int32)))
         return pa.RecordBatch.from_arrays([pa.array(ids[rows[starts]]), pa.array(piece[starts] % _FRAGMENTS, pa.int32()), lists], ["node", "fragment", "grams"])
 
-    return map_slices(texts, "text", "node long, fragment int, grams array<long>", cut)
+    return map_slices(texts, "text", "node long, fragment int, grams array<int>", cut)
+
+
+def _links_within(part: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """``a, b`` for each node and the least node that it reaches over similar ones of its group."""
+    groups, nodes, sizes, fragments = (part.column(c).to_numpy() for c in ("group", "node", "size", "fragment"))
+    lists = part.column("grams")
+    lengths, grams = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
+    found = []
+    for begin, end in zip(cuts, cuts[1:]):
+        members, first, member = np.unique(nodes[begin:end], return_index=True, return_inverse=True)
+        if len(members) < 2:
+            continue
+        size = sizes[begin:end][first].astype(np.int64)
+        owner, gram = np.repeat(member, lengths[begin:end]), grams[offsets[begin] : offsets[end]]
+        fragment = np.repeat(fragments[begin:end], lengths[begin:end])
+        shared = np.zeros((len(members), len(members)), np.int64)
+        for k in range(_FRAGMENTS):
+            inside = fragment == k
+            _, column, count = np.unique(gram[inside], return_inverse=True, return_counts=True)
+            rank = np.cumsum(count > 1) - 1
+            repeated = count[column] > 1
+            column, row = rank[column[repeated]], owner[inside][repeated]
+            for start in range(0, int(rank[-1]) + 1 if len(rank) else 0, 4096):
+                here = (column >= start) & (column < start + 4096)
+                present = np.zeros((len(members), 4096 if rank[-1] - start >= 4096 else int(rank[-1]) - start + 1), np.float32)
+                present[row[here], column[here] - start] = 1
+                shared += (present @ present.T).astype(np.int64)
+        similar = shared * (100 + percent) >= (size[:, None] + size) * percent
+        np.fill_diagonal(similar, True)
+        label, before = np.arange(len(members)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(similar, label, len(members)).min(axis=1)
+        tied = np.flatnonzero(label != np.arange(len(members)))
+        found.append((members[tied], members[label[tied]]))
+    ends = [np.concatenate([x[i] for x in found] or [np.empty(0, np.int64)]) for i in (0, 1)]
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in ends], ["a", "b"])
+
+
+def _links(clusters: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Links that join all similar nodes of each cluster (``node, size, component``).
+
+    Similar sets differ little in size, so a node meets those of its own size
+    class and the next only.
+    """
+    level = F.floor(F.ln("size") / math.log(100 / percent) + 1e-9)
+    placed = clusters.withColumn("level", F.explode(F.array(level, level + 1)))
+    counts = placed.groupBy("component", "level").agg(F.count("*").alias("members")).where("members > 1")
+    placed = placed.join(counts, ["component", "level"]).withColumn("blocks", F.ceil(F.col("members") / _BLOCK_DOCS).cast("int"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block))
+    placed = placed.withColumn("own", block).withColumn("other", F.explode(others))
+    group = F.xxhash64("component", "level", F.least("own", "other"), F.greatest("own", "other"))
+    sets = placed.select(group.alias("group"), "node", "size").join(fragments, "node").repartition("group").sortWithinPartitions("group")
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches, "group", 4 * _BLOCK_DOCS):
+            yield _links_within(part, percent)
 
-def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, with sizes) whose overlap, summed over the fragments, reaches the threshold."""
-    left = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    parts = pairs.join(left, "a").join(right, ["b", "fragment"])
-    shared = parts.groupBy("a", "b", "size_a", "size_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared"))
-    return shared.where(F.col("shared") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
+    return sets.mapInArrow(compare, "a long, b long")
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -194,36 +253,14 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     reachable = (F.col("front") + F.coalesce("more", F.lit(0)) + behind) * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
     pairs = saved(counted.where(reachable).drop("more"), "shingle-pairs")
 
-    # shingles with very many documents: each document meets one of them first
-    centre = F.min(F.struct(F.xxhash64("node"), "node", "size")).over(by_gram)
-    stars = many.select("node", "size", centre.alias("c")).where("node <> c.node")
-    stars = stars.select(F.col("node").alias("a"), F.col("c.node").alias("b"), F.col("size").alias("size_a"), F.col("c.size").alias("size_b")).where(long_enough)
-    stars = stars.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("front"))
-
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(many.select("node")).distinct()
-    wanted = rows.where("n_shingles > 0").groupBy(F.col("set_id").alias("node")).agg(F.min("text_id").alias("text_id")).join(nodes, "node", "left_semi")
-    needed = texts.select("text_id", "text").join(wanted.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"])
-    fragments = saved(_fragments(needed, words), "shingle-fragments")
-
-    ends = ["a", "b", "size_a", "size_b"]
-    both = pairs.union(pairs.select("b", "a", "size_b", "size_a", "front")).union(stars)
-    best = both.groupBy("a").agg(F.max(F.struct("front", "b", "size_a", "size_b")).alias("x")).select("a", "x.b", "x.size_a", "x.size_b")
-    links = saved(_similar(best.select(*ends), fragments, percent), "shingle-links")
-    groups = saved(connected_components(links), "shingle-groups")
-
-    def apart(open_pairs: DataFrame) -> DataFrame:
-        """Pairs whose ends are not in one component yet."""
-        side = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}"))
-        joined = open_pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-        return joined.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select(*ends)
-
-    placed = many.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.withColumn("mixed", F.min("component").over(by_gram) != F.max("component").over(by_gram)).where("mixed")
-    one, two = (split.select("gram", F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("component").alias(f"in_{x}")) for x in "ab")
-    crossing = one.join(two, "gram").where("a < b and in_a <> in_b").where(long_enough).select(*ends).distinct()
-    rest = apart(pairs.select(*ends)).union(crossing).distinct()
-    links = links.union(_similar(rest, fragments, percent))
-    groups = saved(connected_components(links), "shingle-groups")
+    # a shingle with very many documents ties each of them to one
+    centre = F.min("node").over(by_gram)
+    edges = pairs.select("a", "b").union(many.select(F.col("node").alias("a"), centre.alias("b"))).distinct()
+    sizes = rows.where("n_shingles > 0").groupBy(F.col("set_id").alias("node")).agg(F.min("text_id").alias("text_id"), F.first("n_shingles").alias("size"))
+    clusters = saved(connected_components(edges).join(sizes, "node"), "shingle-clusters")
+    needed = texts.select("text_id", "text").join(clusters.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"])
+    fragments = _fragments(needed, words)
+    groups = connected_components(saved(_links(clusters.drop("text_id"), fragments, percent), "shingle-links"))
 
     sets = rows.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
     root = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
