@@ -91,16 +91,21 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(b.num_rows for b in held) < rows:
-            continue
-        table = pa.Table.from_batches(held)
-        changes = np.flatnonzero(np.diff(table.column(key).to_numpy())) + 1
-        if len(changes):
-            yield from _one(table.slice(0, changes[-1]))
-            held = table.slice(changes[-1]).to_batches()
+        if sum(b.num_rows for b in held) >= rows:
+            table = pa.Table.from_batches(held)
+            changes = np.flatnonzero(np.diff(table.column(key).to_numpy())) + 1
+            if len(changes):
+                yield from _cut(table.slice(0, changes[-1]), changes, rows)
+                held = table.slice(changes[-1]).combine_chunks().to_batches()
     if held:
-        yield from _one(pa.Table.from_batches(held))
+        table = pa.Table.from_batches(held)
+        yield from _cut(table, np.append(np.flatnonzero(np.diff(table.column(key).to_numpy())) + 1, len(table)), rows)
 
 
-def _one(table: pa.Table) -> list[pa.RecordBatch]:
-    return table.combine_chunks().to_batches()
+def _cut(table: pa.Table, ends: np.ndarray, rows: int) -> Iterator[pa.RecordBatch]:
+    """The table in parts that end at the last of ``ends`` within ``rows`` rows, or at the next one."""
+    begin = 0
+    while begin < len(table):
+        last = max(np.searchsorted(ends, begin + rows, "right") - 1, np.searchsorted(ends, begin, "right"))
+        yield from table.slice(begin, ends[last] - begin).combine_chunks().to_batches()
+        begin = int(ends[last])

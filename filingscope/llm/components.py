@@ -1,8 +1,8 @@
-"""Connected components of a link table, computed with joins only."""
+"""Connected components, saved intermediate tables and membership filters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.session import work_folder
@@ -40,3 +40,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots).union(lone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def maybe_in(ids: DataFrame, column: str, most_words: int = 1 << 18) -> Column:
+    """False only where ``column`` is surely not among ``ids``, a table of that one long column.
+
+    A bit table of 16 bits for each id, ``64 * most_words`` bits at most, is sent
+    to all tasks.  Beyond a few million ids it lets more rows pass, never fewer.
+    Filter with it before a join that would shuffle wide rows.
+    """
+    words = max(1, min(most_words, ids.count() // 4))
+    bit = F.pmod(F.xxhash64(column), F.lit(words * 64))
+    word = F.floor(bit / 64)
+    set_bits = ids.select(word.alias("id"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")).alias("bits")).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    dense = ids.sparkSession.range(words).join(set_bits, "id", "left").select("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    table = dense.agg(F.sort_array(F.collect_list(F.struct("id", "bits"))).alias("all")).select(F.col("all.bits").alias("all"))
+    return F.getbit(F.get(table.scalar(), word.cast("int")), (bit % 64).cast("int")) == 1

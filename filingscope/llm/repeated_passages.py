@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix, whole_groups
-from filingscope.llm.components import saved
+from filingscope.llm.components import maybe_in, saved
 
 #: Bytes at a suffix's start that decide whether it is sampled, and by which it is sorted.
 _HEAD = 32
 #: Surroundings of one suffix start compared together in a task; larger groups are compared by a shuffle.
-_GROUP = 4_096
+_GROUP = 2_048
 _PLACE = "text_id long, pos int, gram long, context long"
 
 
@@ -97,8 +97,8 @@ class SuffixLevels:
 def _surroundings(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The bytes around each place that a match over it can reach, and how many lie before it."""
     listed = places.groupBy("text_id").agg(F.collect_list(F.struct("pos", "gram", "copies", "rivals")).alias("places"))
-    joined = documents.join(listed, "text_id")  # the columns and key of the last join, so that both share one shuffle
-    joined = joined.dropDuplicates(["text_id"])
+    documents = documents.where(maybe_in(places.select("text_id").distinct(), "text_id"))
+    joined = documents.join(listed, "text_id").dropDuplicates(["text_id"])
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = flat_bytes(part.column("text"))
@@ -180,6 +180,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: i
     """
     results = ["n_bytes", "n_removed", "n_spans", "kept"]
     documents = documents.drop(*results, "text_id", "lows", "highs").withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    names = [c for c in documents.columns if c != "text_id"]
     index = SuffixLevels()
     parts = [_suffixes(documents.select("text_id", "text").where(F.pmod("text_id", F.lit(batches)) == i), length) for i in range(batches)]
     for part in parts[:-1]:
@@ -193,11 +194,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: i
     places = saved(places.where("copies > 1 or rivals > 1").select("text_id", "pos", "gram", "copies", "rivals", "first"), "suffix-places")
 
     whole = places.where("copies > 1").select("text_id", (F.col("pos") - (length - _HEAD)).alias("lo"), (F.col("pos") + length).alias("hi"))
-    partly = _settled(_surroundings(documents, places.where("first and rivals > 1"), length), length)
+    partly = _settled(_surroundings(documents.select("text_id", "text"), places.where("first and rivals > 1"), length), length)
     ranges = whole.union(partly).groupBy("text_id").agg(F.collect_list(F.struct("lo", "hi")).alias("x"))
-    ranges = ranges.select("text_id", F.col("x.lo").alias("lows"), F.col("x.hi").alias("highs"))
-
-    names = [c for c in documents.columns if c != "text_id"]
+    ranges = saved(ranges.select("text_id", F.col("x.lo").alias("lows"), F.col("x.hi").alias("highs")), "repeated-ranges")
+    touched = maybe_in(ranges.select("text_id"), "text_id")
+    none = F.array().cast("array<int>")
+    found = documents.where(touched).join(ranges, "text_id", "left").union(documents.where(~touched).select("text_id", *names, none.alias("lows"), none.alias("highs")))
 
     def drop(part: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = flat_bytes(part.column("text"))
@@ -223,7 +225,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: i
     schema = documents.select(*names).schema
     for name in results[:3]:
         schema = schema.add(name, "long")
-    return map_slices(documents.join(ranges, "text_id", "left"), "text", schema.add("kept", "binary"), drop)
+    return map_slices(found, "text", schema.add("kept", "binary"), drop)
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix, row_slices, whole_groups
-from filingscope.llm.components import connected_components, saved
+from filingscope.llm.components import connected_components, maybe_in, saved
 
 #: Shingles counted together in one task before the repeated ones are reported.
 _BLOCK_SHINGLES = 4_000_000
@@ -258,8 +258,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     edges = pairs.select("a", "b").union(many.select(F.col("node").alias("a"), centre.alias("b"))).distinct()
     sizes = rows.where("n_shingles > 0").groupBy(F.col("set_id").alias("node")).agg(F.min("text_id").alias("text_id"), F.first("n_shingles").alias("size"))
     clusters = saved(connected_components(edges).join(sizes, "node"), "shingle-clusters")
-    needed = texts.select("text_id", "text").join(clusters.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"])
-    fragments = _fragments(needed, words)
+    needed = texts.select("text_id", "text").where(maybe_in(clusters.select("text_id"), "text_id"))
+    fragments = _fragments(needed, words).repartition("node").dropDuplicates(["node", "fragment"])
     groups = connected_components(saved(_links(clusters.drop("text_id"), fragments, percent), "shingle-links"))
 
     sets = rows.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
