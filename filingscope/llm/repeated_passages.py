@@ -25,8 +25,10 @@ from filingscope.llm.components import maybe_in, saved
 
 #: Bytes at a suffix's start that decide whether it is sampled, and by which it is sorted.
 _HEAD = 32
-#: Surroundings of one suffix start compared together in a task; larger groups are compared by a shuffle.
+#: Surroundings compared together in a task.
 _GROUP = 2_048
+#: Surroundings of one suffix start from which they are compared by a shuffle instead.
+_LARGE = 16_384
 _PLACE = "text_id long, pos int, gram long, context long"
 
 
@@ -151,7 +153,7 @@ def _settled(around: DataFrame, length: int) -> DataFrame:
             again = (counts[inverse].reshape(keys.shape) > 1) | np.isin(keys, np.unique(keys[~own]))
             yield _covered_runs(part, again & (keys > 0) & own[:, None], length)
 
-    small = around.where(F.col("rivals") <= _GROUP).repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "text_id long, lo int, hi int")
+    small = around.where(F.col("rivals") <= _LARGE).repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "text_id long, lo int, hi int")
 
     def spell(part: pa.RecordBatch) -> pa.RecordBatch:
         keys = _string_hashes(part, length)
@@ -160,7 +162,7 @@ def _settled(around: DataFrame, length: int) -> DataFrame:
         columns = [part.column("text_id").take(pa.array(row)), pa.array(lo, pa.int32()), part.column("copies").take(pa.array(row)), pa.array(keys[row, shift].view(np.int64))]
         return pa.RecordBatch.from_arrays(columns, ["text_id", "lo", "copies", "key"])
 
-    strings = map_slices(around.where(F.col("rivals") > _GROUP), "around", "text_id long, lo int, copies long, key long", spell)
+    strings = map_slices(around.where(F.col("rivals") > _LARGE), "around", "text_id long, lo int, copies long, key long", spell)
     often = strings.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key")
     large = strings.where("copies = 1").join(often, "key", "left_semi").select("text_id", "lo", (F.col("lo") + length).alias("hi"))
     return small.union(large)
@@ -194,7 +196,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: i
     places = saved(places.where("copies > 1 or rivals > 1").select("text_id", "pos", "gram", "copies", "rivals", "first"), "suffix-places")
 
     whole = places.where("copies > 1").select("text_id", (F.col("pos") - (length - _HEAD)).alias("lo"), (F.col("pos") + length).alias("hi"))
-    partly = _settled(_surroundings(documents.select("text_id", "text"), places.where("first and rivals > 1"), length), length)
+    around = _surroundings(documents.select("text_id", "text"), places.where("first and rivals > 1"), length)
+    partly = _settled(saved(around, "suffix-surroundings"), length)
     ranges = whole.union(partly).groupBy("text_id").agg(F.collect_list(F.struct("lo", "hi")).alias("x"))
     ranges = saved(ranges.select("text_id", F.col("x.lo").alias("lows"), F.col("x.hi").alias("highs")), "repeated-ranges")
     touched = maybe_in(ranges.select("text_id"), "text_id")
