@@ -127,7 +127,15 @@ def model_words(col: Column) -> Column:
 
 
 def word_ngrams(words: Column, n_lo: int, n_hi: int) -> Column:
-    """All n-grams for n from ``n_lo`` to ``n_hi``: shorter ones first, each in text order."""
+    """All n-grams for n from ``n_lo`` to ``n_hi``: shorter ones first, each in text order.
+
+    The words are bound to a variable first, so that they are computed once per
+    text and not once per n-gram.
+    """
+    return F.get(F.transform(F.array(words), lambda bound: _ngrams(bound, n_lo, n_hi)), F.lit(0))
+
+
+def _ngrams(words: Column, n_lo: int, n_hi: int) -> Column:
     def grams_of(n: int) -> Column:
         starts = F.sequence(F.lit(1), F.size(words) - n + 1)
         grams = F.transform(starts, lambda i: F.array_join(F.slice(words, i, F.lit(n)), " "))

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-ROWS_PER_PARTITION = 50_000
-
-
 def fit_logistic(
     train: DataFrame,
     features: str,
@@ -23,20 +18,21 @@ def fit_logistic(
     max_iter: int = 1000,
     fit_intercept: bool = True,
     tol: float = 1e-10,
+    partitions: int | None = None,
 ) -> LogisticRegressionModel:
     """Binary logistic regression minimising ``penalty(w) + C * sum(log loss)`` on raw features.
 
     MLlib minimises ``mean(log loss) + regParam * penalty``; dividing the target
     objective by ``C * n`` gives ``regParam = 1 / (C * n)``.  Standardisation is
     off so the penalty applies to the raw coefficients, and the intercept is not
-    penalised (add a constant feature with ``fit_intercept=False`` to penalise it).
+    penalised (see ``fit_logistic_penalising_intercept``).
+
+    Every iteration is a pass over the training rows.  ``partitions`` merges
+    them into fewer tasks, which is faster where they are few.
     """
     n = train.count()
-    # Size the partitions by rows: every iteration is a distributed pass, and a
-    # handful of rows spread over many tasks only adds scheduling per iteration.
-    parts = max(1, min(train.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_PARTITION)))
-    if parts < train.rdd.getNumPartitions():
-        train = train.coalesce(parts)
+    if partitions:
+        train = train.coalesce(partitions)
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
@@ -51,6 +47,19 @@ def fit_logistic(
     return lr.fit(train)
 
 
+def fit_logistic_penalising_intercept(train: DataFrame, features: str, label: str, C: float = 1.0, penalty: str = "l1", max_iter: int = 3000, partitions: int | None = None) -> LogisticRegressionModel:
+    """Logistic regression whose intercept is penalised as the weight of a constant feature 1.
+
+    ``features`` is an array column; the model's last coefficient is the
+    intercept.  MLlib gives a constant column the weight 0.  Each row therefore
+    also counts mirrored, with all features negated and the label flipped: the
+    loss is the same, but the column varies.  Half of ``C`` makes up for that.
+    """
+    rows = train.select(F.concat(features, F.array(F.lit(1.0))).alias("x"), F.col(label).cast("double").alias("y"))
+    both = rows.union(rows.select(F.transform("x", lambda v: -v), 1 - F.col("y"))).select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
+    return fit_logistic(both.cache(), "features", "label", C=C / 2, penalty=penalty, max_iter=max_iter, fit_intercept=False, partitions=partitions)
+
+
 def margins(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
     """Rows with ``margin`` (w.x + b) and ``prediction`` (1 when the margin is positive)."""
     scored = model.transform(df)

@@ -8,7 +8,7 @@ training and the test rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from filingscope.functions.labels import REPORT_KEY
 from filingscope.functions.text import slice_text
 from filingscope.operators import features as feat
-from filingscope.operators.embeddings import HashedTokenEncoder, embed_text
-from filingscope.operators.models import classification_report, fit_logistic, margins
+from filingscope.operators.embeddings import PieceEncoder, embed_text
+from filingscope.operators.models import classification_report, fit_logistic, fit_logistic_penalising_intercept, margins
 from filingscope.operators.ranking import hash_split
 
 
@@ -33,7 +33,8 @@ class Experiment:
     C: float = 1.0
     max_iter: int = 1000
     intercept_penalised: bool = False
-    encoder: dict = field(default_factory=dict)
+    encoder: str = ""
+    max_pieces: int | None = None
 
 
 # The nine configurations: window of MDA characters, label, features, model.
@@ -44,11 +45,11 @@ EXPERIMENTS: dict[str, Experiment] = {
     "tfidf_unigram": Experiment((500, 3500), "target_3", "tfidf", (1, 1)),
     "tfidf_bigram": Experiment((60500, 66500), "target_3", "tfidf", (1, 2)),
     "tfidf_trigram": Experiment((500, 4500), "target_3", "tfidf", (1, 3)),
-    "encoder_embedding": Experiment((42080, 47080), "target_10", "embedding", encoder={"dim": 32, "max_tokens": 512, "seed": 11}),
+    "encoder_embedding": Experiment((42080, 47080), "target_10", "embedding", encoder="general"),
     "decoder_embedding": Experiment((7500, 10500), "target_1", "embedding", penalty="l1", C=3.0, max_iter=3000,
-                                    intercept_penalised=True, encoder={"dim": 32, "max_tokens": 1024, "seed": 23}),
+                                    intercept_penalised=True, encoder="decoder"),
     "finance_encoder_embedding": Experiment((46000, 51000), "target_10", "embedding", max_iter=3000,
-                                            encoder={"dim": 32, "max_tokens": 512, "seed": 37}),
+                                            encoder="finance", max_pieces=512),
 }
 
 # Character windows of the 10-K management discussion used by the experiments.
@@ -77,11 +78,11 @@ def drop_incomplete(mda: DataFrame) -> DataFrame:
     return mda.where(cond)
 
 
-def windowed(mda_complete: DataFrame, window: tuple[int, int]) -> DataFrame:
-    """10-K rows with the MDA cut to a character window; empty slices dropped."""
+def windowed(mda_complete: DataFrame, window: tuple[int, int], keep_empty: bool = False) -> DataFrame:
+    """10-K rows with the MDA cut to a character window, in place of the whole text."""
     rows = mda_complete.where(F.col("report_type") == "10-K")
-    sliced = rows.withColumn("slice", slice_text(F.col("MDA"), *window))
-    return sliced.where(F.col("slice").isNotNull() & (F.length("slice") > 0))
+    sliced = rows.withColumn("slice", slice_text(F.col("MDA"), *window)).drop("MDA")
+    return sliced if keep_empty else sliced.where(F.col("slice").isNotNull() & (F.length("slice") > 0))
 
 
 def split_rows(rows: DataFrame) -> DataFrame:
@@ -110,10 +111,15 @@ def sparse_features(rows: DataFrame, exp: Experiment, stop_words) -> tuple[DataF
     return out, list(cv.vocabulary)
 
 
-def dense_features(rows: DataFrame, exp: Experiment) -> DataFrame:
+def encoder_factory(weights: DataFrame, exp: Experiment) -> partial:
+    """Builder of the experiment's encoder from the stored weights, a table of fixed size."""
+    rows = weights.where(F.col("model") == exp.encoder).select("piece", "vector").orderBy("piece").collect()
+    return partial(PieceEncoder, {piece: list(vector) for piece, vector in rows}, exp.max_pieces)
+
+
+def dense_features(rows: DataFrame, exp: Experiment, weights: DataFrame) -> DataFrame:
     """Mean-pooled encoder vectors, with a constant 1 appended when the intercept is penalised."""
-    factory = partial(HashedTokenEncoder, **exp.encoder)
-    emb = embed_text(rows, "slice", factory, batch_size=80, cache_key=tuple(sorted(exp.encoder.items())))
+    emb = embed_text(rows, "slice", encoder_factory(weights, exp), batch_size=80)
     vec = F.col("embedding")
     if exp.intercept_penalised:
         vec = F.concat(vec, F.array(F.lit(1.0)))
@@ -124,23 +130,23 @@ def empty_report(spark) -> DataFrame:
     return spark.createDataFrame([], "split string, row_name string, precision double, recall double, f1 double, support bigint")
 
 
-def run_experiment(mda_complete: DataFrame, exp: Experiment, stop_words) -> DataFrame:
+def run_experiment(mda_complete: DataFrame, exp: Experiment, stop_words, weights: DataFrame | None = None) -> DataFrame:
     """Train on the training rows, then report on train and test predictions.
 
     With no training row there is nothing to fit and the report is empty.
     """
-    rows = split_rows(windowed(mda_complete, exp.window))
+    rows = split_rows(windowed(mda_complete, exp.window, keep_empty=exp.features == "embedding"))
     if exp.features == "embedding":
-        data = dense_features(rows, exp)
+        data = dense_features(rows, exp, weights)
     else:
         data, _ = sparse_features(rows, exp, stop_words)
     data = data.withColumn("label", F.col(exp.label).cast("double")).cache()
     train = data.where(F.col("split") == "train")
     if train.isEmpty():
         return empty_report(mda_complete.sparkSession)
-    model = fit_logistic(
-        train, "features", "label",
-        C=exp.C, penalty=exp.penalty, max_iter=exp.max_iter, fit_intercept=not exp.intercept_penalised,
-    )
+    if exp.intercept_penalised:
+        model = fit_logistic_penalising_intercept(train, "embedding", "label", exp.C, exp.penalty, exp.max_iter, partitions=1)
+    else:
+        model = fit_logistic(train, "features", "label", C=exp.C, penalty=exp.penalty, max_iter=exp.max_iter, partitions=1)
     scored = margins(model, data)
     return classification_report(scored, label=exp.label, prediction="prediction", split="split")

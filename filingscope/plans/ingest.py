@@ -141,7 +141,7 @@ def match_filings(filings: DataFrame, lookup: DataFrame) -> DataFrame:
     # dropped before the shuffle.  The character set is tiny (bounded by the
     # alphabet), so collecting it is safe.
     chars = sorted(
-        r[0] for r in keyed.select(F.explode(F.split(F.col("_w"), "")).alias("c")).distinct().limit(10_000).collect()
+        r[0] for r in keyed.select(F.explode(F.split(F.col("_w"), "")).alias("c")).distinct().collect()
     )
     if chars:
         allowed = "".join("\\" + c if not c.isalnum() else c for c in chars)

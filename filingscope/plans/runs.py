@@ -31,17 +31,17 @@ from filingscope.functions.text import (
 )
 from filingscope.operators import features as feat
 from filingscope.operators import profile, stats, terms
-from filingscope.operators.embeddings import HashedTokenEncoder, embed_text, mean_pool_letters
+from filingscope.operators.embeddings import embed_text, mean_pool_letters
 from filingscope.operators.keyed import union_batches as stack_batches
 from filingscope.operators.models import classification_report as report_metrics
-from filingscope.operators.models import fit_logistic, margins
+from filingscope.operators.models import fit_logistic, fit_logistic_penalising_intercept, margins
 from filingscope.operators.ranking import hash_split, top_k
 from filingscope.operators.words import WordTables, lemma_of, stop_free_tokens
 from filingscope.plans import experiments as exps
 from filingscope.plans import ingest as ing
 from filingscope.plans import panel as pnl
 from filingscope.plans.study import MODEL_FORMS, Study
-from filingscope.session import work_folder
+from filingscope.session import table_folder, work_folder
 from filingscope.sources import csv as csvio
 from filingscope.sources.payloads import COMPANY_COLUMNS, QUOTE_COLUMNS, company_ciks
 from filingscope.sources.payloads import parse_companies as decode_companies
@@ -100,7 +100,7 @@ def pad_cik(spark: SparkSession, source: str) -> DataFrame:
 def ingest_companies(spark: SparkSession, source: str) -> DataFrame:
     """The companies table loaded from overview payloads, with its rejects written aside."""
     s = Study.open(spark, source)
-    store = ing.KeyedStore(spark, work_folder(spark, "companies"), ["ticker"])
+    store = ing.KeyedStore(spark, table_folder(spark, source, "companies"), ["ticker"])
     _, rejects = ing.ingest_companies(s.tables.company_payloads())
     new = s.companies.join(store.current(COMPANY_SCHEMA).select("ticker"), on="ticker", how="left_anti")
     store.append(new, rejects)
@@ -115,7 +115,7 @@ def parse_quotes(spark: SparkSession, source: str) -> DataFrame:
 def ingest_quotes(spark: SparkSession, source: str) -> DataFrame:
     """The quotes table: landed bars merged with payload quotes, unique on ticker and date."""
     s = Study.open(spark, source)
-    store = ing.KeyedStore(spark, work_folder(spark, "quotes"), ing.QUOTE_KEY)
+    store = ing.KeyedStore(spark, table_folder(spark, source, "quotes"), ing.QUOTE_KEY)
     from filingscope.sources.payloads import rejected_quote_payloads
 
     new = s.quotes.join(store.current(QUOTE_SCHEMA).select(*ing.QUOTE_KEY), on=ing.QUOTE_KEY, how="left_anti")
@@ -126,8 +126,10 @@ def ingest_quotes(spark: SparkSession, source: str) -> DataFrame:
 def quote_insert_if_absent(spark: SparkSession, source: str) -> DataFrame:
     """Payload quotes to append to the stored bars: new keys only, first fetch wins."""
     s = Study.open(spark, source)
-    stored = ing.stored_quotes(s.tables.quote_bars())
-    return ing.quotes_to_append(stored, s.payload_quotes)
+    new = ing.quotes_to_append(ing.stored_quotes(s.tables.quote_bars()), s.payload_quotes)
+    store = ing.KeyedStore(spark, table_folder(spark, source, "payload-quotes"), ing.QUOTE_KEY)
+    store.append(new.join(store.current(QUOTE_SCHEMA).select(*ing.QUOTE_KEY), on=ing.QUOTE_KEY, how="left_anti"))
+    return store.current(QUOTE_SCHEMA)
 
 
 def union_batches(spark: SparkSession, source: str) -> DataFrame:
@@ -174,14 +176,16 @@ def parse_header_dates(spark: SparkSession, source: str) -> DataFrame:
 
 def validate_reports(spark: SparkSession, source: str) -> DataFrame:
     """Every (file, company) candidate with its header values and failed rules."""
-    c = Study.open(spark, source).candidates
-    return c.select("path", "ticker", "report_type", "publication_date", "report_date", "reasons", "valid")
+    c = Study.open(spark, source).candidates.select("path", "ticker", "report_type", "publication_date", "report_date", "reasons", "valid")
+    folder = work_folder(spark, "report-candidates")
+    c.write.partitionBy("valid").parquet(folder)  # rejected ones apart, with their reasons
+    return spark.read.schema(c.schema).parquet(folder)
 
 
 def ingest_filings(spark: SparkSession, source: str) -> DataFrame:
     """The reports table loaded from filing files of universe companies."""
     s = Study.open(spark, source)
-    store = ing.KeyedStore(spark, work_folder(spark, "reports"), REPORT_KEY)
+    store = ing.KeyedStore(spark, table_folder(spark, source, "reports"), REPORT_KEY)
     rejects = s.candidates.where(~F.col("valid")).select("path", "ticker", *REPORT_KEY[1:], "reasons")
     new = s.reports.join(store.current(REPORT_SCHEMA).select(*REPORT_KEY), on=REPORT_KEY, how="left_anti")
     store.append(new, rejects)
@@ -189,7 +193,7 @@ def ingest_filings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def filing_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
-    """Filing files ingested as a stream, one landed file per micro-batch, then a restart."""
+    """Filing files ingested as a stream, then a restart."""
     s = Study.open(spark, source)
     work = work_folder(spark, "filing-stream")
     folder, pattern = file_source(spark, s.tables.path("filing_files"))
@@ -336,7 +340,7 @@ def reports_snapshot_csv(spark: SparkSession, source: str) -> DataFrame:
 def read_dataset_csv(spark: SparkSession, source: str) -> DataFrame:
     """The MDA dataset written as an indexed CSV (publication-order position) and read back."""
     s = Study.open(spark, source)
-    positions = pnl.order_by_publication(pnl.drop_unpriced(s.closes)).select(*REPORT_KEY, "row_index")
+    positions = pnl.order_by_publication(s.closes).select(*REPORT_KEY, "row_index")  # numbered before any report is dropped
     rows = s.mda_dataset.join(positions, on=REPORT_KEY, how="inner")
     path = csvio.write_indexed_csv(rows.select("row_index", *s.mda_dataset.columns), work_folder(spark, "dataset-csv"), "row_index")
     fields = [T.StructField("row_index", T.LongType())] + [f for f in s.mda_dataset.schema.fields]
@@ -556,7 +560,9 @@ def length_normality_test(spark: SparkSession, source: str) -> DataFrame:
 def length_rank_test(spark: SparkSession, source: str) -> DataFrame:
     """Mann-Whitney test of length between falling and rising reports, per form."""
     t = _model_form_tokens(Study.open(spark, source))
-    return stats.mann_whitney(t, ["report_type"], "full_content_length", "target_3")
+    found = stats.mann_whitney(t, ["report_type"], "full_content_length", "target_3")
+    forms = spark.createDataFrame([(f,) for f in MODEL_FORMS], "report_type string")
+    return forms.join(found, on="report_type", how="left").fillna(0, ["n0", "n1"])
 
 
 def approx_length_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -704,7 +710,7 @@ def _l2_model(s: Study):
     rows = _base_rows(s, "count_unigram")
     data, vocabulary = exps.sparse_features(rows, exp, s.stop_words_only.stop_words)
     data = data.withColumn("label", F.col("target_3").cast("double")).cache()
-    model = fit_logistic(data.where(F.col("split") == "train"), "features", "label", C=1.0, max_iter=1000)
+    model = fit_logistic(data.where(F.col("split") == "train"), "features", "label", C=1.0, max_iter=1000, partitions=1)
     return data, model, vocabulary
 
 
@@ -738,32 +744,31 @@ def mean_pool(spark: SparkSession, source: str) -> DataFrame:
 
 def fit_logistic_l1(spark: SparkSession, source: str) -> DataFrame:
     """L1 logistic (C = 3, intercept penalised) on pooled letter vectors of 10-K reports."""
-    from pyspark.ml.functions import array_to_vector
-
     t = Study.open(spark, source).token_dataset.where(F.col("report_type") == "10-K")
     pooled = t.select(*REPORT_KEY, "target_1", mean_pool_letters(F.col("tokens")).alias("embedding"))
-    split = exps.split_rows(pooled).where((F.col("split") == "train") & F.col("embedding").isNotNull())
-    train = split.select(array_to_vector(F.concat("embedding", F.array(F.lit(1.0)))).alias("features"), F.col("target_1").cast("double").alias("label"))
-    model = fit_logistic(train.cache(), "features", "label", C=3.0, penalty="l1", max_iter=3000, fit_intercept=False)
+    train = exps.split_rows(pooled).where((F.col("split") == "train") & F.col("embedding").isNotNull())
+    model = fit_logistic_penalising_intercept(train, "embedding", "target_1", C=3.0, partitions=1)
     w = model.coefficients.toArray().tolist()
     rows = [(i, float(c)) for i, c in enumerate(w[:-1])] + [(None, float(w[-1]))]
     return spark.createDataFrame(rows, "feature int, coefficient double")
 
 
+def _encoder_weights(spark: SparkSession, source: str) -> DataFrame:
+    """Stored vectors of the frozen text encoders, by model and piece."""
+    return spark.read.parquet(f"{source}/encoder_pieces.parquet")
+
+
 def embed_text_job(spark: SparkSession, source: str) -> DataFrame:
     """Pooled encoder vectors of every non-empty 10-K model text slice, in batches of 80."""
-    from functools import partial
-
-    exp = exps.EXPERIMENTS["encoder_embedding"]
     slices = nonempty_slices(spark, source)
-    factory = partial(HashedTokenEncoder, **exp.encoder)
-    out = embed_text(slices, "slice", factory, batch_size=80, cache_key=tuple(sorted(exp.encoder.items())))
+    factory = exps.encoder_factory(_encoder_weights(spark, source), exps.EXPERIMENTS["encoder_embedding"])
+    out = embed_text(slices, "slice", factory, batch_size=80)
     return out.select(*REPORT_KEY, "window_start", "window_stop", "embedding")
 
 
 def _experiment(spark: SparkSession, source: str, name: str) -> DataFrame:
     s = Study.open(spark, source)
-    return exps.run_experiment(_complete_mda(s), exps.EXPERIMENTS[name], s.stop_words_only.stop_words)
+    return exps.run_experiment(_complete_mda(s), exps.EXPERIMENTS[name], s.stop_words_only.stop_words, _encoder_weights(spark, source))
 
 
 def count_unigram_experiment(spark: SparkSession, source: str) -> DataFrame:

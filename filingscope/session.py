@@ -57,3 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/filingscope/{purpose}/{uuid.uuid4().hex}"
+
+
+def table_folder(spark: SparkSession, source: str, name: str) -> str:
+    """Lasting folder of a keyed table loaded from the landed folder ``source``.
+
+    Each landed folder has its own tables beside the run folders, so a repeated
+    load in the same checkpoint folder finds the rows of earlier ones.
+    """
+    landed = uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip("/")).hex
+    return f"{checkpoint_root(spark)}/filingscope/tables/{landed}/{name}"

@@ -41,11 +41,8 @@ def read_jdbc(
 
 
 def column_types(limits: Mapping[str, int], text_columns: Sequence[str]) -> str:
-    """``createTableColumnTypes`` text: VARCHAR(n) for limited columns, CLOB-free text otherwise."""
-    parts = []
-    for c in text_columns:
-        parts.append(f"{c} VARCHAR({limits[c]})" if c in limits else f"{c} STRING")
-    return ", ".join(parts)
+    """``createTableColumnTypes`` text: VARCHAR(n) for limited columns; others keep the database's own type."""
+    return ", ".join(f"{c} VARCHAR({limits[c]})" for c in text_columns if c in limits)
 
 
 def write_jdbc_if_absent(
@@ -57,17 +54,21 @@ def write_jdbc_if_absent(
     column_types_ddl: str | None = None,
     properties: Mapping[str, str] | None = None,
     batch_size: int = 10000,
+    table_exists: bool = True,
 ) -> DataFrame:
-    """Append only rows whose key is not in ``table`` yet (the table is created if missing).
+    """Append only rows whose key is not in ``table`` yet.
+
+    A failed read raises its error.  Pass ``table_exists=False`` for the first
+    load, which creates the table.
 
     Existing keys are read back (key columns only), the new rows are computed
     with ``insert_if_absent`` and checkpointed, then appended in JDBC batches.
     Returns the appended rows.
     """
     spark = batch.sparkSession
-    try:
+    if table_exists:
         existing = read_jdbc(spark, url, table, properties=properties).select(*keys)
-    except Exception:
+    else:
         existing = batch.select(*keys).limit(0)
     new_rows = insert_if_absent(existing, batch, keys, order).checkpoint(eager=True)
     writer = new_rows.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", str(batch_size))

@@ -23,10 +23,10 @@ def batch_logger(log_root: str, parse: Callable[[DataFrame], dict[str, DataFrame
 def read_log(spark, log_root: str, name: str, schema) -> DataFrame:
     """All batches of one log output (empty with ``schema`` when nothing has landed)."""
     path = f"{log_root}/{name}"
-    try:
-        return spark.read.schema(schema).parquet(path).drop("batch")
-    except Exception:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch")
 
 
 def file_source(spark, path: str) -> tuple[str, str]:

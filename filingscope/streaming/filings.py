@@ -20,7 +20,7 @@ FILE_SCHEMA = T.StructType(
 
 
 def start_filing_stream(
-    spark: SparkSession, source: str, companies: DataFrame, universe: DataFrame, work: str, files_per_batch: int = 1, pattern: str = "*",
+    spark: SparkSession, source: str, companies: DataFrame, universe: DataFrame, work: str, files_per_batch: int | None = None, pattern: str = "*",
     available_now: bool = True,
 ):
     """Start the stream over landed file tables under ``source``.
@@ -38,11 +38,8 @@ def start_filing_stream(
         rejects = checked.where(~F.col("valid")).select("path", "ticker", *ingest.REPORT_KEY[1:], "reasons")
         return {"candidates": valid.join(texts, on="path"), "rejects": rejects}
 
-    stream = (
-        spark.readStream.schema(FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", pattern)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(FILE_SCHEMA).option("pathGlobFilter", pattern)
+    stream = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
     writer = stream.writeStream.foreachBatch(batch_logger(f"{work}/log", parse)).option(
         "checkpointLocation", f"{work}/checkpoint"
     )

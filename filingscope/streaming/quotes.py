@@ -32,13 +32,14 @@ PARSED_SCHEMA = T.StructType(
 )
 
 
-def start_quote_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1, pattern: str = "*", available_now: bool = True):
+def start_quote_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None, pattern: str = "*", available_now: bool = True):
     """Start the stream: each micro-batch of payloads is parsed into the log; rejects kept with reasons."""
 
     def parse(batch: DataFrame) -> dict[str, DataFrame]:
         return {"quotes": parse_quotes(batch), "rejects": rejected_quote_payloads(batch)}
 
-    stream = spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", pattern).parquet(source)
+    reader = spark.readStream.schema(PAYLOAD_SCHEMA).option("pathGlobFilter", pattern)
+    stream = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
     writer = stream.writeStream.foreachBatch(batch_logger(f"{work}/log", parse)).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
