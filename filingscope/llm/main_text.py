@@ -87,12 +87,16 @@ class Weights:
         self.known: dict[tuple[str, ...], float] = {}
 
     def word(self, marks: tuple[str, ...]) -> float:
-        """Score of a word: 1, or the most telling mark around it where that speaks against main text."""
+        """Score of a word: 1, or the most telling mark around it where that speaks against main text.
+
+        Within an article such words cost little, so that text behind them still belongs to it.
+        """
         if marks not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
             worst = min((self.marks.get(m, 0.0) for m in marks), default=0.0)
-            self.known[marks] = 1.0 if worst > -1.5 else worst
+            inside = not {"article", "main"}.isdisjoint(marks)
+            self.known[marks] = 1.0 if worst > -1.5 else worst * (0.01 if inside else 1)
         return self.known[marks]
 
 
