@@ -21,6 +21,8 @@ from filingscope.llm.components import saved
 #: Letters of the longest piece that is looked up, and of a stretch of a longer word.
 _PIECE, _WORD = 8, 48
 _ROUNDS = 4
+#: Words whose likelihoods a task keeps, so that frequent words are scored once and not with every batch.
+_REMEMBERED = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN = "und"
 
@@ -181,6 +183,7 @@ def identify_languages(documents: DataFrame, labelled: Column, vocabulary_path:
     """
     model = fit(documents.where(labelled & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text"), vocabulary(vocabulary_path))
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    scored: dict[str, np.ndarray] = {}
 
     def judge(part: pa.RecordBatch) -> pa.RecordBatch:
         now = shared.value
@@ -188,9 +191,15 @@ def identify_languages(documents: DataFrame, labelled: Column, vocabulary_path:
         counts = np.diff(starts)
         names, scores = np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)
         if now is not None and len(index):
-            likely = np.zeros((len(words), len(now.languages)))
-            for owner, codes, lengths in _by_length(words):
+            fresh = [w for w in words if w not in scored]
+            if len(scored) + len(fresh) > _REMEMBERED:
+                scored.clear()
+                fresh = words
+            likely = np.zeros((len(fresh), len(now.languages)))
+            for owner, codes, lengths in _by_length(fresh):
                 np.add.at(likely, owner, now.forward(codes, lengths)[1])
+            scored.update(zip(fresh, likely))
+            likely = np.array([scored[w] for w in words])
             sums = np.vstack([np.zeros(likely.shape[1]), np.cumsum(likely[index], axis=0)])[starts]
             known = np.flatnonzero((counts > 0) & (np.diff(np.concatenate([[0], np.cumsum(np.array([*map(bool, words)])[index])])[starts]) > 0))
             mean = np.diff(sums, axis=0)[known] / counts[known, None]
