@@ -45,6 +45,11 @@ def company_rules() -> list:
     return [not_null_rule(c) for c in COMPANY_COLUMNS] + [max_length_rule(c, n) for c, n in COMPANY_LIMITS.items()]
 
 
+def checked_companies(payloads: DataFrame) -> DataFrame:
+    """Every decoded company payload with the rules that it breaks."""
+    return validate_rows(parse_companies(payloads, keep=("body",)), company_rules())
+
+
 def ingest_companies(payloads: DataFrame, existing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Companies to insert and rejected payloads.
 
@@ -53,7 +58,7 @@ def ingest_companies(payloads: DataFrame, existing: DataFrame | None = None) ->
     Among valid candidates of a ticker the earliest ``fetched_at`` wins, ties by
     the smallest body.  Tickers already in ``existing`` are never updated.
     """
-    checked = validate_rows(parse_companies(payloads, keep=("body",)), company_rules())
+    checked = checked_companies(payloads)
     valid = checked.where("valid").select(*COMPANY_COLUMNS, "fetched_at", "body")
     rejects = checked.where(~F.col("valid")).select("ticker", "fetched_at", "reasons")
     target = existing.select("ticker") if existing is not None else valid.select("ticker").limit(0)
@@ -228,10 +233,9 @@ def report_index(files: DataFrame, companies: DataFrame, universe: DataFrame) ->
 class KeyedStore:
     """A Parquet table with a unique key, appended only through insert-if-absent batches.
 
-    ``append`` first checkpoints the new rows when the table exists (cutting the
-    lineage that reads it) and then appends them, so a batch never reads files
-    it is writing.
-    Rejected rows go to a sibling ``rejects`` folder.
+    A batch may read the table that it is appended to: Spark lists the files when
+    the table is read, so the batch never sees those that it writes.
+    Rejected rows go to a sibling ``rejects`` folder, those of an earlier load not again.
     """
 
     def __init__(self, spark, root: str, keys: list[str]):
@@ -254,8 +258,9 @@ class KeyedStore:
         return self.spark.createDataFrame([], schema)
 
     def append(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
-        # Only a table that already exists can be read by the batch's own lineage.
-        staged = rows.checkpoint(eager=True) if self._exists(self.table_path) else rows
-        staged.write.mode("append").parquet(self.table_path)
+        rows.write.mode("append").parquet(self.table_path)
         if rejects is not None:
+            if self._exists(self.rejects_path):
+                earlier = self.spark.read.schema(rejects.schema).parquet(self.rejects_path)
+                rejects = rejects.exceptAll(earlier)
             rejects.write.mode("append").parquet(self.rejects_path)
