@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from filingscope.llm import chat_format, language_id, main_text, mixing, packing, quality_rules, quality_score, repeated_passages, shingle_join, vector_search
 from filingscope.llm.components import connected_components, maybe_in
 from filingscope.llm.packing_plan import plan
@@ -96,6 +97,22 @@ def test_packing(documents, texts):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 512
 
 
+def test_sequences_can_be_put_together(documents, texts):
+    from tokenizers import Tokenizer
+
+    sequences = defaultdict(list)
+    for r in corpus_pipeline.pack(documents.sparkSession, documents, "").collect():
+        sequences[r.sequence_id].append((r.offset, r.doc_id, r.start, r.ids))
+    plain, found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), defaultdict(dict)
+    for parts in sequences.values():
+        sequence = [i for _, _, _, ids in sorted(parts) for i in ids]
+        assert len(sequence) <= 4096
+        for offset, doc_id, start, ids in parts:
+            found[doc_id][start] = sequence[offset : offset + len(ids)]
+    for i, t in enumerate(texts):
+        assert [x for _, ids in sorted(found[i].items()) for x in ids] == [*plain.encode(t or "", add_special_tokens=False).ids, 1]
+
+
 def test_plan_is_near_the_least_number_of_sequences():
     histogram = np.bincount(np.random.default_rng(0).integers(1, 2500, 5000), minlength=4097)
     runs = plan(histogram)
