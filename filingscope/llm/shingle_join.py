@@ -214,18 +214,8 @@ def _links(clusters: DataFrame, fragments: DataFrame, percent: int) -> DataFrame
     return sets.mapInArrow(compare, "a long, b long")
 
 
-def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each document row.
-
-    Two documents link when the distinct shingles that they share are at least
-    ``percent`` per cent of those in either.  ``component_id`` is the smallest
-    doc_id reachable over links, the document's own included.
-
-    Null, empty and blank texts have no shingles and link with nothing, not even
-    each other.  Repeated rows each return a row.  A null doc_id is kept; its
-    component is the smallest known id, or null if there is none.  Other columns
-    are ignored.  Shingles are compared by 64-bit hash.
-    """
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, text_id, n_shingles, root`` of each row; linked texts share a root, those without words have none."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
     profile = saved(_profile(texts, words), "shingle-profile")
     rows = profile.where("n_shingles is not null").drop("often", "times")
@@ -264,7 +254,22 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 
     sets = rows.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
     root = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
-    sets = sets.select("doc_id", "n_shingles", root.alias("root"))
+    return sets.select("doc_id", "text_id", "n_shingles", root.alias("root"))
+
+
+def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each document row.
+
+    Two documents link when the distinct shingles that they share are at least
+    ``percent`` per cent of those in either.  ``component_id`` is the smallest
+    doc_id reachable over links, the document's own included.
+
+    Null, empty and blank texts have no shingles and link with nothing, not even
+    each other.  Repeated rows each return a row.  A null doc_id is kept; its
+    component is the smallest known id, or null if there is none.  Other columns
+    are ignored.  Shingles are compared by 64-bit hash.
+    """
+    sets = _grouped(documents, words, percent)
     smallest = sets.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return sets.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
@@ -274,10 +279,20 @@ def _prefix_sql(size: str, percent: int) -> Column:
 
 
 def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without all but the smallest doc_id of each group of similar ones.
+    """The documents with one row of each group of similar ones: that of the smallest doc_id.
 
-    Texts without words are all kept, as are rows without a doc_id.
+    Rows without a doc_id come last; different texts of one doc_id follow a hash
+    of the text.  Rows equal in both are one document.  Texts without words are
+    all kept.
     """
-    found = similar_documents(documents, words, percent)
-    surplus = found.where("component_id < doc_id").select("doc_id").distinct()
-    return documents.join(surplus, "doc_id", "left_anti")
+    rows = _grouped(documents, words, percent).where("root is not null").groupBy("root", "doc_id", "text_id").agg(F.count("*").alias("n"))
+    rows = rows.withColumn("place", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_id"))
+    rows = rows.join(rows.groupBy("root").agg(F.min("place").alias("first")), "root")
+    rows = rows.select(F.xxhash64("doc_id", "text_id").alias("row_id"), (F.col("place") == F.col("first")).alias("stays"), "n")
+    surplus = saved(rows.where("n > 1 or not stays").drop("n"), "surplus-rows")
+
+    named = documents.withColumn("row_id", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    touched = maybe_in(surplus.select("row_id"), "row_id")
+    alone = named.where(~touched).union(named.where(touched).join(surplus, "row_id", "left_anti").select(named.columns))
+    repeated = named.where(touched).join(surplus.where("stays"), "row_id", "left_semi").dropDuplicates(["row_id"])
+    return alone.union(repeated.select(named.columns)).select(*documents.columns)

@@ -60,6 +60,22 @@ def test_similar_documents(documents, texts, words, percent, monkeypatch):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_one_of_each_leaves_one_text_of_every_group(spark):
+    def near(text):
+        return text.replace(text.split()[50], "other", 1)
+
+    again, unnamed, first, second = (_prose(seed, 120) for seed in (11, 12, 13, 14))
+    rows = [(1, again), (1, again), (None, unnamed), (None, near(unnamed)), (None, unnamed), (7, first), (7, second), (3, near(first)), (8, None), (8, None), (None, " ")]
+    documents = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    one = shingle_join.one_of_each(documents)
+    left = Counter((r.doc_id, r.text) for r in one.collect())
+    kept = next(t for t in (unnamed, near(unnamed)) if left[None, t])
+    assert one.columns == documents.columns
+    assert left == Counter([(1, again), (None, kept), (3, near(first)), (7, second), (8, None), (8, None), (None, " ")])
+    cut = Counter((r.doc_id, r.text) for r in repeated_passages.without_repeated_passages(one).collect())
+    assert cut == left
+
+
 @pytest.mark.parametrize("large", [1, 16_384])
 def test_repeated_passages(documents, texts, large, monkeypatch):
     monkeypatch.setattr(repeated_passages, "_LARGE", large)
