@@ -51,6 +51,8 @@ def _windows(rows: list[dict], budget: int, history: int) -> list[tuple]:
     """Formatted windows over the new turns of ``rows``, which are in order."""
     system = [r for r in rows if r["kind"] == "system"]
     turns = [r for r in rows if r["kind"] != "system"]
+    if not turns:  # a turn from before goes on through this whole part
+        return []
     opened = bool(system) and turns[0]["first"]  # the system turn itself is the first turn here
     sums = np.concatenate([[0], np.cumsum([r["tokens"] for r in turns])])
     at, found = sum(r["kind"] == "before" for r in turns), []

@@ -218,6 +218,19 @@ def test_conversations_survive_formatting(spark):
         assert (found[conv].n_turns, found[conv].loss_chars, found[conv].loss_sha256) == (len(own), len(target), hashlib.sha256(target.encode()).hexdigest())
 
 
+def test_turn_longer_than_two_parts(spark):
+    # made-up turns
+    rows = [(1, 0, "system", "be brief"), (1, 1, "user", _prose(1, 1500)), (1, 2, "assistant", "short answer"), (2, 0, "system", "be kind"), (2, 1, "assistant", _prose(2, 1500))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_format.format_conversations(turns, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), budget=16, history=4)
+    found = {r.conv_id: r for r in chat_format.conversation_digests(windows).collect()}
+    assert windows.agg(F.max("part")).first()[0] > 2
+    for conv in (1, 2):
+        own = [r for r in rows if r[0] == conv]
+        assert found[conv].turns_sha256 == hashlib.sha256("".join(f"{r[2]}\n{r[3]}\n" for r in own).encode()).hexdigest()
+        assert found[conv].loss_sha256 == hashlib.sha256("".join(r[3] for r in own if r[2] == "assistant").encode()).hexdigest()
+
+
 def test_components_and_filter(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7), (200, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
