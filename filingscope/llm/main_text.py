@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +24,22 @@ from filingscope.llm.page_examples import labelled_pages
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Class words such as has-sidebar, which tell what else the page has.
+_ELSEWHERE = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+")
 #: Elements whose content is not text of the page.
 _SILENT = {"script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "title", "button"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that do not part words.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements whose class, id and role tell of the page rather than of the text in them.
+_WHOLE = {"html", "body", "main", "article"}
 _PARAGRAPH_ENDS = {"p", "div", "ul", "ol", "li", "table", "section", "article", "aside", "header", "footer", "nav", "form", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "main", "hr", "figure"}
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
     """Texts and tags in order: ("text", characters, marks around it) or ("tag", name, marks).
 
-    Marks are the names of the open elements and the words of their class, id and role.
+    Marks are the names of the open elements and, but for ``_WHOLE``, the words of their class, id and role.
     """
     open_elements: list[tuple[str, tuple[str, ...]]] = []
     at = 0
@@ -65,13 +70,30 @@ def tokens(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
             around = open_elements[-1][1] if open_elements else ()
             if name == "header" and not {"article", "main"}.isdisjoint(around):
                 name = "div"  # the heading of an article, not of the site
-            own = {name, *(w for m in _NAMES.finditer(tag[3]) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower()))}
+            own = {name}
+            if name not in _WHOLE:
+                own.update(w for m in _NAMES.finditer(tag[3]) for w in re.findall(r"[a-z]+", _ELSEWHERE.sub("", (m[1] or m[2] or m[3] or "").lower())))
             open_elements.append((tag[2].lower(), tuple(sorted({*around, *own}))))
         yield "tag", name, open_elements[-1][1] if open_elements else ()
 
 
+def _evidence(inside: Counter, outside: Counter) -> dict[str, float]:
+    """Weight of each mark in a logistic regression without intercept; both sides count alike."""
+    sets = [*{*inside, *outside}]
+    marks = {m: k for k, m in enumerate(sorted({m for s in sets for m in s}))}
+    present = np.array([[m in s for m in marks] for s in sets], float)
+    yes, no = (np.array([c[s] for s in sets]) / max(1, c.total()) * 1000 for c in (inside, outside))
+    weights = np.zeros(len(marks))
+    for _ in range(25):
+        chance = 1 / (1 + np.exp(-present @ weights))
+        slope = present.T @ (yes - (yes + no) * chance) - 0.1 * weights
+        curve = (present.T * ((yes + no) * chance * (1 - chance))) @ present + 0.1 * np.eye(len(marks))
+        weights += np.linalg.solve(curve, slope)
+    return dict(zip(marks, weights.tolist()))
+
+
 class Weights:
-    """Scores of marks and tags: log odds of main text against the rest, from labelled pages."""
+    """Scores of marks and tags as evidence of main text against the rest, from labelled pages."""
 
     def __init__(self, pages: list[tuple[str, set[str]]]):
         inside, outside, tags_in, tags_out = Counter(), Counter(), Counter(), Counter()
@@ -81,22 +103,22 @@ class Weights:
                 if kind == "tag":
                     (tags_in if is_main else tags_out)[value] += 1
                 elif value.strip():
-                    (inside if is_main else outside).update({*marks} - wanted)
-        self.marks = {m: math.log((inside[m] + 0.1) / (outside[m] + 0.1)) for m in {*inside, *outside}}
+                    (inside if is_main else outside)[frozenset(marks) - wanted - {"unwanted", "html", "body"}] += 1
+        self.marks = _evidence(inside, outside)
         self.tags = {t: -0.1 + 0.1 * min(0.0, math.log((tags_in[t] + 1) / (tags_out[t] + 1))) for t in {*tags_in, *tags_out}}
         self.known: dict[tuple[str, ...], float] = {}
 
     def word(self, marks: tuple[str, ...]) -> float:
-        """Score of a word: 1, or the most telling mark around it where that speaks against main text.
+        """Score of a word: 1, or the sum of the marks around it where that speaks against main text.
 
         Within an article such words cost little, so that text behind them still belongs to it.
         """
         if marks not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
-            worst = min((self.marks.get(m, 0.0) for m in marks), default=0.0)
+            total = sum(self.marks.get(m, 0.0) for m in marks)
             inside = not {"article", "main"}.isdisjoint(marks)
-            self.known[marks] = 1.0 if worst > -1.5 else worst * (0.01 if inside else 1)
+            self.known[marks] = 1.0 if total > -0.5 else total * (0.01 if inside else 1)
         return self.known[marks]
 
 

@@ -189,6 +189,25 @@ def test_main_text(spark):
     assert found == {1: "A & B First wordshere and more of them. Next line Last <p> words of it.", 2: "", 3: "", 4: "only", 5: found[5]}
 
 
+def test_main_text_within_elements_named_after_page_furniture():
+    from filingscope.llm.page_examples import labelled_pages
+
+    weights = main_text.Weights(labelled_pages())
+    title, text = "<h1>Title</h1>", "<p>First words of it.</p><p>More words.</p>"
+    before = "<nav><a href=x>Home</a> menu here</nav>"
+    after = "<div class='sidebar'>Side words here now</div><div class='comments'><h2>Replies</h2><div class='comment-content'>Nice text indeed</div></div><footer>Imprint of us</footer>"
+    for page in (
+        f'<html class="no-banner"><body class="has-sidebar">{before}<article>{title}{text}</article>{after}',
+        f'<body class="sidebar">{before}<article class="post has-comments">{title}{text}</article>{after}',
+        f'<body>{before}<article class="comments-open"><header class="entry-header">{title}</header>{text}</article>{after}',
+        f'<body>{before}<main id="content" class="sidebar-left">{title}{text}</main>{after}',
+        f'<body><div class="with-sidebar">{before}<div class="entry-content">{title}{text}</div>{after}</div>',
+        f'<body><div id="page">{before}<div class="post"><header class="entry-header">{title}</header>{text}</div>{after}</div>',
+        f"<body>{before}<div>{title}{text}</div>{after}",
+    ):
+        assert main_text.main_text(page, weights) == "Title First words of it. More words.", page
+
+
 def test_vector_search(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "_SHARD_ROWS", 100)
     monkeypatch.setattr(vector_search, "_LEAF_ROWS", 8)
