@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,30 +36,21 @@ def header_fields(content: Column) -> Column:
 
     Every line is checked against the markers in priority order and sets at most
     one field; the value is the text between the line's first and second colon,
-    stripped of white space.  A later line overwrites an earlier one.  The file is
-    first narrowed to the lines holding any marker, so the per-line work touches
-    only a handful of lines even for multi-megabyte filings.
+    stripped of white space.  A later line overwrites an earlier one.  One pass
+    over the lines that hold a marker collects all three fields.
     """
-    lines = F.split(content, LINE_BREAK_CLASS)
-    marked = F.filter(
-        lines,
-        lambda l: l.contains(HEADER_MARKERS[0][1]) | l.contains(HEADER_MARKERS[1][1]) | l.contains(HEADER_MARKERS[2][1]),
-    )
-    tagged = F.transform(
-        marked,
-        lambda l: F.struct(
-            F.when(l.contains(HEADER_MARKERS[0][1]), F.lit(HEADER_MARKERS[0][0]))
-            .when(l.contains(HEADER_MARKERS[1][1]), F.lit(HEADER_MARKERS[1][0]))
-            .otherwise(F.lit(HEADER_MARKERS[2][0]))
-            .alias("field"),
-            strip_whitespace(F.coalesce(F.element_at(F.split(l, ":", 3), 2), F.lit(""))).alias("value"),
-        ),
-    )
-    def last_value(name: str) -> Column:
-        chosen = F.filter(tagged, lambda s: s["field"] == F.lit(name))
-        return F.try_element_at(chosen, F.lit(-1))["value"].alias(name)
-
-    return F.struct(*[last_value(name) for name, _ in HEADER_MARKERS])
+    names = [name for name, _ in HEADER_MARKERS]
+
+    def has_marker(line: Column) -> Column:
+        return reduce(or_, [line.contains(marker) for _, marker in HEADER_MARKERS])
+
+    def overwrite(fields: Column, line: Column) -> Column:
+        value = strip_whitespace(F.coalesce(F.get(F.split(line, ":", 3), F.lit(1)), F.lit("")))
+        field = F.coalesce(*[F.when(line.contains(marker), name) for name, marker in HEADER_MARKERS])
+        return F.struct(*[F.when(field == name, value).otherwise(fields[name]).alias(name) for name in names])
+
+    unset = F.struct(*[F.lit(None).cast("string").alias(name) for name in names])
+    return F.aggregate(F.filter(F.split(content, LINE_BREAK_CLASS), has_marker), unset, overwrite)
 
 
 def parse_compact_date(col: Column) -> Column:

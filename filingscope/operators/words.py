@@ -1,15 +1,14 @@
-"""Fixed-size word tables (stop words, noun lexicon, irregular forms) as expressions.
+"""Word tables (stop words, noun lexicon, irregular forms) applied to token lists.
 
-These tables are small by construction -- a language's stop words and noun
-lemmas -- so they are read to the driver once, with a hard size check, and
-become hashed set literals (``INSET``) inside the token expressions.  Every
-token is then cleaned and lemmatised map-side, with no join and no shuffle of
-the token lists.
+These tables hold a language's words, so their size does not follow the corpus.
+Stop words become a hashed set literal (``INSET``).  The noun tables become a
+dictionary of the forms that differ from their lemma.  Token lists are cleaned
+and lemmatised where they lie, without a join or shuffle.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,74 +29,62 @@ NOUN_SUFFIX_RULES: list[tuple[str, str]] = [
     ("ies", "y"),
 ]
 
-# Largest word table accepted as an in-plan literal.
-MAX_WORD_TABLE_ROWS = 1_000_000
 
+def lemma_dictionary(lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """``form, lemma`` of every word form that is not its own noun lemma.
 
-def small_table_rows(df: DataFrame, limit: int = MAX_WORD_TABLE_ROWS) -> list:
-    """Collect a table that is small by nature (a word list), refusing one over ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"word table exceeds {limit} rows; it is meant to be a fixed-size word list")
-    return rows
-
+    The lemma is the shortest candidate in the lexicon, ties by string order.
+    Candidates are the form itself plus its listed irregular lemmas, or, for a
+    regular form, the suffix rewrites that apply.  The rules are run backwards
+    from the lexicon, which yields all forms that they could ever change.
+    """
+    nouns = lemmas.where("lemma is not null").select("lemma").distinct()
+    irregular = exceptions.where("form is not null and lemma is not null").select("form", "lemma")
+    stem = F.col("lemma")
+    plurals = [
+        F.when(stem.endswith(ending), F.concat(stem.substr(F.lit(1), F.length(stem) - len(ending)), F.lit(suffix))) for suffix, ending in NOUN_SUFFIX_RULES
+    ]
+    regular = nouns.select(F.explode(F.array(*plurals)).alias("form"), "lemma").where("form is not null")
+    regular = regular.join(irregular.select("form"), "form", "left_anti")
+    found = regular.union(irregular.join(nouns, "lemma", "left_semi").select("form", "lemma")).union(nouns.select(F.col("lemma").alias("form"), "lemma"))
+    best = found.groupBy("form").agg(F.min(F.struct(F.length("lemma").alias("n"), "lemma")).alias("best"))
+    return best.select("form", F.col("best.lemma").alias("lemma")).where("form <> lemma")
+
+
+def replace_words(rows: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
+    """``rows`` with each word of the list ``column`` replaced by its ``lemma`` in ``dictionary``, if it has one.
+
+    The dictionary is dealt into slots by a hash of the form, so that a word is
+    looked up by position.
+    """
+    count = max(1, dictionary.count())
 
-@dataclass(frozen=True)
-class WordTables:
-    stop_words: tuple[str, ...] = ()
-    lemmas: tuple[str, ...] = ()
-    exceptions: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    def slot(word: Column) -> Column:
+        return F.pmod(F.crc32(word), F.lit(count)).cast("int")
 
-    @staticmethod
-    def load(stop_words: DataFrame | None, lemmas: DataFrame | None = None, exceptions: DataFrame | None = None) -> "WordTables":
-        sw = tuple(sorted({r[0] for r in small_table_rows(stop_words.select("word")) if r[0] is not None})) if stop_words is not None else ()
-        lx = tuple(sorted({r[0] for r in small_table_rows(lemmas.select("lemma")) if r[0] is not None})) if lemmas is not None else ()
-        ex: dict[str, set[str]] = {}
-        if exceptions is not None:
-            for form, lemma in small_table_rows(exceptions.select("form", "lemma")):
-                if form is not None and lemma is not None:
-                    ex.setdefault(form, set()).add(lemma)
-        return WordTables(sw, lx, {k: tuple(sorted(v)) for k, v in sorted(ex.items())})
+    filled = dictionary.groupBy(slot(F.col("form")).alias("slot")).agg(F.collect_list(F.struct("form", "lemma")).alias("entries"))
+    every = rows.sparkSession.range(count).select(F.col("id").cast("int").alias("slot")).join(filled, "slot", "left")
+    slots = every.agg(F.array_sort(F.collect_list(F.struct("slot", "entries"))).alias("slots")).select("slots.entries")
 
+    def replaced(word: Column) -> Column:
+        entries = F.get(F.col("_slots"), slot(word))
+        return F.coalesce(F.get(F.filter(entries, lambda e: e["form"] == word), F.lit(0))["lemma"], word)
 
-def _strip_suffix(t: Column, suffix: str, replacement: str) -> Column:
-    return F.when(t.endswith(suffix), F.concat(t.substr(F.lit(1), F.length(t) - len(suffix)), F.lit(replacement)))
+    return rows.withColumn("_slots", slots.scalar()).withColumn(column, F.transform(column, replaced)).drop("_slots")
 
 
-def lemma_of(t: Column, words: WordTables) -> Column:
-    """Noun lemma of one token: the shortest candidate in the lexicon, ties by string order.
+@dataclass(frozen=True)
+class WordTables:
+    stop_words: tuple[str, ...] = ()
+    dictionary: DataFrame | None = None
 
-    Candidates are the token itself plus its listed irregular lemmas when the
-    token is an irregular form, otherwise the suffix rewrites that apply.  With
-    no candidate in the lexicon the token is its own lemma.
-    """
-    if not words.lemmas:
-        return t
-    rewrites = F.filter(F.array(t, *[_strip_suffix(t, s, r) for s, r in NOUN_SUFFIX_RULES]), lambda c: c.isNotNull())
-    if words.exceptions:
-        forms = list(words.exceptions)
-        table = F.create_map(*[x for k, v in words.exceptions.items() for x in (F.lit(k), F.array(*[F.lit(l) for l in v]))])
-        candidates = F.when(t.isin(forms), F.concat(F.array(t), F.element_at(table, t))).otherwise(rewrites)
-    else:
-        candidates = rewrites
-    known = F.filter(candidates, lambda c: c.isin(list(words.lemmas)))
-    ranked = F.sort_array(F.transform(known, lambda c: F.struct(F.length(c).alias("n"), c.alias("w"))))
-    return F.coalesce(F.try_element_at(ranked, F.lit(1))["w"], t)
+    @staticmethod
+    def load(stop_words: DataFrame, lemmas: DataFrame | None = None, exceptions: DataFrame | None = None) -> "WordTables":
+        words = tuple(sorted(r[0] for r in stop_words.where("word is not null").select("word").distinct().collect()))
+        return WordTables(words, None if lemmas is None else lemma_dictionary(lemmas, exceptions))
 
 
 def stop_free_tokens(text: Column, words: WordTables) -> Column:
     """Normalised text split into tokens with stop words removed (order and repeats kept)."""
     tokens = F.filter(F.split(normalize_text(text), " "), lambda x: x != "")
     return remove_words(tokens, words.stop_words)
-
-
-def lemmatized(tokens: Column, words: WordTables) -> Column:
-    """Every token replaced by its noun lemma."""
-    if not words.lemmas:
-        return tokens
-    return F.transform(tokens, lambda t: lemma_of(t, words))
-
-
-def clean_tokens(text: Column, words: WordTables) -> Column:
-    """The corpus token list: normalise, split, drop stop words, lemmatise."""
-    return lemmatized(stop_free_tokens(text, words), words)

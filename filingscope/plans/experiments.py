@@ -145,8 +145,8 @@ def run_experiment(mda_complete: DataFrame, exp: Experiment, stop_words, weights
     if train.isEmpty():
         return empty_report(mda_complete.sparkSession)
     if exp.intercept_penalised:
-        model = fit_logistic_penalising_intercept(train, "embedding", "label", exp.C, exp.penalty, exp.max_iter, partitions=1)
+        model = fit_logistic_penalising_intercept(train, "embedding", "label", exp.C, exp.penalty, exp.max_iter)
     else:
-        model = fit_logistic(train, "features", "label", C=exp.C, penalty=exp.penalty, max_iter=exp.max_iter, partitions=1)
+        model = fit_logistic(train, "features", "label", C=exp.C, penalty=exp.penalty, max_iter=exp.max_iter)
     scored = margins(model, data)
     return classification_report(scored, label=exp.label, prediction="prediction", split="split")

@@ -234,7 +234,7 @@ def walk_forward_backtest(spark: SparkSession, source: str) -> DataFrame:
         if scored.where("split = 'train'").select("target_3").distinct().count() == 2:
             data, _ = exps.sparse_features(scored, exp, s.stop_words_only.stop_words)
             data = data.withColumn("label", F.col("target_3").cast("double"))
-            scored = margins(fit_logistic(data.where("split = 'train'"), "features", "label", C=exp.C, max_iter=exp.max_iter, partitions=1), data)
+            scored = margins(fit_logistic(data.where("split = 'train'"), "features", "label", C=exp.C, max_iter=exp.max_iter), data)
         else:
             scored = scored.withColumn("prediction", F.lit(None).cast("int"))
         test, predicted = F.col("split") == "test", F.col("prediction")

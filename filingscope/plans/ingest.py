@@ -6,6 +6,8 @@ them with insert-if-absent semantics so reruns and restarts add nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +138,8 @@ def match_filings(filings: DataFrame, lookup: DataFrame) -> DataFrame:
     with the CIKs (on their first ten characters), then confirmed with a substring
     test, so a CIK longer than ten characters still matches exactly.  The lookup
     side is small in practice; adaptive execution broadcasts it when its measured
-    size allows and falls back to a sort-merge join otherwise.
+    size allows and falls back to a sort-merge join otherwise.  A file's windows
+    and the CIKs are both distinct, so each pair is found once.
     """
     keyed = lookup.where(F.length("cik") >= 10).withColumn("_w", F.substring("cik", 1, 10))
     windows = filings.select("path", "file_name", F.explode(cik_windows(F.col("file_name"))).alias("_w"))
@@ -154,14 +157,13 @@ def match_filings(filings: DataFrame, lookup: DataFrame) -> DataFrame:
     else:
         windows = windows.limit(0)
     matched = windows.join(keyed, on="_w", how="inner").where(F.instr(F.col("file_name"), F.col("cik")) > 0)
-    return matched.select("path", "file_name", "cik", "ticker").dropDuplicates(["path", "cik"])
+    return matched.select("path", "file_name", "cik", "ticker")
 
 
 def parse_filing_header(filings: DataFrame) -> DataFrame:
     """Form type, filing date text and period text from each file's header lines."""
-    h = header_fields(F.col("content"))
     extra = [c for c in ("modified_at",) if c in filings.columns]
-    return filings.select("path", *extra, h["report_type"].alias("report_type"), h["filed_text"].alias("filed_text"), h["period_text"].alias("period_text"))
+    return filings.select("path", *extra, header_fields(F.col("content")).alias("header")).select("path", *extra, "header.*")
 
 
 def parse_header_dates(headers: DataFrame) -> DataFrame:
@@ -231,36 +233,47 @@ def report_index(files: DataFrame, companies: DataFrame, universe: DataFrame) ->
 
 
 class KeyedStore:
-    """A Parquet table with a unique key, appended only through insert-if-absent batches.
+    """A Parquet table with a unique key that grows by batches and never changes a stored row.
 
-    A batch may read the table that it is appended to: Spark lists the files when
-    the table is read, so the batch never sees those that it writes.
-    Rejected rows go to a sibling ``rejects`` folder, those of an earlier load not again.
+    A batch is a folder of rejected rows and one of accepted rows, written in this
+    order.  Spark marks a finished folder with a ``_SUCCESS`` file, and that of the
+    accepted rows commits the batch: until then readers see none of it.  A load
+    that was stopped halfway is therefore repeated as a whole by the next one.
     """
 
     def __init__(self, spark, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
-        self.table_path = f"{self.root}/table"
-        self.rejects_path = f"{self.root}/rejects"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+    def _committed(self) -> list[str]:
+        """Names of the finished batches."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/table/*/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [status.getPath().getParent().getName() for status in found or []]
+
+    def _read(self, part: str, schema) -> DataFrame:
+        folders = [f"{self.root}/{part}/{batch}" for batch in self._committed()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def current(self, schema) -> DataFrame:
-        """The stored rows (empty with ``schema`` before the first append)."""
-        if self._exists(self.table_path):
-            return self.spark.read.schema(schema).parquet(self.table_path)
-        return self.spark.createDataFrame([], schema)
+        """The stored rows."""
+        return self._read("table", schema)
+
+    def rejects(self, schema) -> DataFrame:
+        """The rejected rows of all batches."""
+        return self._read("rejects", schema)
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet."""
+        return rows.join(self.current(rows.schema).select(*self.keys), self.keys, "left_anti")
 
     def append(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
-        rows.write.mode("append").parquet(self.table_path)
-        if rejects is not None:
-            if self._exists(self.rejects_path):
-                earlier = self.spark.read.schema(rejects.schema).parquet(self.rejects_path)
-                rejects = rejects.exceptAll(earlier)
-            rejects.write.mode("append").parquet(self.rejects_path)
+        """Store a batch.  It may be computed from the table itself.  Rejects stored earlier are not repeated."""
+        batch = uuid.uuid4().hex
+        if rejects is None:
+            rejects = rows.limit(0)
+        else:
+            rejects = rejects.exceptAll(self.rejects(rejects.schema))
+        rejects.write.parquet(f"{self.root}/rejects/{batch}")
+        rows.write.parquet(f"{self.root}/table/{batch}")

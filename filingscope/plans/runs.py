@@ -10,8 +10,10 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +38,7 @@ from filingscope.operators.keyed import union_batches as stack_batches
 from filingscope.operators.models import classification_report as report_metrics
 from filingscope.operators.models import fit_logistic, fit_logistic_penalising_intercept, margins
 from filingscope.operators.ranking import hash_split, top_k
-from filingscope.operators.words import WordTables, lemma_of, stop_free_tokens
+from filingscope.operators.words import stop_free_tokens
 from filingscope.plans import experiments as exps
 from filingscope.plans import ingest as ing
 from filingscope.plans import panel as pnl
@@ -46,6 +48,7 @@ from filingscope.sources import csv as csvio
 from filingscope.sources.payloads import COMPANY_COLUMNS, QUOTE_COLUMNS, company_ciks
 from filingscope.sources.payloads import parse_companies as decode_companies
 from filingscope.sources.payloads import parse_quotes as decode_quotes
+from filingscope.sources.payloads import rejected_quote_payloads
 from filingscope.streaming import filings as filing_stream
 from filingscope.streaming import quotes as quote_stream
 from filingscope.streaming.common import file_source
@@ -80,10 +83,6 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _today() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 # ====================================================================== ingest
 
 
@@ -102,8 +101,7 @@ def ingest_companies(spark: SparkSession, source: str) -> DataFrame:
     s = Study.open(spark, source)
     store = ing.KeyedStore(spark, table_folder(spark, source, "companies"), ["ticker"])
     _, rejects = ing.ingest_companies(s.tables.company_payloads())
-    new = s.companies.join(store.current(COMPANY_SCHEMA).select("ticker"), on="ticker", how="left_anti")
-    store.append(new, rejects)
+    store.append(store.absent(s.companies), rejects)
     return store.current(COMPANY_SCHEMA)
 
 
@@ -112,24 +110,32 @@ def parse_quotes(spark: SparkSession, source: str) -> DataFrame:
     return decode_quotes(Study.open(spark, source).tables.quote_payloads())
 
 
+def _quotes_table(spark: SparkSession, source: str) -> ing.KeyedStore:
+    return ing.KeyedStore(spark, table_folder(spark, source, "quotes"), ing.QUOTE_KEY)
+
+
 def ingest_quotes(spark: SparkSession, source: str) -> DataFrame:
     """The quotes table: landed bars merged with payload quotes, unique on ticker and date."""
     s = Study.open(spark, source)
-    store = ing.KeyedStore(spark, table_folder(spark, source, "quotes"), ing.QUOTE_KEY)
-    from filingscope.sources.payloads import rejected_quote_payloads
-
-    new = s.quotes.join(store.current(QUOTE_SCHEMA).select(*ing.QUOTE_KEY), on=ing.QUOTE_KEY, how="left_anti")
-    store.append(new, rejected_quote_payloads(s.tables.quote_payloads()))
-    return store.current(QUOTE_SCHEMA)
+    store = _quotes_table(spark, source)
+    store.append(store.absent(s.quotes), rejected_quote_payloads(s.tables.quote_payloads()))
+    return store.current(QUOTE_SCHEMA).where("ticker is not null and quote_date is not null")
 
 
 def quote_insert_if_absent(spark: SparkSession, source: str) -> DataFrame:
-    """Payload quotes to append to the stored bars: new keys only, first fetch wins."""
+    """Payload quotes appended to the quotes table beside the landed bars: new keys only, first fetch wins.
+
+    Returns the table's rows that no bar brought, whichever run appended them.
+    """
     s = Study.open(spark, source)
-    new = ing.quotes_to_append(ing.stored_quotes(s.tables.quote_bars()), s.payload_quotes)
-    store = ing.KeyedStore(spark, table_folder(spark, source, "payload-quotes"), ing.QUOTE_KEY)
-    store.append(new.join(store.current(QUOTE_SCHEMA).select(*ing.QUOTE_KEY), on=ing.QUOTE_KEY, how="left_anti"))
-    return store.current(QUOTE_SCHEMA)
+    store, bars = _quotes_table(spark, source), ing.stored_quotes(s.tables.quote_bars())
+    store.append(store.absent(bars))
+    stored = store.current(QUOTE_SCHEMA)
+    new = ing.quotes_to_append(stored, s.payload_quotes)
+    # rows without a whole key never conflict, so those of an earlier run are known by all of their columns
+    keyless = "ticker is null or quote_date is null"
+    store.append(new.where(f"not ({keyless})").union(new.where(keyless).exceptAll(stored.where(keyless))))
+    return store.current(QUOTE_SCHEMA).join(bars.select(*ing.QUOTE_KEY), ing.QUOTE_KEY, "left_anti")
 
 
 def union_batches(spark: SparkSession, source: str) -> DataFrame:
@@ -176,10 +182,8 @@ def parse_header_dates(spark: SparkSession, source: str) -> DataFrame:
 
 def validate_reports(spark: SparkSession, source: str) -> DataFrame:
     """Every (file, company) candidate with its header values and failed rules."""
-    c = Study.open(spark, source).candidates.select("path", "ticker", "report_type", "publication_date", "report_date", "reasons", "valid")
-    folder = work_folder(spark, "report-candidates")
-    c.write.partitionBy("valid").parquet(folder)  # rejected ones apart, with their reasons
-    return spark.read.schema(c.schema).parquet(folder)
+    c = Study.open(spark, source).candidates
+    return c.select("path", "ticker", "report_type", "publication_date", "report_date", "reasons", "valid")
 
 
 def ingest_filings(spark: SparkSession, source: str) -> DataFrame:
@@ -187,8 +191,7 @@ def ingest_filings(spark: SparkSession, source: str) -> DataFrame:
     s = Study.open(spark, source)
     store = ing.KeyedStore(spark, table_folder(spark, source, "reports"), REPORT_KEY)
     rejects = s.candidates.where(~F.col("valid")).select("path", "ticker", *REPORT_KEY[1:], "reasons")
-    new = s.reports.join(store.current(REPORT_SCHEMA).select(*REPORT_KEY), on=REPORT_KEY, how="left_anti")
-    store.append(new, rejects)
+    store.append(store.absent(s.reports), rejects)
     return store.current(REPORT_SCHEMA)
 
 
@@ -283,58 +286,56 @@ def label_agreement(spark: SparkSession, source: str) -> DataFrame:
 # ====================================================================== datasets
 
 
-def _write_by_form(df: DataFrame, folder: str) -> DataFrame:
-    """Write one output per model form (partition folders) and read both back."""
-    return csvio.write_by_form(df, folder, MODEL_FORMS)
+def full_text_dataset(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Labelled flattened full text of priced 10-Q and 10-K reports, written per form, also to ``folder`` if given."""
+    return _exported(Study.open(spark, source).full_text_dataset, folder)
 
 
-def full_text_dataset(spark: SparkSession, source: str) -> DataFrame:
-    """Labelled flattened full text of priced 10-Q and 10-K reports, written per form."""
-    d = Study.open(spark, source).full_text_dataset
-    back = _write_by_form(d, work_folder(spark, "full-text-dataset"))
-    return back.select(*d.columns)
+def mda_dataset(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Labelled management discussion sections of priced 10-Q and 10-K reports, written per form, also to ``folder`` if given."""
+    return _exported(Study.open(spark, source).mda_dataset, folder)
 
 
-def mda_dataset(spark: SparkSession, source: str) -> DataFrame:
-    """Labelled management discussion sections of priced 10-Q and 10-K reports, written per form."""
-    d = Study.open(spark, source).mda_dataset
-    back = _write_by_form(d, work_folder(spark, "mda-dataset"))
-    return back.select(*d.columns)
+def _exported(dataset: DataFrame, folder: str | None) -> DataFrame:
+    return csvio.write_by_form(dataset, folder, MODEL_FORMS).select(*dataset.columns) if folder else dataset
 
 
-def token_dataset(spark: SparkSession, source: str) -> DataFrame:
-    """Labelled cleaned token lists of every priced report, written with tokens as a list."""
-    d = Study.open(spark, source).token_dataset
-    folder = work_folder(spark, "token-dataset")
-    d.write.parquet(folder)
-    return spark.read.parquet(folder).select(*d.columns)
+def token_dataset(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Labelled cleaned token lists of every priced report, written with tokens as a list, also to ``folder`` if given."""
+    dataset = Study.open(spark, source).token_dataset
+    if folder:
+        dataset.write.parquet(folder)
+    return dataset
 
 
-def write_by_form(spark: SparkSession, source: str) -> DataFrame:
+def write_by_form(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Write the labelled panel as one output per model form and count what each holds."""
-    folder = work_folder(spark, "panel-by-form")
-    back = _write_by_form(Study.open(spark, source).labelled_panel, folder)
+    back = csvio.write_by_form(Study.open(spark, source).labelled_panel, folder or work_folder(spark, "panel-by-form"), MODEL_FORMS)
     counts = back.groupBy("report_type").agg(F.count("*").alias("n_rows"))
     forms = spark.createDataFrame([(f,) for f in MODEL_FORMS], "report_type string")
     return forms.join(counts, on="report_type", how="left").select("report_type", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
-def write_snapshot_csv(spark: SparkSession, source: str) -> DataFrame:
+def _snapshot(rows: DataFrame, name: str, schema: T.StructType, folder: str | None, run_date: dt.date | None) -> DataFrame:
+    """Write a CSV snapshot named by the run date (default: today) into ``folder`` (default: a new one) and read it back."""
+    spark = rows.sparkSession
+    path = csvio.write_snapshot_csv(rows, folder or work_folder(spark, "snapshots"), name, run_date or dt.datetime.now(dt.timezone.utc).date())
+    return csvio.read_snapshot_csv(spark, path, schema)
+
+
+def write_snapshot_csv(spark: SparkSession, source: str, folder: str | None = None, run_date: dt.date | None = None) -> DataFrame:
     """Companies exported as a dated CSV snapshot and read back."""
-    path = csvio.write_snapshot_csv(Study.open(spark, source).companies, work_folder(spark, "snapshots"), "companies", _today())
-    return csvio.read_snapshot_csv(spark, path, COMPANY_SCHEMA)
+    return _snapshot(Study.open(spark, source).companies, "companies", COMPANY_SCHEMA, folder, run_date)
 
 
-def quotes_snapshot_csv(spark: SparkSession, source: str) -> DataFrame:
+def quotes_snapshot_csv(spark: SparkSession, source: str, folder: str | None = None, run_date: dt.date | None = None) -> DataFrame:
     """Quotes exported as a dated CSV snapshot and read back."""
-    path = csvio.write_snapshot_csv(Study.open(spark, source).quotes, work_folder(spark, "snapshots"), "candles", _today())
-    return csvio.read_snapshot_csv(spark, path, QUOTE_SCHEMA)
+    return _snapshot(Study.open(spark, source).quotes, "candles", QUOTE_SCHEMA, folder, run_date)
 
 
-def reports_snapshot_csv(spark: SparkSession, source: str) -> DataFrame:
+def reports_snapshot_csv(spark: SparkSession, source: str, folder: str | None = None, run_date: dt.date | None = None) -> DataFrame:
     """Reports, whole text included, exported as a dated CSV snapshot and read back."""
-    path = csvio.write_snapshot_csv(Study.open(spark, source).reports, work_folder(spark, "snapshots"), "reports", _today())
-    return csvio.read_snapshot_csv(spark, path, REPORT_SCHEMA)
+    return _snapshot(Study.open(spark, source).reports, "reports", REPORT_SCHEMA, folder, run_date)
 
 
 def read_dataset_csv(spark: SparkSession, source: str) -> DataFrame:
@@ -419,7 +420,7 @@ def lemmatize_tokens(spark: SparkSession, source: str) -> DataFrame:
     words = s.stop_words_only
     tokens = s.report_columns({"_t": lambda c: stop_free_tokens(c, words)})
     distinct = tokens.select(F.explode("_t").alias("token")).distinct()
-    return distinct.select("token", lemma_of(F.col("token"), s.words).alias("lemma"))
+    return distinct.join(s.words.dictionary.withColumnRenamed("form", "token"), "token", "left").select("token", F.coalesce("lemma", "token").alias("lemma"))
 
 
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -472,9 +473,13 @@ def _model_form_tokens(s: Study) -> DataFrame:
     return s.token_dataset.where(F.col("report_type").isin(MODEL_FORMS))
 
 
+def is_long() -> Column:
+    """Whether a report of the token dataset is longer than the limit of its form."""
+    return reduce(or_, [(F.col("report_type") == form) & (F.col("full_content_length") > n) for form, n in LONG_THRESHOLDS.items()])
+
+
 def long_documents_of(tokens: DataFrame) -> DataFrame:
-    limit = F.element_at(F.create_map(*[x for f, n in LONG_THRESHOLDS.items() for x in (F.lit(f), F.lit(n))]), F.col("report_type"))
-    return tokens.where(limit.isNotNull() & (F.col("full_content_length") > limit))
+    return tokens.where(is_long())
 
 
 def long_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -523,9 +528,7 @@ def length_box_stats(spark: SparkSession, source: str) -> DataFrame:
 def long_report_share(spark: SparkSession, source: str) -> DataFrame:
     """Percentage of each form's reports that are long."""
     t = _model_form_tokens(Study.open(spark, source))
-    longs = long_documents_of(t).select(*REPORT_KEY, F.lit(1).alias("_long"))
-    flagged = t.select(*REPORT_KEY).join(longs, on=REPORT_KEY, how="left")
-    counts = flagged.groupBy("report_type").agg(F.count("*").alias("n_reports"), F.count("_long").alias("n_long"))
+    counts = t.groupBy("report_type").agg(F.count("*").alias("n_reports"), F.count_if(is_long()).alias("n_long"))
     forms = spark.createDataFrame([(f,) for f in MODEL_FORMS], "report_type string")
     out = forms.join(counts, on="report_type", how="left").fillna(0, subset=["n_reports", "n_long"])
     share = F.when(F.col("n_reports") > 0, 100.0 * F.col("n_long") / F.col("n_reports"))
@@ -592,7 +595,7 @@ def section_lengths_by_label(spark: SparkSession, source: str) -> DataFrame:
             for name, sec in [(n, extract_section(flat, n)[0]) for n in ("mda", "market_risk", "risk_factors")]
         ])
 
-    rows = s.file_columns(s.labelled_with_path(MODEL_FORMS), {"_c": counts})
+    rows = s.labelled_columns({"_c": counts}, MODEL_FORMS)
     per = rows.select(
         "report_type", "target_3",
         F.explode(F.array(*[F.struct(F.lit(n).alias("section"), F.col(f"_c.{n}").alias("tokens")) for n in ("mda", "market_risk", "risk_factors")])).alias("_s"),
@@ -710,7 +713,7 @@ def _l2_model(s: Study):
     rows = _base_rows(s, "count_unigram")
     data, vocabulary = exps.sparse_features(rows, exp, s.stop_words_only.stop_words)
     data = data.withColumn("label", F.col("target_3").cast("double")).cache()
-    model = fit_logistic(data.where(F.col("split") == "train"), "features", "label", C=1.0, max_iter=1000, partitions=1)
+    model = fit_logistic(data.where(F.col("split") == "train"), "features", "label", C=1.0, max_iter=1000)
     return data, model, vocabulary
 
 
@@ -747,7 +750,7 @@ def fit_logistic_l1(spark: SparkSession, source: str) -> DataFrame:
     t = Study.open(spark, source).token_dataset.where(F.col("report_type") == "10-K")
     pooled = t.select(*REPORT_KEY, "target_1", mean_pool_letters(F.col("tokens")).alias("embedding"))
     train = exps.split_rows(pooled).where((F.col("split") == "train") & F.col("embedding").isNotNull())
-    model = fit_logistic_penalising_intercept(train, "embedding", "target_1", C=3.0, partitions=1)
+    model = fit_logistic_penalising_intercept(train, "embedding", "target_1", C=3.0)
     w = model.coefficients.toArray().tolist()
     rows = [(i, float(c)) for i, c in enumerate(w[:-1])] + [(None, float(w[-1]))]
     return spark.createDataFrame(rows, "feature int, coefficient double")

@@ -2,14 +2,15 @@
 
 ``Study`` builds each stage lazily and memoises the DataFrame (not the data), so
 one job can ask for the panel, the token dataset and the word tables without
-rebuilding their plans.  Text is kept out of every shuffle except one: the
-narrow report index (report key and winning file path) goes through matching,
-deduplication, the as-of join and labelling, and the file text is attached at
-the end by a single join on ``path``.
+rebuilding their plans.  The narrow report index (report key and winning file
+path) goes through matching, deduplication, the as-of join and labelling.  The
+text of the reports is stored once, bucketed by report key, and all text jobs
+read it from there.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import cached_property
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.labels import CLOSE_NAMES, LABEL_NAMES, REPORT_KEY
 from filingscope.functions.text import extract_section, flatten_lines
-from filingscope.operators.words import WordTables, clean_tokens
+from filingscope.operators.words import WordTables, replace_words, stop_free_tokens
 from filingscope.plans import ingest, panel
 from filingscope.sources.filings import read_filings
 from filingscope.sources.payloads import parse_quotes
@@ -71,7 +72,7 @@ class Study:
             _OPEN_STUDIES[key] = study
         return study
 
-    def _stage(self, df: DataFrame) -> DataFrame:
+    def _stage(self, df: DataFrame, by: str | None = None) -> DataFrame:
         """Write a shared stage as a Parquet table in the checkpoint folder and read it back.
 
         Used for the stages every job builds on (companies, quotes, the report
@@ -80,13 +81,13 @@ class Study:
         and avoids recomputing the ingest steps.  Parquet keeps column pruning
         (a job reading report lengths never decodes the token lists), and the
         files live in the shared checkpoint folder, so a lost executor does not
-        lose them.
+        lose them.  Each value of the column ``by`` gets an output folder of its own.
         """
         if not self.materialize:
             return df
         path = work_folder(self.spark, "stages")
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.partitionBy(*[by] if by else []).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     # ------------------------------------------------------------ ingest
     @cached_property
@@ -112,38 +113,34 @@ class Study:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return ingest.validate_reports(self.filings, self.cik_lookup)
+        """Every pair of file and company with its failed rules; valid and rejected ones are stored apart."""
+        return self._stage(ingest.validate_reports(self.filings, self.cik_lookup), by="valid")
 
     @cached_property
     def report_index(self) -> DataFrame:
         """Report key and the path of the file that won it (narrow)."""
         return self._stage(ingest.winning_files(self.candidates).select(*REPORT_KEY, "path"))
 
-    def file_columns(self, narrow: DataFrame, columns: dict[str, Callable[[Column], Column]]) -> DataFrame:
-        """Columns computed from each file's text, joined to rows that carry ``path``.
+    @cached_property
+    def reports(self) -> DataFrame:
+        """The reports table: key plus the winning file's newline-normalised text, stored once.
 
-        The files are first narrowed to the paths in ``narrow`` and the text work
-        runs on the file side, in the file scan's partitions; only the results
-        join the narrow rows.  (Computing after the join would put all the text
-        work into however few partitions the small narrow side has.)
+        It is bucketed by report key, so a join with other columns of the reports
+        shuffles only those.
         """
-        paths = narrow.select("path").distinct()
-        files = self.filings.join(paths, on="path", how="left_semi")
-        derived = files.select("path", *[fn(F.col("content")).alias(name) for name, fn in columns.items()])
-        return narrow.join(derived, on="path", how="inner").drop("path")
-
-    def with_text(self, narrow: DataFrame, name: str = "full_content") -> DataFrame:
-        """Attach each file's newline-normalised text to rows that carry ``path``."""
-        return self.file_columns(narrow, {name: lambda c: c})
+        texts = self.filings.select("path", F.col("content").alias("full_content"))
+        rows = self.report_index.join(texts, "path").select(*REPORT_KEY, "full_content")
+        if not self.materialize:
+            return rows
+        name, buckets = f"filing_reports_{uuid.uuid4().hex}", int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        placed = rows.repartition(buckets, *REPORT_KEY).write.bucketBy(buckets, *REPORT_KEY)
+        placed.option("path", work_folder(self.spark, "reports")).saveAsTable(name)
+        return self.spark.table(name)
 
-    def report_columns(self, columns: dict[str, Callable[[Column], Column]]) -> DataFrame:
-        """Report key plus columns computed from each report's text."""
-        return self.file_columns(self.report_index, columns)
-
-    @cached_property
-    def reports(self) -> DataFrame:
-        """The reports table: key plus the winning file's newline-normalised text."""
-        return self.with_text(self.report_index).select(*REPORT_KEY, "full_content")
+    def report_columns(self, columns: dict[str, Callable[[Column], Column]], forms: list[str] | None = None) -> DataFrame:
+        """Report key plus columns computed from each report's text, where the text lies."""
+        rows = self.reports if forms is None else self.reports.where(F.col("report_type").isin(forms))
+        return rows.select(*REPORT_KEY, *[fn(F.col("full_content")).alias(name) for name, fn in columns.items()])
 
     # ------------------------------------------------------------ panel
     @cached_property
@@ -153,27 +150,26 @@ class Study:
 
     @cached_property
     def price_panel(self) -> DataFrame:
-        idx = self.report_index.join(self.closes, on=REPORT_KEY, how="left")
-        return self.with_text(idx).select(*REPORT_KEY, "full_content", *CLOSE_NAMES)
+        return self.reports.join(self.closes, REPORT_KEY, "left").select(*REPORT_KEY, "full_content", *CLOSE_NAMES)
 
     @cached_property
     def labelled_panel(self) -> DataFrame:
         return panel.labelled_panel(self.closes)
 
-    def labelled_with_path(self, forms: list[str] | None = None) -> DataFrame:
-        lp = self.labelled_panel if forms is None else self.labelled_panel.where(F.col("report_type").isin(forms))
-        return lp.join(self.report_index, on=REPORT_KEY, how="inner")
-
     # ------------------------------------------------------------ datasets
+    def labelled_columns(self, columns: dict[str, Callable[[Column], Column]], forms: list[str] | None = None) -> DataFrame:
+        """The labelled panel with columns computed from each report's text."""
+        rows = self.report_columns(columns, forms).join(self.labelled_panel, REPORT_KEY)
+        return rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, *columns)
+
     @cached_property
     def full_text_dataset(self) -> DataFrame:
-        rows = self.file_columns(self.labelled_with_path(MODEL_FORMS), {"full_content": flatten_lines})
-        return rows.select(*REPORT_KEY, "full_content", *CLOSE_NAMES, *LABEL_NAMES)
+        rows = self.labelled_columns({"full_content": flatten_lines}, MODEL_FORMS)
+        return self._stage(rows.select(*REPORT_KEY, "full_content", *CLOSE_NAMES, *LABEL_NAMES), by="report_type")
 
     @cached_property
     def mda_dataset(self) -> DataFrame:
-        rows = self.file_columns(self.labelled_with_path(MODEL_FORMS), {"MDA": lambda c: extract_section(flatten_lines(c), "mda")[0]})
-        return self._stage(rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, "MDA"))
+        return self._stage(self.labelled_columns({"MDA": lambda c: extract_section(flatten_lines(c), "mda")[0]}, MODEL_FORMS), by="report_type")
 
     @cached_property
     def words(self) -> WordTables:
@@ -186,10 +182,6 @@ class Study:
 
     @cached_property
     def token_dataset(self) -> DataFrame:
-        words = self.words
-        rows = self.file_columns(self.labelled_with_path(), {"tokens": lambda c: clean_tokens(c, words)})
-        return self._stage(
-            rows.select(*REPORT_KEY, *CLOSE_NAMES, *LABEL_NAMES, "tokens").withColumn(
-                "full_content_length", F.size("tokens").cast("int")
-            )
-        )
+        rows = self.labelled_columns({"tokens": lambda c: stop_free_tokens(c, self.words)})
+        rows = replace_words(rows, "tokens", self.words.dictionary)
+        return self._stage(rows.withColumn("full_content_length", F.size("tokens")))

@@ -33,25 +33,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder named by ``spark.checkpoint.dir``, the same in every session.
 
-    Reads ``spark.checkpoint.dir`` (or a directory already set on the context).
-    When neither is set and the master is local, a private temporary folder is
-    created and registered; on a cluster an unset folder is an error, because
-    machine-local folders are not visible to other executors.
+    Spark itself writes checkpoints to a new folder below it each time.  When the
+    setting is absent, the folder given to ``setCheckpointDir`` is used.  With
+    neither, a local session gets a private temporary folder; on a cluster that
+    is an error, because machine-local folders are not visible to other executors.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        master = sc.master or ""
-        if not master.startswith("local"):
+    if configured:
+        return configured.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running filingscope jobs")
-        configured = tempfile.mkdtemp(prefix="filingscope-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="filingscope-checkpoint-"))
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

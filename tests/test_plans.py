@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from filingscope.operators import terms
-from filingscope.operators.words import WordTables, clean_tokens
+from filingscope.operators.words import WordTables, replace_words, stop_free_tokens
 
 
 def plan_text(df):
@@ -11,15 +11,13 @@ def plan_text(df):
 
 
 def test_token_cleaning_uses_hashed_sets_and_no_shuffle(spark):
-    words = WordTables(
-        stop_words=tuple(f"s{i}" for i in range(50)),
-        lemmas=tuple(f"w{i}" for i in range(50)),
-        exceptions={"data": ("datum",)},
-    )
-    df = spark.createDataFrame([("Some text w1s",)], "text string")
-    plan = plan_text(df.select(clean_tokens(F.col("text"), words).alias("t")))
-    assert "INSET" in plan
-    assert "Exchange" not in plan
+    words = WordTables(tuple(f"s{i}" for i in range(50)), spark.createDataFrame([("data", "datum")], "form string, lemma string"))
+    df = spark.createDataFrame([("Some text w1s",)], "text string").select(stop_free_tokens(F.col("text"), words).alias("t"))
+    assert "INSET" in plan_text(df)
+    assert "Exchange" not in plan_text(df)
+    # the dictionary is a subquery of its own; the rows themselves stay where they are
+    rows = [line for line in plan_text(replace_words(df, "t", words.dictionary)).splitlines() if ":" not in line.partition("+-")[0]]
+    assert not any("Exchange" in line for line in rows)
 
 
 def test_top_terms_limits_groups_before_the_shuffle(spark):
