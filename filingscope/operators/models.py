@@ -18,7 +18,6 @@ def fit_logistic(
     max_iter: int = 1000,
     fit_intercept: bool = True,
     tol: float = 1e-10,
-    partitions: int | None = None,
 ) -> LogisticRegressionModel:
     """Binary logistic regression minimising ``penalty(w) + C * sum(log loss)`` on raw features.
 
@@ -27,12 +26,11 @@ def fit_logistic(
     off so the penalty applies to the raw coefficients, and the intercept is not
     penalised (see ``fit_logistic_penalising_intercept``).
 
-    Every iteration is a pass over the training rows.  ``partitions`` merges
-    them into fewer tasks, which is faster where they are few.
+    Every iteration is a pass over the training rows, so they are dealt into
+    partitions of the session's advisory size first: many for a large table, and
+    one for a small table, where starting tasks would take most of the time.
     """
     n = train.count()
-    if partitions:
-        train = train.coalesce(partitions)
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
@@ -44,10 +42,10 @@ def fit_logistic(
         tol=tol,
         family="binomial",
     )
-    return lr.fit(train)
+    return lr.fit(train.select(features, label).hint("rebalance"))
 
 
-def fit_logistic_penalising_intercept(train: DataFrame, features: str, label: str, C: float = 1.0, penalty: str = "l1", max_iter: int = 3000, partitions: int | None = None) -> LogisticRegressionModel:
+def fit_logistic_penalising_intercept(train: DataFrame, features: str, label: str, C: float = 1.0, penalty: str = "l1", max_iter: int = 3000) -> LogisticRegressionModel:
     """Logistic regression whose intercept is penalised as the weight of a constant feature 1.
 
     ``features`` is an array column; the model's last coefficient is the
@@ -57,7 +55,7 @@ def fit_logistic_penalising_intercept(train: DataFrame, features: str, label: st
     """
     rows = train.select(F.concat(features, F.array(F.lit(1.0))).alias("x"), F.col(label).cast("double").alias("y"))
     both = rows.union(rows.select(F.transform("x", lambda v: -v), 1 - F.col("y"))).select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
-    return fit_logistic(both.cache(), "features", "label", C=C / 2, penalty=penalty, max_iter=max_iter, fit_intercept=False, partitions=partitions)
+    return fit_logistic(both.cache(), "features", "label", C=C / 2, penalty=penalty, max_iter=max_iter, fit_intercept=False)
 
 
 def margins(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:

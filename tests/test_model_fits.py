@@ -26,7 +26,7 @@ def test_intercept_is_penalised_like_a_weight(spark):
     x = random.normal(size=(60, 4))
     label = (x[:, 0] + random.normal(size=60) + 0.8 > 0).astype(int)
     rows = spark.createDataFrame([(row.tolist(), int(y)) for row, y in zip(x, label)], "v array<double>, y int")
-    model = fit_logistic_penalising_intercept(rows, "v", "y", C=3.0, partitions=1)
+    model = fit_logistic_penalising_intercept(rows, "v", "y", C=3.0)
     expected = _proximal_minimum(np.column_stack([x, np.ones(60)]), 2 * label - 1, 3.0)
     assert abs(expected[-1]) > 0.05
     np.testing.assert_allclose(model.coefficients.toArray(), expected, atol=2e-4)
