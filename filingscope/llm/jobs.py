@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingscope.llm import language_id, main_text, mixing, packing, quality_rules, quality_score, repeated_passages, shingle_join, vector_search
+from filingscope.llm import hashed_neighbours, language_id, main_text, mixing, packing, quality_rules, quality_score, repeated_passages, shingle_join, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches by inner product of every fiftieth embedding among all others."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     return vector_search.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About twenty nearest embeddings, by inner product, of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return hashed_neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
