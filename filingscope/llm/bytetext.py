@@ -73,12 +73,12 @@ class RangeHash:
         return mix((self.sums[length:] - self.sums[:count]) * _powers["down"][:count])
 
 
-def map_slices(df: DataFrame, column: str, schema: str, function: Callable[[pa.RecordBatch], pa.RecordBatch | None]) -> DataFrame:
-    """Apply ``function`` to bounded runs of rows, as an Arrow map without shuffle."""
+def map_slices(df: DataFrame, column: str, schema: str, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], limit: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``function`` to runs of rows with about ``limit`` bytes of text, as an Arrow map without shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch, column):
+            for part in row_slices(batch, column, limit):
                 out = function(part)
                 if out is not None:
                     yield out

@@ -18,6 +18,8 @@ from filingscope.llm.packing_plan import plan
 
 #: Words whose ids a task remembers; it starts afresh beyond that.
 _WORDS = 1_500_000
+#: Bytes of text encoded together.  The more there are, the fewer words are looked up again.
+TEXT_BYTES = 4_000_000
 #: Parts in which the pieces of one length are numbered.
 _PARTS = 64
 
@@ -98,7 +100,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
         return pa.RecordBatch.from_arrays(columns, names)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return map_slices(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "text", schema, cut)
+    return map_slices(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "text", schema, cut, TEXT_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
