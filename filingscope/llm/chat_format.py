@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.llm.bytetext import map_slices, whole_groups
-from filingscope.llm.packing import WordEncoder
+from filingscope.llm.packing import TEXT_BYTES, WordEncoder
 
 START, END = "<|im_start|>", "<|im_end|>"
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
@@ -25,7 +25,6 @@ _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 _TURNS = 256
 #: Windows' worth of tokens that one task formats together.
 _WINDOWS = 64
-_MARKS = 6
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -47,6 +46,11 @@ def _plain_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role), flags=re.DOTALL)
 
 
+def _formatted(role: str, text: str) -> tuple[str, str]:
+    """What stands before a turn's end mark: its head and its escaped text."""
+    return f"{START}{_role(role)}\n", escape(text)
+
+
 def _windows(rows: list[dict], budget: int, history: int) -> list[tuple]:
     """Formatted windows over the new turns of ``rows``, which are in order."""
     system = [r for r in rows if r["kind"] == "system"]
@@ -59,12 +63,13 @@ def _windows(rows: list[dict], budget: int, history: int) -> list[tuple]:
     while at < len(turns):
         room = budget - sum(r["tokens"] for r in system)
         begin = min(at, int(np.searchsorted(sums, sums[at] - max(0, min(history, room // 2)))))
+        begin = max(begin, min(at, int(np.searchsorted(sums, sums[at + 1] - room))))  # the next turn comes before history
         fixed = [] if opened and begin == 0 else system
         room = room if fixed else budget
         end = max(at + 1, int(np.searchsorted(sums, sums[begin] + room, "right")) - 1)
         text, spans, length = [], [], 0
         for k, turn in enumerate([*fixed, *turns[begin:end]]):
-            head, body = f"{START}{_role(turn['role'])}\n", escape(turn["text"])
+            head, body = _formatted(turn["role"], turn["text"])
             if k >= len(fixed) + at - begin and turn["role"] == "assistant":
                 spans.append({"start": length + len(head), "end": length + len(head) + len(body)})
             text.append(f"{head}{body}{END}\n")
@@ -89,11 +94,12 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = 4096, h
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         if tokenizer not in _encoders:
             _encoders[tokenizer] = WordEncoder(tokenizer)
-        tokens = np.diff(_encoders[tokenizer].encode(part.column("text"))[1]) + _MARKS
+        turns = [f"{''.join(_formatted(*turn))}{END}\n" for turn in zip(part.column("role").to_pylist(), part.column("text").to_pylist())]
+        tokens = np.diff(_encoders[tokenizer].encode(pa.array(turns, pa.string()))[1])
         return pa.RecordBatch.from_arrays([*part.columns, pa.array(tokens, pa.int64())], [*part.schema.names, "tokens"])
 
     clean = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = map_slices(clean, "text", "conv_id long, turn long, role string, text string, tokens long", count)
+    counted = map_slices(clean, "text", "conv_id long, turn long, role string, text string, tokens long", count, TEXT_BYTES)
     counted = counted.withColumn("conv", F.xxhash64("conv_id")).withColumn("block", F.coalesce(F.floor(F.col("turn") / _TURNS), F.lit(_LEAST_BLOCK)))
 
     whole, earlier = Window.partitionBy("conv"), Window.partitionBy("conv").orderBy("block")

@@ -237,6 +237,23 @@ def test_conversations_survive_formatting(spark):
         assert (found[conv].n_turns, found[conv].loss_chars, found[conv].loss_sha256) == (len(own), len(target), hashlib.sha256(target.encode()).hexdigest())
 
 
+def test_windows_keep_to_their_budget(spark):
+    """Only a window whose one new turn is too long beside the system turn has more tokens, and it repeats nothing else."""
+    from tokenizers import Tokenizer
+
+    # made-up turns, many of them a few words long
+    pick = random.Random(4)
+    rows = [(c, t, "system" if t == 0 and c else ("user", "assistant")[t % 2], _prose(c * 1000 + t, pick.choice([1, 2, 3, 60, 150]))) for c in range(3) for t in range(300)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, over = Tokenizer.from_file(path), 0
+    for w in chat_format.format_conversations(turns, path, budget=600, history=200).collect():
+        if len(tokenizer.encode(w.text, add_special_tokens=False).ids) > 600:
+            over += 1
+            assert w.text.count(chat_format.START) - w.n_repeated == 1 and w.n_repeated == (w.conv_id > 0)
+    assert 0 < over < 400
+
+
 def test_turn_longer_than_two_parts(spark):
     # made-up turns
     rows = [(1, 0, "system", "be brief"), (1, 1, "user", _prose(1, 1500)), (1, 2, "assistant", "short answer"), (2, 0, "system", "be kind"), (2, 1, "assistant", _prose(2, 1500))]
