@@ -114,7 +114,7 @@ def _tree_nodes(leaves: DataFrame, fanout: int, most: int, every: bool) -> DataF
         tier = grown.where((F.col("level") == base) & (F.col("nodes") > 1)).drop("level")
 
 
-def prove_leaves(leaves: DataFrame, keep: Sequence[str], fanout: int = 3, levels: int = 9) -> DataFrame:
+def prove_leaves(leaves: DataFrame, keep: Sequence[str], fanout: int = 3, levels: int = 7) -> DataFrame:
     """The columns ``keep`` of each row with its ``leaf``, ``subroot``, ``root`` and ``proof``.
 
     ``leaves`` has a ``leaf`` digest for each row and the name of its ``tree``.
