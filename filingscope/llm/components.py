@@ -15,6 +15,24 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_ASIDE = "_set_aside"
+
+
+def set_aside(documents: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and one that holds all others, so that their names cannot clash with working columns."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in used]
+    return documents.select(*used, F.struct(*others).alias(_ASIDE)) if others else documents.select(*used)
+
+
+def put_back(rows: DataFrame, documents: DataFrame, *used: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` with the columns of ``documents`` in their order: those ``used`` as they are now, the others as set aside.
+
+    Columns named in ``extra`` follow, in place of a document's own of that name.
+    """
+    own = [F.col(c) if c in used else F.col(f"{_ASIDE}.`{c}`").alias(c) for c in documents.columns if c not in extra]
+    return rows.select(*own, *extra)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` of every node of ``links`` (columns ``a``, ``b``); component is the smallest node.
 

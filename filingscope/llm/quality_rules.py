@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingscope.llm.components import saved
+from filingscope.llm.components import put_back, saved, set_aside
 
 SPACE = "[\\x20\\x09-\\x0D]+"
 #: Words of a window that is looked for again in the same text.
@@ -197,4 +197,5 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the base test and the learned rules keep, unchanged."""
-    return judge_documents(documents, labels).where("kept").select(*documents.columns)
+    judged = judge_documents(set_aside(documents, "doc_id", "text"), labels)
+    return put_back(judged.where("kept"), documents, "doc_id", "text")

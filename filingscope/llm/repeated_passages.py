@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix, whole_groups
-from filingscope.llm.components import maybe_in, saved
+from filingscope.llm.components import maybe_in, put_back, saved, set_aside
 
 #: Bytes at a suffix's start that decide whether it is sampled, and by which it is sorted.
 _HEAD = 32
@@ -232,10 +232,14 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: i
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
-    """The documents with repeated passages cut out of ``text``; documents left blank go."""
-    found = remove_repeated_passages(documents, length, whole_characters=True)
+    """The documents with repeated passages cut out of ``text``; documents left blank go.
+
+    ``n_chars``, where there is one, follows the text.  All other columns stay.
+    """
+    used = [c for c in ("text", "n_chars") if c in documents.columns]
+    found = remove_repeated_passages(set_aside(documents, *used), length, whole_characters=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     found = found.withColumn("text", text).where((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
-    if "n_chars" in documents.columns:
+    if "n_chars" in used:
         found = found.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return found.select(*documents.columns)
+    return put_back(found, documents, *used)

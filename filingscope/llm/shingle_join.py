@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix, row_slices, whole_groups
-from filingscope.llm.components import connected_components, maybe_in, saved
+from filingscope.llm.components import connected_components, maybe_in, put_back, saved, set_aside
 
 #: Shingles counted together in one task before the repeated ones are reported.
 _BLOCK_SHINGLES = 4_000_000
@@ -291,8 +291,8 @@ def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     rows = rows.select(F.xxhash64("doc_id", "text_id").alias("row_id"), (F.col("place") == F.col("first")).alias("stays"), "n")
     surplus = saved(rows.where("n > 1 or not stays").drop("n"), "surplus-rows")
 
-    named = documents.withColumn("row_id", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    named = set_aside(documents, "doc_id", "text").withColumn("row_id", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
     touched = maybe_in(surplus.select("row_id"), "row_id")
     alone = named.where(~touched).union(named.where(touched).join(surplus, "row_id", "left_anti").select(named.columns))
     repeated = named.where(touched).join(surplus.where("stays"), "row_id", "left_semi").dropDuplicates(["row_id"])
-    return alone.union(repeated.select(named.columns)).select(*documents.columns)
+    return put_back(alone.union(repeated.select(named.columns)), documents, "doc_id", "text")

@@ -279,3 +279,26 @@ def test_components_and_filter(spark):
 @pytest.mark.parametrize("job", [shingle_join.similar_documents, repeated_passages.remove_repeated_passages, mixing.mix_sources])
 def test_empty_tables(documents, job):
     assert job(documents.limit(0)).count() == 0
+
+
+def test_the_pipeline_keeps_columns_of_any_name(spark, tmp_path, texts):
+    """All stages in a row over null, blank and repeated rows whose extra columns are named like working ones."""
+    taken = ["times", "chances", "origin", "place", "copy", "n_words", "n_symbols", "kept", "stats", "lows", "text_id", "n_bytes", "row_id", "a.b"]
+    good = [_prose(seed, 150) for seed in range(100, 130)]
+    rows = [(i, t, "en", f"s{i % 3}", len(t or ""), *[f"{c} {i}" for c in taken]) for i, t in enumerate([*good, *good[:5], *texts])]
+    fields = ["doc_id long", "text string", "lang string", "source string", "n_chars long", *(f"`{c}` string" for c in taken)]
+    documents = spark.createDataFrame([*rows, rows[0]], ", ".join(fields))
+    spark.createDataFrame([(i, i % 2, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    now = documents
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        now = stage(spark, now, str(tmp_path))
+        assert now.columns == documents.columns, name
+        for r in now.collect():
+            assert [r[c] for c in taken] == [f"{c} {r.doc_id}" for c in taken], name
+            assert r.n_chars == len(r.text), name
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert packed and all(len(r.ids) == r.length for r in packed)
+    documents.limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    spark.read.parquet(f"{tmp_path}/labels.parquet").write.parquet(f"{tmp_path}/empty/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
