@@ -7,6 +7,11 @@ cut out, the sources are mixed, and the result is packed into sequences.
 Each stage takes the session, its predecessor's documents and the folder of
 the other tables.  Its result is written and read again before the next stage,
 so a lost executor repeats one stage at most.
+
+Null and blank texts are rejected by the first stage.  Repeated rows count as
+near copies, of which the row with the smallest doc_id stays.  Columns that a
+stage does not use pass through all but the last one unchanged, whatever their
+names.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from filingscope.llm.components import saved
-from filingscope.llm.mixing import mix_sources
+from filingscope.llm.mixing import mixed_documents
 from filingscope.llm.packing import packed_documents
 from filingscope.llm.quality_rules import good_documents
 from filingscope.llm.repeated_passages import without_repeated_passages
@@ -40,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out at random so that small sources get a larger share."""
-    return mix_sources(docs).select(*docs.columns)
+    return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
