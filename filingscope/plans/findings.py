@@ -68,12 +68,12 @@ def universe_coverage(spark: SparkSession, source: str) -> DataFrame:
     return out.select("ticker", "has_company", "n_quotes", "first_quote", "last_quote", *counts, "longest_gap_days")
 
 
-def _priced_days(s: Study) -> DataFrame:
-    """Publication days of each ticker: number of priced reports, and the quotes ``before`` and ``after_<horizon>``."""
-    days = drop_unpriced(s.closes).groupBy("ticker", "publication_date").agg(F.count("*").alias("n"))
+def report_days(reports: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Publication days of each ticker: number of reports ``n``, and the quotes ``before`` and ``after_<horizon>``."""
+    days = reports.groupBy("ticker", "publication_date").agg(F.count("*").alias("n"))
     offsets = F.array(*[F.lit(o) for o in sorted(set(HORIZONS.values()))])
     probes = days.withColumn("offset", F.explode(offsets)).withColumn("probe_day", F.date_add("publication_date", F.col("offset")))
-    near = neighbours(probes, s.quotes, "ticker", "probe_day", "quote_date", ["close"]).withColumnRenamed("day", "probe_day")
+    near = neighbours(probes, quotes, "ticker", "probe_day", "quote_date", ["close"]).withColumnRenamed("day", "probe_day")
     after = [F.max(F.when(F.col("offset") == o, F.col("after"))).alias(f"after_{h}") for h, o in HORIZONS.items()]
     before = F.max(F.when(F.col("offset") == 0, F.col("before"))).alias("before")
     return probes.join(near, ["ticker", "probe_day"]).groupBy("ticker", "publication_date", "n").agg(before, *after)
@@ -98,7 +98,7 @@ def suspected_splits(spark: SparkSession, source: str) -> DataFrame:
         changed = direction_label(after * F.col("factor"), before) != direction_label(after, before)
         return F.when(between(horizon) & changed, F.col("n")).otherwise(0)
 
-    reached = splits.join(_priced_days(s), "ticker").groupBy("ticker", "split_date").agg(
+    reached = splits.join(report_days(drop_unpriced(s.closes), s.quotes), "ticker").groupBy("ticker", "split_date").agg(
         F.sum(F.when(between(30), F.col("n")).otherwise(0)).alias("n_reports"),
         F.sum(sum(falsified(h) for h in HORIZONS)).alias("n_false_labels"),
     )

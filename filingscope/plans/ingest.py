@@ -264,6 +264,10 @@ class KeyedStore:
         """The rejected rows of all batches."""
         return self._read("rejects", schema)
 
+    def is_loaded(self) -> bool:
+        """Whether any batch has been stored."""
+        return bool(self._committed())
+
     def absent(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet."""
         return rows.join(self.current(rows.schema).select(*self.keys), self.keys, "left_anti")

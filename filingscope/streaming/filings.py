@@ -65,5 +65,6 @@ def reports_from_log(spark: SparkSession, work: str) -> DataFrame:
     cands = read_log(spark, f"{work}/log", "candidates", CANDIDATE_SCHEMA)
     winners = ingest.first_per_key(cands.select(*ingest.REPORT_KEY, "path", "modified_at"), ingest.REPORT_KEY,
                                    [F.col("modified_at"), F.col("path")])
-    texts = cands.select("path", "full_content").dropDuplicates(["path"])
+    # a file's text is logged once for each company that it matches
+    texts = cands.select("path", "full_content").join(winners.select("path"), "path", "left_semi").dropDuplicates(["path"])
     return winners.join(texts, on="path").select(*ingest.REPORT_KEY, "full_content")
