@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from filingscope.llm.bytetext import map_slices, mix
 from filingscope.llm.components import saved
 
-#: Letters of the longest piece that is looked up, and of a stretch of a longer word.
-_PIECE, _WORD = 8, 48
+#: Letters of words that are summed over together.
+_LETTERS = 400_000
+#: Letters after which sums are scaled, to keep long words within the range of doubles.
+_SCALED = 16
 _ROUNDS = 4
 #: Words whose likelihoods a task keeps, so that frequent words are scored once and not with every batch.
 _REMEMBERED = 200_000
@@ -33,13 +35,13 @@ def vocabulary(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= _PIECE and p.replace("▁", "a").isalpha() and p.rfind("▁") <= 0})
+    return sorted({p for p in pieces if p.replace("▁", "a").isalpha() and p.rfind("▁") <= 0})
 
 
-def _hashes(codes: np.ndarray) -> list[np.ndarray]:
-    """Hash of the piece of 1, 2, ... letters that begins at each place of each word."""
+def _hashes(codes: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Hash of the piece of 1, 2, ... ``longest`` letters that begins at each place of each word."""
     total, found = np.zeros(codes.shape, np.uint64), []
-    for k in range(min(_PIECE, codes.shape[1])):
+    for k in range(min(longest, codes.shape[1])):
         shifted = np.zeros(codes.shape, np.uint64)
         shifted[:, : codes.shape[1] - k] = codes[:, k:]
         total = mix(total * _STEP + shifted)
@@ -51,7 +53,8 @@ class PieceModel:
     """Piece probabilities by language.  The last row stands for letters outside the vocabulary."""
 
     def __init__(self, pieces: list[str], languages: list[str]):
-        hashes = np.concatenate([_hashes(_letters([p])[0])[len(p) - 1][:, 0] for p in pieces])
+        self.longest = max(map(len, pieces))
+        hashes = np.concatenate([_hashes(_letters([p])[0], self.longest)[len(p) - 1][:, 0] for p in pieces])
         order = np.argsort(hashes)
         self.keys, self.languages = hashes[order], languages
         lengths = np.array([*map(len, pieces)])[order]
@@ -61,7 +64,7 @@ class PieceModel:
     def _found(self, codes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
         """Row of the piece of each length at each place, or -1."""
         result = []
-        for k, hashes in enumerate(_hashes(codes)):
+        for k, hashes in enumerate(_hashes(codes, self.longest)):
             at = np.searchsorted(self.keys, hashes).clip(max=len(self.keys) - 1)
             row = np.where(self.keys[at] == hashes, at, -1 if k else len(self.keys))
             result.append(np.where(np.arange(codes.shape[1]) + k < lengths[:, None], row, -1))
@@ -76,11 +79,11 @@ class PieceModel:
         for end in range(1, width + 1):
             for k in range(min(end, len(rows))):
                 sums[end] += sums[end - 1 - k] * chance[rows[k][:, end - 1 - k]]
-            if end % 16 == 0:  # keeps long words within the range of doubles
-                top = np.maximum(sums[max(0, end - _PIECE) : end + 1].max(axis=0), 1e-300)
+            if end % _SCALED == 0:
+                top = np.maximum(sums[max(0, end - self.longest) : end + 1].max(axis=0), 1e-300)
                 live = lengths[:, None] >= end
                 scale += np.where(live, np.log(top), 0)
-                sums[max(0, end - _PIECE) : end + 1] /= np.where(live, top, 1)
+                sums[max(0, end - self.longest) : end + 1] /= np.where(live, top, 1)
         last = sums[lengths, np.arange(len(codes))]
         return sums, np.log(np.maximum(last, 1e-300)) + scale
 
@@ -90,18 +93,37 @@ class PieceModel:
         chance = np.append(self.chance[:, language], 0)
         width = codes.shape[1]
         ahead, behind = np.zeros((width + 1, len(codes))), np.zeros((width + 1, len(codes)))
+        ahead_log, behind_log = np.zeros(ahead.shape), np.zeros(behind.shape)  # what has been divided out at each place
         ahead[0], behind[lengths, np.arange(len(codes))] = 1, 1
+
+        def scale(sums: np.ndarray, logs: np.ndarray, near: slice) -> np.ndarray:
+            """Divide the sums that are still to be used by the greatest of them."""
+            top = sums[near].max(axis=0)
+            top = np.where(top > 0, top, 1)
+            sums[near] /= top
+            logs[near] += np.log(top)
+            return np.log(top)
+
+        divided = np.zeros(len(codes))
         for end in range(1, width + 1):
             for k in range(min(end, len(rows))):
                 ahead[end] += ahead[end - 1 - k] * chance[rows[k][:, end - 1 - k]]
+            ahead_log[end] = divided
+            if end % _SCALED == 0:
+                divided = divided + scale(ahead, ahead_log, slice(max(0, end - self.longest), end + 1))
+        divided = np.zeros(len(codes))
         for begin in range(width - 1, -1, -1):
             for k in range(min(width - begin, len(rows))):
                 behind[begin] += behind[begin + 1 + k] * chance[rows[k][:, begin]]
-        total, used = np.maximum(behind[0], 1e-290), np.zeros(len(chance))
+            behind_log[begin] = divided
+            if begin % _SCALED == 0:
+                divided = divided + scale(behind, behind_log, slice(begin, begin + self.longest + 1))
+        total, used = np.log(behind[0]) + behind_log[0], np.zeros(len(chance))
         for begin in range(width):
             for k in range(min(width - begin, len(rows))):
                 row = rows[k][:, begin]
-                np.add.at(used, row, ahead[begin] * chance[row] * behind[begin + 1 + k] / total * counts)
+                within = np.exp(ahead_log[begin] + behind_log[begin + 1 + k] - total)
+                np.add.at(used, row, ahead[begin] * chance[row] * behind[begin + 1 + k] * within * counts)
         return used[:-1]
 
 
@@ -121,19 +143,15 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Stretches of words in groups of like length: word number, letters and lengths."""
-    owner, parts = [], []
-    for i, word in enumerate(words):
-        word = "▁" + word if word else word
-        for start in range(0, len(word), _WORD):
-            owner.append(i)
-            parts.append(word[start : start + _WORD])
-    sizes, owner = np.array([*map(len, parts)], int), np.array(owner, int)
-    for low, high in ((0, 6), (6, 9), (9, 12), (12, 16), (16, 24), (24, _WORD)):
+    """Whole words in groups of like length: word number, letters and lengths.  Empty words are left out."""
+    sizes = np.array([len(word) + 1 if word else 0 for word in words], int)
+    low, high = 0, 6
+    while low < sizes.max(initial=0):
         inside = np.flatnonzero((sizes > low) & (sizes <= high))
-        for chunk in np.array_split(inside, len(inside) // 20_000 + 1):
+        for chunk in np.array_split(inside, len(inside) * high // _LETTERS + 1):
             if len(chunk):
-                yield owner[chunk], *_letters([parts[i] for i in chunk])
+                yield chunk, *_letters(["▁" + words[i] for i in chunk])
+        low, high = high, high * 4 // 3 + 1
 
 
 def fit(labelled: DataFrame, pieces: list[str], most_documents: int = 2_000) -> PieceModel | None:

@@ -173,12 +173,37 @@ def test_languages(spark):
     assert [found[i].lang_pred for i in (500, 501, 502)] == ["und", "und", "xx"]
 
 
-def test_word_likelihood_sums_all_segmentations():
-    model = language_id.PieceModel(["▁", "a", "b", "ab", "▁a"], ["xx"])
-    codes, lengths = language_id._letters(["▁ab"])
-    chance = {p: model.chance[np.flatnonzero(model.keys == language_id._hashes(language_id._letters([p])[0])[len(p) - 1][0, 0])[0], 0] for p in ("▁", "a", "b", "ab", "▁a")}
-    total = chance["▁"] * chance["a"] * chance["b"] + chance["▁a"] * chance["b"] + chance["▁"] * chance["ab"]
-    assert np.isclose(np.exp(model.forward(codes, lengths)[1][0, 0]), total)
+def test_long_words_are_summed_over_all_segmentations():
+    """Likelihoods and expected piece counts of whole words against a plain recursion, for pieces of up to 20 letters."""
+    pieces = ["▁", "a", "b", "ab", "▁a", "bab", "a" * 11, "ab" * 10, "é"]
+    model = language_id.PieceModel(pieces, ["xx"])
+    chance = np.random.default_rng(1).uniform(1e-4, 0.02, len(model.chance))
+    model.chance = chance[:, None]
+    keys = {p: int(np.flatnonzero(model.keys == language_id._hashes(language_id._letters([p])[0], 20)[len(p) - 1][0, 0])[0]) for p in pieces}
+
+    def likelihood(word, chance):
+        """Natural logarithm, from sums that are scaled at every letter."""
+        sums, scale = [1.0], 0.0
+        for end in range(1, len(word) + 1):
+            cuts = [(word[end - k : end], sums[-k]) for k in range(1, min(20, end) + 1)]
+            total = sum(x * chance[keys[p]] for p, x in cuts if p in keys)
+            total += 0 if word[end - 1] in keys else sums[-1] * chance[-1]  # a letter that no piece has
+            sums, scale = [x / total for x in [*sums[-20:], total]], scale + np.log(total)
+        return scale
+
+    words = ["ab", "", "ab" * 150, "a" * 700, "xaéb" * 40, "b", "ab" * 24 + "a"]
+    found = dict.fromkeys(range(len(words)))
+    for owner, codes, lengths in language_id._by_length(words):
+        used = [model.expected(codes[i : i + 1], lengths[i : i + 1], np.ones(1), 0) for i in range(len(owner))]
+        found.update(zip(owner.tolist(), zip(model.forward(codes, lengths)[1][:, 0], used)))
+    assert found.pop(1) is None
+    for i, (score, used) in found.items():
+        word = "▁" + words[i]
+        assert np.isclose(score, likelihood(word, chance), rtol=1e-9)
+        for row in range(len(chance)):  # how a piece's chance moves the likelihood is how often it is used
+            step = np.where(np.arange(len(chance)) == row, 1e-5, 0)
+            slope = (likelihood(word, chance * np.exp(step)) - likelihood(word, chance * np.exp(-step))) / 2e-5
+            assert np.isclose(used[row], slope, rtol=1e-3, atol=1e-4), (words[i][:9], row)
 
 
 def test_main_text(spark):
