@@ -274,7 +274,7 @@ class KeyedStore:
 
     def append(self, rows: DataFrame, rejects: DataFrame | None = None) -> None:
         """Store a batch.  It may be computed from the table itself.  Rejects stored earlier are not repeated."""
-        batch = uuid.uuid4().hex
+        batch = f"batch={uuid.uuid4().hex}"
         if rejects is None:
             rejects = rows.limit(0)
         else:
