@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingscope.llm.bytetext import flat_bytes, map_slices
+from filingscope.llm.bytetext import SLICE_BYTES, flat_bytes, map_slices
 from filingscope.llm.components import saved
 from filingscope.llm.packing_plan import plan
 
@@ -100,7 +100,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
         return pa.RecordBatch.from_arrays(columns, names)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return map_slices(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "text", schema, cut, TEXT_BYTES)
+    return map_slices(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "text", schema, cut, SLICE_BYTES if with_ids else TEXT_BYTES)  # ids take more memory than all else
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
