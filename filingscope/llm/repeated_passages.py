@@ -1,14 +1,16 @@
 """Removal of passages that occur more than once anywhere in a corpus, byte-exact.
 
-The index is a family of sorted suffix tables whose sizes double.  A new batch
-gets its own table, which is merged with the newest level while both hold as
-many batches.  Scanning the levels together yields the suffix starts that occur
-more than once.
+The index is a family of sparse suffix arrays whose sizes double.  A new batch
+gets its own array, in the order of its suffixes' bytes, which is merged with
+the newest level while both hold as many batches.  The last batch is scanned
+together with all levels, which yields the suffix starts that occur more than
+once.  Each array is spread over partitions by suffix start, so equal starts of
+all levels meet in one place.
 
 Only sampled suffixes are indexed.  A suffix is sampled where the hash of its
 first bytes is the least within a window, so any string as long as a match
-holds a sample at the same place in each of its copies.  The order within a
-table is that of this hash.  Matches are then settled on the surrounding bytes.
+holds a sample at the same place in each of its copies.  Matches are then
+settled on the surrounding bytes.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ _HEAD = 32
 _GROUP = 2_048
 #: Surroundings of one suffix start from which they are compared by a shuffle instead.
 _LARGE = 16_384
-_PLACE = "text_id long, pos int, gram long, context long"
+_PLACE = "text_id long, pos int, last int, n long, start binary, context long"
 
 
 def _over_windows(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -61,23 +63,33 @@ def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tupl
 
 
 def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """Sampled suffixes of each text, with a hash of all bytes that a match over them can reach."""
+    """Sampled suffixes of each text: their first bytes, and a hash of all bytes that a match over them can reach.
+
+    A text that repeats a short pattern is sampled at each repeat.  Such suffixes
+    with equal surroundings form one row, from ``pos`` to ``last``, of ``n`` suffixes.
+    """
 
     def sample(part: pa.RecordBatch) -> pa.RecordBatch | None:
         data, offsets = flat_bytes(part.column("text"))
-        at, heads, hashes = sampled_suffixes(data, offsets, length)
+        at, _, hashes = sampled_suffixes(data, offsets, length)
         row = np.searchsorted(offsets, at, "right") - 1
         start, end = np.maximum(at - (length - _HEAD), offsets[row]), np.minimum(at + length, offsets[row + 1])
         context = mix(hashes.of(start, end) + (at - start).astype(np.uint64))
-        ids = part.column("text_id").to_numpy(zero_copy_only=False)[row]
-        arrays = [pa.array(ids, pa.int64()), pa.array(at - offsets[row], pa.int32()), pa.array(heads.view(np.int64)), pa.array(context.view(np.int64))]
-        return pa.RecordBatch.from_arrays(arrays, ["text_id", "pos", "gram", "context"])
+        order = np.lexsort((at, context, row))
+        at, row, context = at[order], row[order], context[order]
+        first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(context, prepend=context[:1]) != 0) | (np.diff(at, prepend=at[:1]) > length))
+        ends = np.append(first[1:], len(at))[: len(first)]
+        last, at, row = at[ends - 1], at[first], row[first]
+        starts = data[at[:, None] + np.arange(_HEAD)]
+        starts = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.arange(0, starts.size + 1, _HEAD, dtype=np.int32)), pa.py_buffer(starts)])
+        arrays = [part.column("text_id").take(pa.array(row)), pa.array(at - offsets[row], pa.int32()), pa.array(last - offsets[row], pa.int32())]
+        return pa.RecordBatch.from_arrays([*arrays, pa.array(ends - first), starts, pa.array(context[first].view(np.int64))], ["text_id", "pos", "last", "n", "start", "context"])
 
     return map_slices(texts, "text", _PLACE, sample)
 
 
 class SuffixLevels:
-    """Sorted suffix tables in levels; each level holds twice as many batches as the next."""
+    """Suffix arrays in levels, each of at least twice as many batches as the next."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
@@ -88,12 +100,12 @@ class SuffixLevels:
         while self.levels and self.levels[-1][0] == batches:
             suffixes = suffixes.union(self.levels.pop()[1])
             batches *= 2
-        self.levels.append((batches, saved(suffixes.repartition("gram").sortWithinPartitions("gram"), "suffix-level")))
+        self.levels.append((batches, saved(suffixes.repartition("start").sortWithinPartitions("start"), "suffix-level")))
 
     def scan(self, suffixes: DataFrame) -> DataFrame:
         """Merge a new batch with all levels; the suffixes of either whose start occurs more than once."""
         merged = reduce(DataFrame.union, (table for _, table in self.levels), suffixes)
-        return merged.repartition("gram").withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1").drop("n")
+        return merged.repartition("start").withColumn("found", F.sum("n").over(Window.partitionBy("start"))).where("found > 1").drop("found")
 
 
 def _surroundings(documents: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -168,7 +180,7 @@ def _settled(around: DataFrame, length: int) -> DataFrame:
     return small.union(large)
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: int = 2, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: int = 4, whole_characters: bool = False) -> DataFrame:
     """The documents with ``n_bytes, n_removed, n_spans`` and ``kept``, the bytes that remain.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts at
@@ -178,7 +190,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: i
 
     Null texts count as empty.  Repeated rows are copies of each other.  Texts
     shorter than ``length`` stay as they are.  Columns of the four result names
-    are replaced.  An empty table gives an empty table.
+    are replaced.  An empty table gives an empty table.  The texts are indexed in
+    ``batches``, dealt by a hash of the text.
     """
     results = ["n_bytes", "n_removed", "n_spans", "kept"]
     documents = documents.drop(*results, "text_id", "lows", "highs").withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
@@ -188,14 +201,14 @@ def remove_repeated_passages(documents: DataFrame, length: int = 200, batches: i
     for part in parts[:-1]:
         index.add(part)
 
-    by_gram, same = Window.partitionBy("gram"), Window.partitionBy("gram", "context")
-    places = index.scan(parts[-1]).groupBy("gram", "context", "text_id", "pos").agg(F.count("*").alias("n"))
+    by_start, same = Window.partitionBy("start"), Window.partitionBy("start", "context")
+    places = index.scan(parts[-1]).groupBy("start", "context", "text_id", "pos", "last").agg(F.sum("n").alias("n"))
     places = places.withColumn("copies", F.sum("n").over(same)).withColumn("first", F.row_number().over(same.orderBy("text_id", "pos")) == 1)
-    unsettled = F.min("copies").over(by_gram) == 1
-    places = places.withColumn("rivals", F.when(unsettled, F.sum(F.col("first").cast("long")).over(by_gram)))
-    places = saved(places.where("copies > 1 or rivals > 1").select("text_id", "pos", "gram", "copies", "rivals", "first"), "suffix-places")
+    unsettled = F.min("copies").over(by_start) == 1
+    places = places.withColumn("rivals", F.when(unsettled, F.sum(F.col("first").cast("long")).over(by_start)))
+    places = saved(places.where("copies > 1 or rivals > 1").select("text_id", "pos", "last", F.xxhash64("start").alias("gram"), "copies", "rivals", "first"), "suffix-places")
 
-    whole = places.where("copies > 1").select("text_id", (F.col("pos") - (length - _HEAD)).alias("lo"), (F.col("pos") + length).alias("hi"))
+    whole = places.where("copies > 1").select("text_id", (F.col("pos") - (length - _HEAD)).alias("lo"), (F.col("last") + length).alias("hi"))
     around = _surroundings(documents.select("text_id", "text"), places.where("first and rivals > 1"), length)
     partly = _settled(saved(around, "suffix-surroundings"), length)
     ranges = whole.union(partly).groupBy("text_id").agg(F.collect_list(F.struct("lo", "hi")).alias("x"))

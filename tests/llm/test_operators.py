@@ -30,7 +30,7 @@ def texts():
     base, passage = _prose(1, 120), _prose(2, 60)
     edited = base.split()
     edited[40] = "other"
-    rows = [base, base, " ".join(edited), base.upper(), f"{_prose(3, 90)} {passage} {_prose(4, 70)}", f"{_prose(5, 30)}\n{passage}", None, "", "  \n ", "two words", "Two  WORDS", "ä" * 300, "ab " * 400, _prose(6, 5000)]
+    rows = [base, base, " ".join(edited), base.upper(), f"{_prose(3, 90)} {passage} {_prose(4, 70)}", f"{_prose(5, 30)}\n{passage}", None, "", "  \n ", "two words", "Two  WORDS", "ä" * 300, "ab " * 400, f"{_prose(7, 50)} {'on it. ' * 300}{_prose(8, 50)}", _prose(6, 5000)]
     rows += [" ".join([*base.split()[:k], f"new{k}", *base.split()[k + 1 :]]) for k in range(0, 110, 5)]
     return rows
 
@@ -81,7 +81,7 @@ def test_repeated_passages(documents, texts, large, monkeypatch):
     monkeypatch.setattr(repeated_passages, "_LARGE", large)
     raw = [(t or "").encode() for t in [*texts, texts[4]]]
     seen = Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
-    found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents, batches=3).collect()}
+    found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents, batches=5).collect()}
     for i, b in enumerate(raw[:-1]):
         gone = np.zeros(len(b) + 1, bool)
         for k in range(len(b) - 199):
@@ -93,6 +93,20 @@ def test_repeated_passages(documents, texts, large, monkeypatch):
     assert cut.columns == documents.columns and cut.count() < len(raw)
 
 
+def test_suffix_levels_merge_in_byte_order(spark):
+    rows = [[(k, 0, 0, 1, bytes([97 + (7 * k + b) % 5]) * 32, k) for k in range(20)] for b in range(7)]
+    index, sizes = repeated_passages.SuffixLevels(), []
+    for batch in rows:
+        index.add(spark.createDataFrame(batch, repeated_passages._PLACE))
+        sizes.append([n for n, _ in index.levels])
+    assert sizes == [[1], [2], [2, 1], [4], [4, 1], [4, 2], [4, 2, 1]]
+    assert [table.count() for _, table in index.levels] == [80, 40, 20]
+    for part in index.levels[0][1].rdd.glom().collect():
+        assert [r.start for r in part] == sorted(r.start for r in part)
+    new = spark.createDataFrame([(99, 0, 0, 1, b"z" * 32, 0), (99, 5, 5, 1, b"a" * 32, 0)], repeated_passages._PLACE)
+    assert {r.start[:1] for r in index.scan(new).collect()} == {b"a", b"b", b"c", b"d", b"e"}
+
+
 def test_packing(documents, texts):
     from tokenizers import Tokenizer
 
