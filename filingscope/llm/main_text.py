@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from filingscope.llm.bytetext import map_slices
 from filingscope.llm.page_examples import labelled_pages
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+#: A quote holds an attribute's value only right behind the equals sign; elsewhere it is a character like others.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>|<[!?][^>]*>""", re.DOTALL)
+_VALUES = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
+_NOT_SHOWN = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*|'[^']*|\S*)\b(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
+#: Mark of elements that a browser does not show.  No class word can be equal to it.
+_HIDDEN = "[hidden]"
+_ARTICLE = {"article", "main"}
+#: Score of a word that is left out but doesn't part the text around it.
+_PASSED_OVER = -0.01
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Class words such as has-sidebar, which tell what else the page has.
 _ELSEWHERE = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+")
@@ -36,6 +44,11 @@ _WHOLE = {"html", "body", "main", "article"}
 _PARAGRAPH_ENDS = {"p", "div", "ul", "ol", "li", "table", "section", "article", "aside", "header", "footer", "nav", "form", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "main", "hr", "figure"}
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that hides it."""
+    return "hidden" in _VALUES.sub(" ", attributes).lower().split() or bool(_NOT_SHOWN.search(attributes))
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
     """Texts and tags in order: ("text", characters, marks around it) or ("tag", name, marks).
 
@@ -73,6 +86,8 @@ def tokens(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
             own = {name}
             if name not in _WHOLE:
                 own.update(w for m in _NAMES.finditer(tag[3]) for w in re.findall(r"[a-z]+", _ELSEWHERE.sub("", (m[1] or m[2] or m[3] or "").lower())))
+            if _is_hidden(tag[3].rstrip("/")):
+                own.add(_HIDDEN)
             open_elements.append((tag[2].lower(), tuple(sorted({*around, *own}))))
         yield "tag", name, open_elements[-1][1] if open_elements else ()
 
@@ -112,25 +127,45 @@ class Weights:
         """Score of a word: 1, or the sum of the marks around it where that speaks against main text.
 
         Within an article such words cost little, so that text behind them still belongs to it.
+        So do words that a browser does not show, wherever they are.
         """
         if marks not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
             total = sum(self.marks.get(m, 0.0) for m in marks)
-            inside = not {"article", "main"}.isdisjoint(marks)
-            self.known[marks] = 1.0 if total > -0.5 else total * (0.01 if inside else 1)
+            inside = not _ARTICLE.isdisjoint(marks)
+            self.known[marks] = _PASSED_OVER if _HIDDEN in marks else 1.0 if total > -0.5 else total * (0.01 if inside else 1)
         return self.known[marks]
 
 
+def _tells_by_articles(found: list[tuple[str, str, tuple[str, ...]]], weights: Weights) -> bool:
+    """Whether ``article`` and ``main`` elements hold at least half of the words that could be main text."""
+    inside = outside = 0
+    for kind, value, marks in found:
+        if kind == "text" and weights.word(marks) > 0:
+            if _ARTICLE.isdisjoint(marks):
+                outside += len(value.split())
+            else:
+                inside += len(value.split())
+    return 0 < inside >= outside
+
+
 def main_text(page: str, weights: Weights) -> str:
-    """Text of the best-scoring stretch: references decoded, blocks joined by one space."""
+    """Text of the best-scoring stretch: references decoded, blocks joined by one space.
+
+    Where articles hold most of the text, words beside them are left out, whatever the elements around are called.
+    """
+    found = [*tokens(page)]
+    by_articles = _tells_by_articles(found, weights)
     items, total, least, best, start, chosen = [], 0.0, 0.0, 0.0, 0, (0, 0)
-    for kind, value, marks in tokens(page):
+    for kind, value, marks in found:
         if kind == "tag":
             score = weights.tags.get(value, -0.1)
             items.append(None if value in _INLINE else " ")
         else:
             each = weights.word(marks)
+            if by_articles and each > 0 and _ARTICLE.isdisjoint(marks):
+                each = _PASSED_OVER
             score = each * len(value.split())
             items.append(value if each > 0 else " ")
         total += score

@@ -247,6 +247,23 @@ def test_main_text_within_elements_named_after_page_furniture():
         assert main_text.main_text(page, weights) == "Title First words of it. More words.", page
 
 
+def test_main_text_by_place_and_visibility():
+    from filingscope.llm.page_examples import labelled_pages
+
+    weights = main_text.Weights(labelled_pages())
+    prose = "The council agreed on a plan for the old harbour today."
+    # made-up pages whose furniture has names that no labelled page has
+    before, after = '<div class="gdpr-bar">We store small files</div><ul class="zz"><li><a href="x">Home</a></ul>', '<div id="discussion"><p>Nice text indeed</p></div><div class="legal">All rights are ours</div>'
+    for name in ("article", "main"):
+        assert main_text.main_text(f"<body>{before}<{name}><h1>Title</h1><p>{prose}</p></{name}>{after}", weights) == f"Title {prose}"
+    assert main_text.main_text(f"<body><div><p>{prose}</p><p>{prose}</p></div><article>Short teaser</article>", weights).startswith(f"{prose} {prose}")
+    unseen = '<div hidden>Not here</div><div style="color:red; display: none">nor here</div><p hidden="">nor this</p>'
+    shown = f'<p title="hidden">{prose}</p><p class="hidden-print">{prose}</p>'
+    assert main_text.main_text(f"<div><p>{prose}</p>{unseen}{shown}</div>", weights) == " ".join([prose] * 3)
+    stray = f"<p title=Bob's>{prose}</p><p title=\"5\" tall\">{prose}</p><p title='a > b'>{prose}</p>"
+    assert main_text.main_text(f"<div>{stray}</div>", weights) == " ".join([prose] * 3)
+
+
 def test_vector_search(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "_SHARD_ROWS", 100)
     monkeypatch.setattr(vector_search, "_LEAF_ROWS", 8)
