@@ -1,6 +1,8 @@
 """Jaccard self-join of documents on word shingles, by vertical partitioning.
 
-All shingles have one global order: rare ones by hash, common ones behind them.
+All shingles have one global order: rare ones by hash, common ones behind them,
+the most common last.  So the number of documents that meet at a shingle of their
+prefixes does not grow with the table.
 The order is cut into fragments.  The front fragment of a document is its
 prefix: two documents at the threshold must share shingles there, and the
 overlap counted there bounds the whole one.  The remaining candidates have
@@ -24,10 +26,12 @@ from pyspark.sql import functions as F
 from filingscope.llm.bytetext import RangeHash, flat_bytes, map_slices, mix, row_slices, whole_groups
 from filingscope.llm.components import connected_components, maybe_in, put_back, saved, set_aside
 
-#: Shingles counted together in one task before the repeated ones are reported.
+#: Shingles counted together in one task.
 _BLOCK_SHINGLES = 4_000_000
-#: A shingle in more documents than this is common; so is one in more than a ten-thousandth of all.
+#: Documents that share a shingle are paired up to twice this number, and tied to one of them beyond it.
 _COMMON_DOCS = 32
+#: Bits of a shingle's hash that place it in the table of frequencies.
+_PLACE_BITS = 22
 #: Parts of the shingle order whose overlaps are counted separately.
 _FRAGMENTS = 4
 #: Documents of a cluster in one block.  A task compares two blocks.
@@ -92,31 +96,59 @@ def _prefix(size: Column | np.ndarray, percent: int):
 
 
 def _profile(documents: DataFrame, words: int) -> DataFrame:
-    """Set size and set id per document; some rows also carry shingles repeated in their task."""
+    """Set size and set id per document."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(part: pa.RecordBatch) -> pa.RecordBatch:
+        sizes, ids = _set_ids(*shingle_sets(part.column("text"), words), part.num_rows)
+        return pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_id"), pa.array(sizes, pa.int64()), pa.array(ids)], ["doc_id", "text_id", "n_shingles", "set_id"])
+
+    return map_slices(documents, "text", "doc_id long, text_id long, n_shingles long, set_id long", describe)
+
+
+def _frequencies(texts: DataFrame, words: int, total: int) -> np.ndarray:
+    """How common shingles are, by the first bits of their hash: 0 if rare, and one more for each doubling.
+
+    Every one of the ``total`` shingles is counted, in buckets by hash that hold
+    about as many each however large the table is.  Shingles of one place count
+    as common as the most common of them, which changes their order but no result.
+    """
+    bits = min(16, max(1, (2 * total // _BLOCK_SHINGLES).bit_length()))
+    rare = _COMMON_DOCS / 4
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
 
-        def repeated() -> pa.RecordBatch:
+        def counted() -> pa.RecordBatch:
             grams, times = np.unique(np.concatenate([*seen, np.empty(0, np.uint64)]), return_counts=True)
-            often = times > 2
             seen.clear()
-            lists = [pa.array([x], pa.list_(kind)) for x, kind in ((grams[often].view(np.int64), pa.int64()), (times[often], pa.int64()))]
-            return pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 4 + lists, names)
+            cuts = [*np.searchsorted(grams, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(grams)]
+            columns = (grams >> np.uint64(32 - bits)).astype(np.uint32), times.astype(np.int32)
+            parts = [pa.array([x[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for x in columns]
+            return pa.RecordBatch.from_arrays([pa.array(range(1 << bits), pa.int32()), *parts], ["bucket", "grams", "times"])
 
-        names = ["doc_id", "text_id", "n_shingles", "set_id", "often", "times"]
         for batch in batches:
             for part in row_slices(batch, "text"):
-                rows, hashes = shingle_sets(part.column("text"), words)
-                sizes, ids = _set_ids(rows, hashes, part.num_rows)
-                seen.append(hashes)
-                lists = [pa.nulls(part.num_rows, pa.list_(pa.int64()))] * 2
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_id"), pa.array(sizes, pa.int64()), pa.array(ids), *lists], names)
+                seen.append(shingle_sets(part.column("text"), words)[1])
                 if sum(map(len, seen)) > _BLOCK_SHINGLES:
-                    yield repeated()
-        yield repeated()
-
-    return documents.mapInArrow(run, "doc_id long, text_id long, n_shingles long, set_id long, often array<long>, times array<long>")
+                    yield counted()
+        if seen:
+            yield counted()
+
+    def grade(bucket: pa.Table) -> pa.Table:
+        grams, times = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), kind) for c, kind in (("grams", np.uint32), ("times", np.int32)))
+        order = np.argsort(grams)
+        starts = np.flatnonzero(np.diff(grams[order].astype(np.int64), prepend=-1))
+        sums = np.add.reduceat(times[order].astype(np.int64), starts) if len(starts) else np.empty(0, np.int64)
+        often = sums > rare
+        grades = np.zeros(1 << (_PLACE_BITS - bits), np.uint8)
+        np.maximum.at(grades, grams[order][starts][often] >> np.uint32(32 - _PLACE_BITS + bits), np.ceil(np.log2(sums[often] / rare)).astype(np.uint8))
+        return pa.table({"bucket": bucket.column("bucket")[:1], "grades": pa.array([grades.tobytes()], pa.binary())})
+
+    buckets = texts.mapInArrow(count, "bucket int, grams binary, times binary").groupBy("bucket").applyInArrow(grade, "bucket int, grades binary")
+    common = np.zeros((1 << bits, 1 << (_PLACE_BITS - bits)), np.uint8)
+    for bucket, grades in buckets.collect():  # one byte for each place
+        common[bucket] = np.frombuffer(grades, np.uint8)
+    return common.ravel()
 
 
 def _postings(texts: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
@@ -126,8 +158,7 @@ def _postings(texts: DataFrame, common: np.ndarray, words: int, percent: int) ->
     def front(part: pa.RecordBatch) -> pa.RecordBatch:
         rows, hashes = shingle_sets(part.column("text"), words)
         sizes, ids = _set_ids(rows, hashes, part.num_rows)
-        late = np.isin(hashes, shared.value) if len(shared.value) else np.zeros(len(hashes), bool)
-        order = np.argsort(rows * 2 + late, kind="stable")
+        order = np.argsort(rows * 256 + shared.value[hashes >> np.uint64(64 - _PLACE_BITS)], kind="stable")
         keep = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows] < _prefix(sizes, percent)[rows]  # rows is sorted, so it fits the new order too
         rows, hashes = rows[keep], hashes[order][keep]
         return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[rows]), pa.array(sizes[rows], pa.int32())], ["gram", "node", "size"])
@@ -217,19 +248,15 @@ def _links(clusters: DataFrame, fragments: DataFrame, percent: int) -> DataFrame
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, text_id, n_shingles, root`` of each row; linked texts share a root, those without words have none."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
-    profile = saved(_profile(texts, words), "shingle-profile")
-    rows = profile.where("n_shingles is not null").drop("often", "times")
-    limit = max(_COMMON_DOCS, rows.count() // 10_000)
-    repeated = profile.where("often is not null").select(F.explode(F.arrays_zip("often", "times")).alias("x")).groupBy("x.often").agg(F.sum("x.times").alias("n"))
-    # at most 10,000 times the mean number of shingles in a document
-    common = np.sort(np.array([r[0] for r in repeated.where(F.col("n") > limit).select("often").toLocalIterator()], np.int64).view(np.uint64))
+    rows = saved(_profile(texts, words), "shingle-profile")
+    common = _frequencies(texts, words, rows.agg(F.sum("n_shingles")).first()[0] or 0)
 
     by_gram = Window.partitionBy("gram")
     postings = _postings(texts, common, words, percent).repartition("gram").dropDuplicates(["gram", "node"])
     postings = saved(postings.withColumn("docs", F.count("*").over(by_gram)).where("docs > 1"), "shingle-postings")
 
     long_enough = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    few, many = postings.where(F.col("docs") <= 2 * limit), postings.where(F.col("docs") > 2 * limit)
+    few, many = postings.where(F.col("docs") <= 2 * _COMMON_DOCS), postings.where(F.col("docs") > 2 * _COMMON_DOCS)
     lists = few.groupBy("gram").agg(F.array_sort(F.collect_list(F.struct("node", "size"))).alias("all"))
     met = (
         lists.select("all", F.posexplode("all").alias("i", "x"))

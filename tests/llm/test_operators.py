@@ -60,6 +60,19 @@ def test_similar_documents(documents, texts, words, percent, monkeypatch):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_shared_passages_do_not_pair_documents_in_long_tables(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_COMMON_DOCS", 3)
+    postings = {}
+    monkeypatch.setattr(shingle_join, "saved", lambda df, purpose, save=shingle_join.saved: postings.setdefault(purpose, save(df, purpose)))
+    passage = _prose(20, 100)
+    sharing = spark.createDataFrame([(i, f"{_prose(21 + i, 100)} {passage}") for i in range(9)], "doc_id long, text string")
+    copies = spark.range(100, 100_100).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"))
+    found = shingle_join.similar_documents(sharing.union(copies))
+    assert found.where("doc_id < 9 and component_id = doc_id").count() == 9
+    assert found.where("doc_id >= 100 and component_id = 100").count() == 100_000
+    assert postings["shingle-postings"].count() == 0
+
+
 def test_one_of_each_leaves_one_text_of_every_group(spark):
     def near(text):
         return text.replace(text.split()[50], "other", 1)
