@@ -29,6 +29,14 @@ def _within(at: str, year: int | None) -> Column:
     return (F.col(at) >= F.lit(start)) & (F.col(at) < F.lit(end))
 
 
+def _dealt_by_year(rows: DataFrame, purpose: str) -> Callable[[int | None], DataFrame]:
+    """Write ``rows`` once with a folder for each ``load_year``, and read single years from there."""
+    path = work_folder(rows.sparkSession, purpose)
+    rows.hint("rebalance", F.col("load_year")).write.partitionBy("load_year").parquet(path)
+    dealt = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return lambda year: dealt.where(F.col("load_year").eqNullSafe(F.lit(year).cast("int"))).drop("load_year")
+
+
 def _load(
     store: ingest.KeyedStore,
     schema: T.StructType,
@@ -63,6 +71,9 @@ def load_history(spark: SparkSession, source: str, folder: str | None = None, ru
     belongs to ``source``) and stamped with ``run_date`` (by default today).  A
     stored row never changes, and loading the same data again adds nothing and
     returns the same log.  Companies are loaded first, as filings are matched to them.
+
+    Quotes and reports are compared with each other and with the stored ones once,
+    for all years; a year's run then only reads what it adds.
     """
     tables = LandedTables(spark, source)
     folder = folder or table_folder(spark, source, "history")
@@ -79,11 +90,12 @@ def load_history(spark: SparkSession, source: str, folder: str | None = None, ru
 
     bars, series = tables.quote_bars(), tables.quote_payloads()
 
+    quote_store = ingest.KeyedStore(spark, f"{folder}/quotes", ingest.QUOTE_KEY)
+    new_quotes = _dealt_by_year(quote_store.absent(ingest.merge_quotes(bars, parse_quotes(series), yearly=True)), "history-quotes")
+
     def quote_batch(year: int | None, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        days = series.where(_within("fetched_at", year))
-        return ingest.ingest_quotes(bars.where(_within("loaded_at", year)), days, stored), rejected_quote_payloads(days)
+        return new_quotes(year), rejected_quote_payloads(series.where(_within("fetched_at", year)))
 
-    quote_store = ingest.KeyedStore(spark, f"{folder}/quotes", ingest.QUOTE_KEY)
     quotes = _load(quote_store, QUOTE_SCHEMA, [(bars, "loaded_at"), (series, "fetched_at")], quote_batch, run_date)
 
     filings = read_filings(tables.filing_files())
@@ -91,13 +103,14 @@ def load_history(spark: SparkSession, source: str, folder: str | None = None, ru
     ingest.validate_reports(filings, ingest.cik_lookup(companies, tables.study_universe())).write.parquet(checked)
     candidates = spark.read.parquet(checked)
 
+    report_store = ingest.KeyedStore(spark, f"{folder}/reports", REPORT_KEY)
+    winners = report_store.absent(ingest.winning_files(candidates)).select(*REPORT_KEY, "path", F.year("modified_at").alias("load_year"))
+    new_reports = _dealt_by_year(winners.join(filings.select("path", F.col("content").alias("full_content")), "path"), "history-reports")
+
     def report_batch(year: int | None, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        landed = candidates.where(_within("modified_at", year))
-        new = ingest.winning_files(landed).join(stored.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-        texts = filings.where(_within("modified_at", year)).select("path", F.col("content").alias("full_content"))
-        return new.join(texts, "path"), landed.where("not valid").select("path", "ticker", *REPORT_KEY[1:], "reasons")
+        rejected = candidates.where(_within("modified_at", year) & ~F.col("valid"))
+        return new_reports(year), rejected.select("path", "ticker", *REPORT_KEY[1:], "reasons")
 
-    report_store = ingest.KeyedStore(spark, f"{folder}/reports", REPORT_KEY)
     reports = _load(report_store, REPORT_SCHEMA, [(candidates, "modified_at")], report_batch, run_date)
 
     valid = F.col("valid")

@@ -3,14 +3,18 @@
 import datetime as dt
 import os
 
-from filingscope.plans import runs
+from filingscope.plans import ingest, runs
 from filingscope.plans.history import load_history
 from filingscope.plans.study import Study
 
 
-def test_load_history(spark, data_dir, tmp_path):
+def test_load_history(spark, data_dir, tmp_path, monkeypatch):
     source = os.path.join(data_dir, "sf0.001")
+    merges = []
+    monkeypatch.setattr(ingest, "merge_quotes", lambda *a, merge=ingest.merge_quotes, **b: merges.append(a) or merge(*a, **b))
     log = sorted(map(tuple, load_history(spark, source, str(tmp_path), dt.date(2024, 5, 6)).collect()))
+    assert len(merges) == 1  # not once a year
+    monkeypatch.undo()
     stored = {t: spark.read.parquet(f"{tmp_path}/{t}/table") for t in ("companies", "quotes", "reports")}
     sizes = {t: rows.count() for t, rows in stored.items()}
     study = Study.open(spark, source)
