@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filingscope.functions.labels import REPORT_KEY
 from filingscope.functions.text import adjacent_pairs, extract_section, flatten_lines
+from filingscope.llm.components import saved
 from filingscope.operators import features as feat
 from filingscope.operators.models import fit_logistic, margins
 from filingscope.operators.words import replace_words, stop_free_tokens
@@ -20,11 +21,11 @@ def emerging_risks(spark: SparkSession, source: str) -> DataFrame:
     """Noun pairs that companies name in a risk factor section for the first time, per year, and how far each has spread.
 
     A company counts as new to a phrase only if an earlier section of it did not
-    have the phrase.
+    have the phrase.  Sections are cut from the filings once, and so are their phrases.
     """
     s = Study.open(spark, source)
     sections = s.report_columns({"words": lambda c: stop_free_tokens(extract_section(flatten_lines(c), "risk_factors")[0], s.words)})
-    sections = sections.where("words is not null").select("ticker", F.year("publication_date").alias("year"), "words")
+    sections = saved(sections.where("words is not null").select("ticker", F.year("publication_date").alias("year"), "words"), "risk-sections")
     companies = sections.select("ticker", "year").distinct()
     first_sections = companies.groupBy("ticker").agg(F.min("year").alias("first_section"))
     sizes = companies.groupBy("year").agg(F.count("*").alias("size"))
@@ -35,7 +36,7 @@ def emerging_risks(spark: SparkSession, source: str) -> DataFrame:
     nouns = s.tables.noun_lemmas().select("lemma").distinct()
     for i in (0, 1):
         pairs = pairs.join(nouns, F.split("phrase", " ")[i] == F.col("lemma"), "left_semi")
-    named = pairs.distinct()
+    named = saved(pairs.distinct(), "named-risks")
 
     first_named = named.groupBy("ticker", "phrase").agg(F.min("year").alias("year")).join(first_sections, "ticker")
     new = first_named.where(F.col("year") > F.col("first_section")).groupBy("year", "phrase").agg(F.count("*").alias("n_new"))

@@ -37,7 +37,9 @@ def test_emerging_risks(spark, data_dir):
             if new:
                 last = max(y for y in sections if y < year)
                 expected[year, phrase] = (len(new), len(tickers), len(tickers) / len(sections[year]), len(years.get(last, ())) / len(sections[last]), min(years))
-    found = {(r.year, r.phrase): tuple(r[2:]) for r in outlook.emerging_risks(spark, source).collect()}
+    risks = outlook.emerging_risks(spark, source)
+    assert not any("/reports/" in file for file in risks.inputFiles())  # texts are not read again for each figure
+    found = {(r.year, r.phrase): tuple(r[2:]) for r in risks.collect()}
     assert found == expected and found
 
 
