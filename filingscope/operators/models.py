@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,20 +51,95 @@ def fit_logistic(
     return lr.fit(train.select(features, label).hint("rebalance"))
 
 
-def fit_logistic_penalising_intercept(train: DataFrame, features: str, label: str, C: float = 1.0, penalty: str = "l1", max_iter: int = 3000) -> LogisticRegressionModel:
+@dataclass(frozen=True)
+class DenseLogisticModel:
+    """Weights of a logistic model over a vector column ``features`` of few dimensions."""
+
+    coefficients: DenseVector
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Rows with ``rawPrediction``, as MLlib's models give it."""
+        weights = F.array(*map(F.lit, self.coefficients.toArray().tolist()))
+        margin = F.aggregate(F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+        return df.withColumn("rawPrediction", array_to_vector(F.array(-margin, margin)))
+
+
+def _loss(rows: DataFrame, w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Sum over ``rows`` of ln(1 + exp(-y w.x)), with its first and second derivatives by ``w``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(w) + 2, len(w)))
+        for batch in batches:
+            x, y = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(w)), batch.column("y").to_numpy(zero_copy_only=False)
+            margin = y * (x @ w)
+            miss = np.exp(-np.logaddexp(0, margin))
+            total[0, 0] += np.logaddexp(0, -margin).sum()
+            total[1] -= x.T @ (y * miss)
+            total[2:] += x.T @ (x * (miss * (1 - miss))[:, None])
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["sums"])
+
+    parts = rows.mapInArrow(add_up, "sums array<double>").collect()  # one row for each partition
+    total = np.sum([part.sums for part in parts], axis=0).reshape(-1, len(w))
+    return float(total[0, 0]), total[1], total[2:]
+
+
+def _l1_minimum(slope: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    """The ``u`` that minimises slope.u + u.curve.u / 2 + |u|_1.
+
+    Weights are set one after another until their signs are right; the equations for these signs then give the exact values.
+    """
+    u = np.zeros(len(slope))
+    for _ in range(10_000):
+        for j in np.flatnonzero(np.diag(curve) > 0):
+            best = u[j] - (slope[j] + curve[j] @ u) / curve[j, j]
+            u[j] = np.sign(best) * max(abs(best) - 1 / curve[j, j], 0)
+        on, exact = np.flatnonzero(u), np.zeros(len(u))
+        exact[on] = np.linalg.lstsq(curve[np.ix_(on, on)], -slope[on] - np.sign(u[on]), rcond=None)[0]
+        if (np.sign(exact) == np.sign(u)).all() and (np.abs(slope + curve @ exact)[u == 0] <= 1 + 1e-9).all():
+            return exact
+    return u
+
+
+def fit_logistic_penalising_intercept(train: DataFrame, features: str, label: str, C: float = 1.0, penalty: str = "l1", max_iter: int = 3000) -> DenseLogisticModel:
     """Logistic regression whose intercept is penalised as the weight of a constant feature 1.
 
-    ``features`` is an array column; the model's last coefficient is the
-    intercept.  MLlib gives a constant column the weight 0.  Each row therefore
-    also counts mirrored, with all features negated and the label flipped: the
-    loss is the same, but the column varies.  Half of ``C`` makes up for that.
+    ``features`` is an array column of few dimensions; the model's last
+    coefficient is the intercept.  Newton's method needs about ten passes over
+    the rows, however many there are.  Methods that use the first derivative
+    alone take more passes the larger the table, as the penalty then weighs less.
     """
-    rows = train.select(F.concat(features, F.array(F.lit(1.0))).alias("x"), F.col(label).cast("double").alias("y"))
-    both = rows.union(rows.select(F.transform("x", lambda v: -v), 1 - F.col("y"))).select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
-    return fit_logistic(both.cache(), "features", "label", C=C / 2, penalty=penalty, max_iter=max_iter, fit_intercept=False)
+    sign = F.when(F.col(label) == 1, 1.0).when(F.col(label) == 0, -1.0)
+    rows = train.select(F.concat(features, F.array(F.lit(1.0))).alias("x"), sign.alias("y")).hint("rebalance").cache()
+    size = rows.agg(F.max(F.size("x"))).first()[0]
+    if size is None:
+        raise ValueError("there are no training rows")
+
+    def measured(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, slope, curve = _loss(rows, w)
+        return C * loss + (np.abs(w).sum() if penalty == "l1" else w @ w / 2), C * slope, C * curve
+
+    w = np.zeros(size)
+    value, slope, curve = measured(w)
+    if not np.isfinite(value):
+        raise ValueError("features must be numbers and labels 0 or 1")
+    for _ in range(max_iter):
+        if penalty == "l1":
+            step = _l1_minimum(slope - curve @ w, curve) - w
+        else:
+            step = np.linalg.solve(curve + np.eye(size), -slope - w)
+        while np.abs(step).max() > 1e-9 * (1 + np.abs(w).max()):
+            found = measured(w + step)
+            if found[0] <= value:
+                break
+            step = step / 2
+        else:
+            break
+        w, (value, slope, curve) = w + step, found
+    rows.unpersist()
+    return DenseLogisticModel(DenseVector(w))
 
 
-def margins(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
+def margins(model: LogisticRegressionModel | DenseLogisticModel, df: DataFrame) -> DataFrame:
     """Rows with ``margin`` (w.x + b) and ``prediction`` (1 when the margin is positive)."""
     scored = model.transform(df)
     margin = F.get(vector_to_array(F.col("rawPrediction")), 1)

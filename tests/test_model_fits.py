@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from filingscope.functions.text import word_ngrams
+from filingscope.operators import models
 from filingscope.operators.embeddings import PieceEncoder, embed_text
 from filingscope.operators.models import fit_logistic_penalising_intercept
 from filingscope.plans import runs
@@ -32,6 +33,20 @@ def test_intercept_is_penalised_like_a_weight(spark):
     np.testing.assert_allclose(model.coefficients.toArray(), expected, atol=2e-4)
 
 
+def test_passes_over_the_rows_do_not_grow_with_the_table(spark, monkeypatch):
+    passes, loss = [], models._loss
+    monkeypatch.setattr(models, "_loss", lambda *given: passes.append(1) or loss(*given))
+    random = np.random.default_rng(5)
+    x = 0.3 + 0.01 * random.normal(size=(5000, 4))
+    label = (x[:, 0] - x[:, 1] + 0.02 * random.normal(size=5000) > 0).astype(int)
+    rows = spark.createDataFrame([(row.tolist(), int(y)) for row, y in zip(x, label)], "v array<double>, y int")
+    w = fit_logistic_penalising_intercept(rows, "v", "y", C=3.0).coefficients.toArray()
+    x, y = np.column_stack([x, np.ones(5000)]), 2 * label - 1
+    slope = -3.0 * (x.T @ (y / (1 + np.exp(y * (x @ w)))))
+    np.testing.assert_allclose(slope[w != 0], -np.sign(w[w != 0]), atol=1e-5)
+    assert (np.abs(slope[w == 0]) <= 1 + 1e-5).all() and len(passes) < 30
+
+
 def test_encoder_takes_longest_pieces_of_the_whole_text(spark):
     pieces = {"a": [1.0, 0.0], "ab": [0.0, 1.0], "b": [4.0, 4.0]}
     rows = spark.createDataFrame([("Ab a!zb",), ("",), ("a " * 2000 + "ab " * 2000,)], "text string")
