@@ -312,14 +312,19 @@ def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     of the text.  Rows equal in both are one document.  Texts without words are
     all kept.
     """
-    rows = _grouped(documents, words, percent).where("root is not null").groupBy("root", "doc_id", "text_id").agg(F.count("*").alias("n"))
+    grouped = _grouped(documents, words, percent)
+    rows = grouped.where("root is not null").groupBy("root", "doc_id", "text_id").agg(F.count("*").alias("n"))
     rows = rows.withColumn("place", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_id"))
     rows = rows.join(rows.groupBy("root").agg(F.min("place").alias("first")), "root")
-    rows = rows.select(F.xxhash64("doc_id", "text_id").alias("row_id"), (F.col("place") == F.col("first")).alias("stays"), "n")
-    surplus = saved(rows.where("n > 1 or not stays").drop("n"), "surplus-rows")
+    row_id = F.xxhash64("doc_id", "text_id").alias("row_id")
+    blank = grouped.where("root is null").select(row_id, F.lit(True), F.lit(1).cast("long"))
+    rows = saved(rows.select(row_id, (F.col("place") == F.col("first")).alias("stays"), "n").union(blank), "row-fates")
+    surplus = rows.where("n > 1 or not stays").drop("n")
 
+    # whole texts are shuffled only where the bit tables leave open whether a row stays
     named = set_aside(documents, "doc_id", "text").withColumn("row_id", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
     touched = maybe_in(surplus.select("row_id"), "row_id")
-    alone = named.where(~touched).union(named.where(touched).join(surplus, "row_id", "left_anti").select(named.columns))
-    repeated = named.where(touched).join(surplus.where("stays"), "row_id", "left_semi").dropDuplicates(["row_id"])
-    return put_back(alone.union(repeated.select(named.columns)), documents, "doc_id", "text")
+    unsure = named.where(touched & maybe_in(rows.where("stays").select("row_id"), "row_id"))
+    unsure = unsure.join(surplus, "row_id", "left").where("stays is null or stays")
+    unsure = unsure.withColumn("single", F.when(F.col("stays").isNull(), F.monotonically_increasing_id())).dropDuplicates(["row_id", "single"])
+    return put_back(named.where(~touched).union(unsure.select(named.columns)), documents, "doc_id", "text")

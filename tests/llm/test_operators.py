@@ -73,6 +73,16 @@ def test_shared_passages_do_not_pair_documents_in_long_tables(spark, monkeypatch
     assert postings["shingle-postings"].count() == 0
 
 
+def test_one_of_each_shuffles_texts_for_one_join_only(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text), (2, text), (2, text), (3, " "), (3, " "), (4, None), (5, "another text of six words"), (5, "another text of six words")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    one = shingle_join.one_of_each(spark.read.parquet(f"{tmp_path}/documents"))
+    assert sorted(r.doc_id for r in one.collect()) == [1, 3, 3, 4, 5]
+    # read once for the rows that surely stay and once for those in doubt
+    assert one._jdf.queryExecution().optimizedPlan().toString().count("Relation [doc_id") == 2
+
+
 def test_one_of_each_leaves_one_text_of_every_group(spark):
     def near(text):
         return text.replace(text.split()[50], "other", 1)
