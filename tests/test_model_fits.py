@@ -1,5 +1,6 @@
 """The penalised intercept, stored piece encoders and n-gram cost."""
 
+import datetime as dt
 import time
 
 import numpy as np
@@ -10,6 +11,7 @@ from filingscope.operators import models
 from filingscope.operators.embeddings import PieceEncoder, embed_text
 from filingscope.operators.models import fit_logistic_penalising_intercept
 from filingscope.plans import runs
+from filingscope.plans.experiments import Experiment, run_experiment
 
 
 def _proximal_minimum(x, y, c):
@@ -47,6 +49,15 @@ def test_passes_over_the_rows_do_not_grow_with_the_table(spark, monkeypatch):
     assert (np.abs(slope[w == 0]) <= 1 + 1e-5).all() and len(passes) < 30
 
 
+def test_an_experiment_leaves_nothing_cached(spark):
+    texts = [("TK", "10-K", dt.date(2020, 1, 1) + dt.timedelta(i), dt.date(2019, 12, 31), "profit rose again" if i % 3 else "loss grew again", int(i % 3 > 0)) for i in range(40)]
+    rows = spark.createDataFrame(texts, "ticker string, report_type string, publication_date date, report_date date, MDA string, target_3 int")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    report = run_experiment(rows, Experiment((0, 50), "target_3", "count"), [])
+    assert {r.f1 for r in report.where("row_name = 'accuracy'").collect()} == {1.0}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
 def test_encoder_takes_longest_pieces_of_the_whole_text(spark):
     pieces = {"a": [1.0, 0.0], "ab": [0.0, 1.0], "b": [4.0, 4.0]}
     rows = spark.createDataFrame([("Ab a!zb",), ("",), ("a " * 2000 + "ab " * 2000,)], "text string")
